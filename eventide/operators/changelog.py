@@ -35,6 +35,8 @@ def running_changelog(
     scanned = prefix_scan(
         df, keys, order, {"_new": (kind, expr), "_old": (kind, expr, False), seq_col: ("count", F.lit(1))}, bucket
     )
+    # Before a key's first row there is no previous value, not even a zero count.
+    scanned = scanned.withColumn("_old", F.when(F.col(seq_col) > 1, F.col("_old")))
     changed = ~F.col("_old").eqNullSafe(F.col("_new"))
     rows = F.array(
         F.when(changed & F.col("_old").isNotNull(), F.struct(F.lit(False).alias("is_add"), F.col("_old").alias(name))),

@@ -193,7 +193,7 @@ def _replay_order() -> list[F.Column]:
     return [F.col("arrival_time"), F.col("ride_id"), F.col("is_start").desc()]
 
 
-def replay_stream(spark: SparkSession, tables_dir: str, chunk_rows: int = 20_000) -> DataFrame:
+def replay_stream(spark: SparkSession, tables_dir: str, chunks: int = 8) -> DataFrame:
     """Replay ride events as a stream in arrival order and collect what it delivers.
 
     Rows are numbered in replay order, written as chunk files and streamed
@@ -201,7 +201,7 @@ def replay_stream(spark: SparkSession, tables_dir: str, chunk_rows: int = 20_000
     returned.
     """
     root = work_dir(spark, "replay_stream")
-    replay.write_replay_chunks(_rides(spark, tables_dir), _replay_order(), f"{root}/chunks", chunk_rows)
+    replay.write_replay_chunks(_rides(spark, tables_dir), _replay_order(), f"{root}/chunks", chunks)
     schema = T.StructType([*SCHEMAS["ride_events"].fields, T.StructField("seq", T.LongType())])
     stream = replay.read_replay(spark, f"{root}/chunks", schema)
     stream = replay.with_event_time(stream, _event_time(), "event_time", delay="6 hours")

@@ -1,9 +1,9 @@
 """Replay a stored table as a stream, in arrival order, in chunks.
 
 The table is numbered in replay order (``seq``, a distributed global row
-number), written once as Parquet files of about ``chunk_rows`` rows each,
-each file holding a contiguous ``seq`` range, and read back with the file
-stream source, one or more files per micro-batch. Stream jobs can then be run
+number), written as a fixed number of chunk files, each holding a contiguous
+``seq`` range, and read back with the file stream source, one or more files
+per micro-batch. Stream jobs can then be run
 and checked against the batch result at any chunk size.
 """
 
@@ -22,19 +22,33 @@ def number_rows(df: DataFrame, order: Sequence[Column], seq_col: str = "seq") ->
     return global_row_number(df, order, seq_col)
 
 
-def write_replay_chunks(df: DataFrame, order: Sequence[Column], path: str, chunk_rows: int, seq_col: str = "seq") -> int:
-    """Number rows in ``order`` and write them as chunk files under ``path``.
+def write_replay_chunks(df: DataFrame, order: Sequence[Column], path: str, chunks: int = 8,
+                        seq_col: str = "seq") -> int:
+    """Number rows in ``order`` and write them as ``chunks`` files under ``path``.
 
-    Returns the number of rows written. The chunk count comes from one count
-    of the numbered rows, which are checkpointed, so nothing is recomputed.
+    The numbered rows are staged once, partitioned by chunk; each chunk is
+    then copied to ``path`` in turn, so file times follow replay order and the
+    file source (which takes files oldest first) delivers chunks in order.
+    Returns the number of rows.
     """
     numbered = number_rows(df, order, seq_col)
     total = numbered.count()
-    chunks = max(1, -(-total // max(1, chunk_rows)))
-    numbered.repartitionByRange(chunks, seq_col).sortWithinPartitions(seq_col).write.mode("errorifexists").parquet(path)
+    size = max(1, -(-total // max(1, chunks)))
+    staging = f"{path.rstrip('/')}_staging"
+    numbered.withColumn("_chunk", F.floor((F.col(seq_col) - 1) / F.lit(size)).cast("int")).write.partitionBy(
+        "_chunk").parquet(staging)
+    spark = df.sparkSession
+    for i in range(-(-total // size) if total else 0):
+        part = spark.read.parquet(staging).where(F.col("_chunk") == i).drop("_chunk")
+        part.coalesce(1).write.mode("append").parquet(path)
     return total
 
 
+def append_rows(df: DataFrame, path: str) -> None:
+    """Append rows (such as an end-of-input sentinel) as the newest file of a replay."""
+    df.coalesce(1).write.mode("append").parquet(path)
+
+
 def read_replay(spark: SparkSession, path: str, schema, files_per_batch: int = 1) -> DataFrame:
     """The chunk files as a stream, ``files_per_batch`` chunks per micro-batch."""
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
