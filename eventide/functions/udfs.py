@@ -13,8 +13,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.functions import pandas_udf, udtf
 
 
-@pandas_udf("string")
-def sub(s: pd.Series, begin: pd.Series, end: pd.Series) -> pd.Series:
+def _sub(s: pd.Series, begin: pd.Series, end: pd.Series) -> pd.Series:
     """Characters at 0-based positions begin..end-1, clamped to the string."""
     return pd.Series(
         [None if v is None or (isinstance(v, float) and pd.isna(v)) else v[int(b):int(e)]
@@ -34,7 +33,6 @@ def java_style_split(value: str, sep: str = " ") -> list[str]:
     return pieces
 
 
-@udtf(returnType="pos int, word string, length int", useArrow=True)
 class SplitWords:
     """Table function: one ``(pos, word, length)`` row per space-separated piece."""
 
@@ -45,8 +43,18 @@ class SplitWords:
             yield i, piece, len(piece)
 
 
+def sub():
+    """The vectorised ``sub(s, begin, end)`` user function."""
+    return pandas_udf(_sub, "string")
+
+
+def split_words():
+    """The Arrow-backed ``split_words(value)`` table function."""
+    return udtf(SplitWords, returnType="pos int, word string, length int", useArrow=True)
+
+
 def register(spark: SparkSession) -> None:
     """Register the functions by name for SQL."""
-    spark.udf.register("sub", sub)
-    spark.udtf.register("split_words", SplitWords)
+    spark.udf.register("sub", sub())
+    spark.udtf.register("split_words", split_words())
 
