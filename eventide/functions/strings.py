@@ -44,17 +44,9 @@ def split_drop_trailing(s: Column | str, sep: str) -> Column:
     )
 
 
-def words(text: Column | str, separator: str = WORD_SEPARATOR) -> Column:
-    """Lower-cased word pieces of a text, with a 1-based position per kept piece.
-
-    Returns an array of structs ``(pos, word)``. Only the first and the last
-    raw piece can be empty (leading or trailing separator), so positions are
-    shifted by one when the first is empty; no window is needed.
-    """
-    pieces = F.split(F.lower(_c(text)), separator, -1)
-    shift = F.when(F.get(pieces, 0) == "", F.lit(0)).otherwise(F.lit(1))
-    indexed = F.transform(pieces, lambda w, i: F.struct((i + shift).alias("pos"), w.alias("word")))
-    return F.filter(indexed, lambda s: s["word"] != "")
+def word_pieces(text: Column | str, separator: str = WORD_SEPARATOR) -> Column:
+    """Raw pieces of the lower-cased text split on ``separator`` (may hold empties)."""
+    return F.split(F.lower(_c(text)), separator, -1)
 
 
 def parse_long_strict(s: Column | str) -> Column:

@@ -1,60 +1,64 @@
-"""User-defined functions: a scalar substring for SQL and a word-splitting table function.
-
-Both are vectorised or Arrow-backed Python; the built-in equivalents
-(``eventide.functions.strings.substring_0`` and ``split_drop_trailing``)
-are what the jobs use in hot paths. These show the user-function surface:
-register by name, call from SQL, join a table function laterally.
+"""User-defined functions registered by name for SQL.
+
+``sub(s, begin, end)`` is a scalar function: the characters of ``s`` at
+0-based positions ``begin .. end - 1``, clamped to the string.
+``split_words(value)`` is a table function: one ``(pos, word, length)`` row
+per piece of ``value`` split at every single space, keeping empty pieces
+between or before spaces but dropping trailing ones; an empty value gives one
+empty piece, a value of only spaces gives none.
+
+Both are SQL functions, so the optimizer inlines them and they run in the
+JVM with whole-stage code generation, with no Python worker per row. A
+vectorised Python variant of ``sub`` is kept for callers that want a pandas
+function.
 """
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
-from pyspark.sql.functions import pandas_udf, udtf
-
-
-def _sub(s: pd.Series, begin: pd.Series, end: pd.Series) -> pd.Series:
-    """Characters at 0-based positions begin..end-1, clamped to the string."""
-    return pd.Series(
-        [None if v is None or (isinstance(v, float) and pd.isna(v)) else v[int(b):int(e)]
-         for v, b, e in zip(s, begin, end)],
-        dtype=object,
-    )
+from pyspark.sql.functions import pandas_udf
 
+# Python workers receive this module's functions by value, so they run
+# without the package being installed on the executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-def java_style_split(value: str, sep: str = " ") -> list[str]:
-    """Split at every ``sep``, keeping inner and leading empty pieces but
-    removing trailing ones; an empty string gives one empty piece."""
-    if value == "":
-        return [""]
-    pieces = value.split(sep)
-    while pieces and pieces[-1] == "":
-        pieces.pop()
-    return pieces
+SUB_SQL = """
+CREATE OR REPLACE TEMPORARY FUNCTION sub(s STRING, begin INT, end INT)
+RETURNS STRING
+RETURN substring(s, greatest(begin, 0) + 1, greatest(end - greatest(begin, 0), 0))
+"""
 
+SPLIT_WORDS_SQL = """
+CREATE OR REPLACE TEMPORARY FUNCTION split_words(value STRING)
+RETURNS TABLE (pos INT, word STRING, length INT)
+RETURN SELECT CAST(p + 1 AS INT) AS pos, w AS word, CAST(length(w) AS INT) AS length
+FROM (SELECT posexplode(CASE WHEN value = '' THEN array('')
+                             ELSE split(regexp_replace(value, ' +$', ''), ' ', -1) END) AS (p, w))
+WHERE value = '' OR regexp_replace(value, ' +$', '') <> ''
+"""
 
-class SplitWords:
-    """Table function: one ``(pos, word, length)`` row per space-separated piece."""
 
-    def eval(self, value: str):
-        if value is None:
-            return
-        for i, piece in enumerate(java_style_split(value, " "), start=1):
-            yield i, piece, len(piece)
+def register(spark: SparkSession) -> None:
+    """Register ``sub`` and ``split_words`` for SQL in this session."""
+    spark.sql(SUB_SQL)
+    spark.sql(SPLIT_WORDS_SQL)
 
 
-def sub():
-    """The vectorised ``sub(s, begin, end)`` user function."""
+def _sub(s: pd.Series, begin: pd.Series, end: pd.Series) -> pd.Series:
+    out = []
+    for v, b, e in zip(s, begin, end):
+        if v is None or (isinstance(v, float) and pd.isna(v)):
+            out.append(None)
+        else:
+            b = max(int(b), 0)
+            out.append(v[b:max(int(e), b)])
+    return pd.Series(out, dtype=object)
+
+
+def sub_vectorized():
+    """``sub`` as a pandas (Arrow-batched) function, for DataFrame code."""
     return pandas_udf(_sub, "string")
-
-
-def split_words():
-    """The Arrow-backed ``split_words(value)`` table function."""
-    return udtf(SplitWords, returnType="pos int, word string, length int", useArrow=True)
-
-
-def register(spark: SparkSession) -> None:
-    """Register the functions by name for SQL."""
-    spark.udf.register("sub", sub())
-    spark.udtf.register("split_words", split_words())
-

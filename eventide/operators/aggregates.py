@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.functions.strings import WORD_SEPARATOR, words
+from eventide.functions.strings import WORD_SEPARATOR, word_pieces
 
 
 def group_agg(df: DataFrame, keys: Sequence[str], aggs: dict[str, Column]) -> DataFrame:
@@ -21,8 +21,18 @@ def group_agg(df: DataFrame, keys: Sequence[str], aggs: dict[str, Column]) -> Da
 
 
 def explode_words(df: DataFrame, text: str, keep: Sequence[str] = (), separator: str = WORD_SEPARATOR) -> DataFrame:
-    """One row per word occurrence: ``keep`` columns, ``pos`` (1-based) and ``word``."""
-    return df.select(*keep, F.explode(words(text, separator)).alias("_w")).select(*keep, "_w.pos", "_w.word")
+    """One row per word occurrence: ``keep`` columns, ``pos`` (1-based) and ``word``.
+
+    Only the first and last raw piece can be empty (a leading or trailing
+    separator), so a word's position is its raw index, shifted by one when
+    the first piece is empty; no window or per-element lambda is needed.
+    """
+    split = df.select(*keep, word_pieces(text, separator).alias("_p"))
+    shifted = split.select(
+        *keep, F.when(F.col("_p")[0] == "", F.lit(0)).otherwise(F.lit(1)).alias("_shift"),
+        F.posexplode("_p").alias("_raw", "word"),
+    )
+    return shifted.where(F.col("word") != "").select(*keep, (F.col("_raw") + F.col("_shift")).alias("pos"), "word")
 
 
 def word_frequencies(df: DataFrame, text: str, separator: str = WORD_SEPARATOR) -> DataFrame:

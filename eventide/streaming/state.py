@@ -9,6 +9,8 @@ depend on how a batch was chunked. The batch forms in
 
 from __future__ import annotations
 
+import sys
+
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,6 +18,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark import cloudpickle
+
+# Python workers receive this module's functions by value, so they run
+# without the package being installed on the executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 CLICK_CHANGELOG_SCHEMA = "user string, seq long, is_add boolean, clicks long"
 CLICK_COUNT_STATE = "clicks long"

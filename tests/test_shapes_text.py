@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same, data_dir, duck
-from eventide.functions.udfs import java_style_split
+from eventide.functions import udfs
 from eventide.plans import shapes, text
 
 CASES = [
@@ -25,10 +25,26 @@ def test_matches_reference_sql(spark, fn, sql, sf):
 
 
 @pytest.mark.parametrize("value,pieces", [
-    ("", [""]), ("   ", []), ("a b", ["a", "b"]), (" a  b  ", ["", "a", "", "b"]), ("x", ["x"]),
+    ("", [""]), ("   ", []), ("a b", ["a", "b"]), (" a  b  ", ["", "a", "", "b"]), ("x", ["x"]), (None, []),
 ])
-def test_java_style_split(value, pieces):
-    assert java_style_split(value) == pieces
+def test_split_words_table_function(spark, value, pieces):
+    udfs.register(spark)
+    spark.createDataFrame([(value,)], "value string").createOrReplaceTempView("one_line")
+    rows = spark.sql("SELECT s.* FROM one_line t LEFT JOIN LATERAL split_words(t.value) s ON true").collect()
+    got = sorted((r["pos"], r["word"], r["length"]) for r in rows if r["pos"] is not None)
+    assert got == [(i + 1, w, len(w)) for i, w in enumerate(pieces)]
+
+
+@pytest.mark.parametrize("value,begin,end,want", [
+    ("FRANCE", 0, 2, "FR"), ("A", 0, 2, "A"), (" EAST", 0, 2, " E"), ("ab", 5, 7, ""), (None, 0, 2, None),
+])
+def test_sub_scalar_function(spark, value, begin, end, want):
+    udfs.register(spark)
+    spark.createDataFrame([(value,)], "s string").createOrReplaceTempView("one_value")
+    assert spark.sql(f"SELECT sub(s, {begin}, {end}) AS c FROM one_value").first()["c"] == want
+    pdf = spark.createDataFrame([(value, begin, end)], "s string, b int, e int").select(
+        udfs.sub_vectorized()("s", "b", "e").alias("c")).first()["c"]
+    assert pdf == want
 
 
 def test_rule_match_brute_force(spark):
