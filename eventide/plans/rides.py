@@ -18,6 +18,7 @@ from eventide.operators.scan import global_row_number
 from eventide.session import work_dir
 from eventide.sources import replay
 from eventide.sources.tables import SCHEMAS, read_table
+from eventide.streaming import state
 from eventide.streaming.runner import run_until_done
 
 
@@ -123,8 +124,8 @@ def cell_traffic_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- matching and alerts ----------------------------------------------------
 
-def ride_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Pair each ride's START and END and report its duration in seconds."""
+def ride_durations_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pair each ride's START and END and report its duration in seconds (whole table)."""
     matched = stateful.match_start_end(
         _unique_events(spark, tables_dir), "ride_id", "is_start",
         ["taxi_id", "start_time", "passenger_cnt"], ["end_time"],
@@ -135,8 +136,8 @@ def ride_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def long_ride_alerts(spark: SparkSession, tables_dir: str, limit_s: int = 7200) -> DataFrame:
-    """Rides that started but did not end within ``limit_s`` of event time."""
+def long_ride_alerts_batch(spark: SparkSession, tables_dir: str, limit_s: int = 7200) -> DataFrame:
+    """Rides that started but did not end within ``limit_s`` of event time (whole table)."""
     matched = stateful.match_start_end(
         _unique_events(spark, tables_dir), "ride_id", "is_start", ["taxi_id", "start_time"], ["end_time"], how="left"
     )
@@ -144,6 +145,57 @@ def long_ride_alerts(spark: SparkSession, tables_dir: str, limit_s: int = 7200)
     return matched.where(~F.col("has_end") | too_long).select("ride_id", "taxi_id", "start_time", "has_end")
 
 
+# Watermark delay for ride streams: events arrive up to 6 h late; a ride's
+# events have settled once the watermark is 15 h past its start (rides last
+# up to 8 h, and their END may then arrive 6 h late).
+RIDE_DELAY = "7 hours"
+RIDE_SETTLE_MS = 15 * 3600 * 1000
+END_OF_INPUT = "2100-01-01 00:00:00"
+
+
+def _ride_stream(spark: SparkSession, tables_dir: str, root: str, chunks: int) -> DataFrame:
+    """Ride events replayed in arrival order with event time and watermark, a
+    far-future end-of-input event last so that every pending timer fires."""
+    path = f"{root}/chunks"
+    replay.write_replay_chunks(_rides(spark, tables_dir), _replay_order(), path, chunks)
+    end = _rides(spark, tables_dir).limit(1).select(
+        F.lit(-1).cast("long").alias("ride_id"), F.lit(True).alias("is_start"),
+        F.lit(END_OF_INPUT).cast("timestamp").alias("start_time"), F.lit(END_OF_INPUT).cast("timestamp").alias("end_time"),
+        *[F.lit(None).cast(c.dataType).alias(c.name) for c in SCHEMAS["ride_events"].fields[4:8]],
+        F.lit(None).cast("smallint").alias("passenger_cnt"), F.lit(-1).cast("long").alias("taxi_id"),
+        F.lit(-1).cast("long").alias("driver_id"), F.lit(END_OF_INPUT).cast("timestamp").alias("arrival_time"),
+        F.lit(0).cast("long").alias("seq"))
+    replay.append_rows(end, path)
+    schema = T.StructType([*SCHEMAS["ride_events"].fields, T.StructField("seq", T.LongType())])
+    return replay.with_event_time(replay.read_replay(spark, path, schema), _event_time(), "event_time", RIDE_DELAY)
+
+
+def _run_ride_state(spark: SparkSession, tables_dir: str, name: str, fn, schema: str, chunks: int) -> DataFrame:
+    root = work_dir(spark, name)
+    matched = state.match_rides_stream(_ride_stream(spark, tables_dir, root, chunks), fn, schema)
+    writer = matched.writeStream.format("parquet").outputMode("append").option("path", f"{root}/out").option(
+        "checkpointLocation", f"{root}/checkpoint")
+    run_until_done(writer)
+    return spark.read.parquet(f"{root}/out").where(F.col("ride_id") >= 0)
+
+
+def ride_durations(spark: SparkSession, tables_dir: str, chunks: int = 8) -> DataFrame:
+    """Streamed: pair each ride's START and END, whichever arrives first, keeping
+    the unmatched one in state until its partner comes, and report the
+    duration in seconds."""
+    out = _run_ride_state(spark, tables_dir, "ride_durations", state.ride_durations_state(RIDE_SETTLE_MS),
+                          state.RIDE_DURATION_SCHEMA, chunks)
+    return out.select("ride_id", "taxi_id", "start_time", "end_time", "passenger_cnt", "duration_s")
+
+
+def long_ride_alerts(spark: SparkSession, tables_dir: str, chunks: int = 8, limit_s: int = 7200) -> DataFrame:
+    """Streamed: alert on rides that did not end within ``limit_s`` of their start,
+    with an event-time timer armed at each START."""
+    fn = state.long_ride_state(limit_s * 1000, RIDE_SETTLE_MS)
+    out = _run_ride_state(spark, tables_dir, "long_ride_alerts", fn, state.LONG_RIDE_SCHEMA, chunks)
+    return out.select("ride_id", "taxi_id", "start_time", "has_end")
+
+
 # --- row-wise ---------------------------------------------------------------
 
 def project(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,6 +19,8 @@ CASES = [
     (rides.popular_cells_hourly, rides.POPULAR_CELLS_HOURLY_SQL),
     (rides.ride_durations, rides.RIDE_DURATIONS_SQL),
     (rides.long_ride_alerts, rides.LONG_RIDE_ALERTS_SQL),
+    (rides.ride_durations_batch, rides.RIDE_DURATIONS_SQL),
+    (rides.long_ride_alerts_batch, rides.LONG_RIDE_ALERTS_SQL),
     (rides.project, rides.PROJECT_SQL),
     (rides.flat_map, rides.FLAT_MAP_SQL),
     (rides.row_guard, rides.ROW_GUARD_SQL),
