@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from eventide.functions.time import floor_ts, local_wall_clock, millis_to_ts, plus_seconds, ts_to_millis
 from eventide.operators import aggregates, stateful
 from eventide.session import work_dir
-from eventide.sources.tables import read_table
+from eventide.sources.tables import read_table, stream_table
 
 DAY_MS = 86_400_000
 
@@ -25,8 +25,7 @@ def _transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def assign_event_time(spark: SparkSession, tables_dir: str, streaming: bool = False) -> DataFrame:
     """Event time from epoch-millisecond stamps; on a stream also a zero-delay watermark."""
     if streaming:
-        src = spark.readStream.schema("account_id long, ts long, amount double").parquet(
-            f"{tables_dir.rstrip('/')}/card_transactions.parquet")
+        src = stream_table(spark, tables_dir, "card_transactions")
     else:
         src = _transactions(spark, tables_dir)
     out = src.select("account_id", "amount", millis_to_ts("ts").alias("event_time"))

@@ -81,13 +81,12 @@ FROM {view} GROUP BY user, window(ctime, '1 hour')
 
 def _replayed_visits(spark: SparkSession, tables_dir: str, root: str, chunks: int, sentinel: bool) -> DataFrame:
     """Write page visits as replay chunks in arrival order and open them as a stream."""
-    replay.write_replay_chunks(_visits(spark, tables_dir), [F.col("visit_id")], f"{root}/chunks", chunks)
+    replay.write_replay_chunks(_visits(spark, tables_dir), [F.col("visit_id")], f"{root}/chunks", chunks, seq_col=None)
     if sentinel:
         end = spark.createDataFrame([(-1, None, None)], "visit_id long, user string, url string").select(
-            "visit_id", "user", "url", F.lit(END_OF_INPUT).cast("timestamp").alias("ctime"), F.lit(-1).cast("long").alias("seq"))
+            "visit_id", "user", "url", F.lit(END_OF_INPUT).cast("timestamp").alias("ctime"))
         replay.append_rows(end, f"{root}/chunks")
-    schema = SCHEMAS["page_visits"].simpleString()[len("struct<"):-1].replace(":", " ") + ", seq bigint"
-    return replay.read_replay(spark, f"{root}/chunks", schema)
+    return replay.read_replay(spark, f"{root}/chunks", SCHEMAS["page_visits"])
 
 
 def hourly_clicks_job(spark: SparkSession, tables_dir: str, chunks: int = 8) -> DataFrame:
@@ -157,7 +156,7 @@ def click_dedup_stream(spark: SparkSession, tables_dir: str, chunks: int = 8) ->
     write each visit once to a table (exactly once across restarts)."""
     root = work_dir(spark, "click_dedup_stream")
     stream = _replayed_visits(spark, tables_dir, root, chunks, sentinel=False)
-    unique = stream.withWatermark("ctime", CLICK_DELAY).dropDuplicatesWithinWatermark(["visit_id"]).drop("seq")
+    unique = stream.withWatermark("ctime", CLICK_DELAY).dropDuplicatesWithinWatermark(["visit_id"])
     writer = unique.writeStream.format("parquet").option("path", f"{root}/out").option(
         "checkpointLocation", f"{root}/checkpoint")
     run_until_done(writer)
@@ -170,7 +169,7 @@ def resumable_table_job(spark: SparkSession, tables_dir: str, chunks: int = 8, a
     last checkpoint after a failure (up to ``attempts`` times, ``delay_s``
     apart); the file sink's commit log makes the copy exactly once."""
     root = work_dir(spark, "resumable_table_job")
-    stream = _replayed_visits(spark, tables_dir, root, chunks, sentinel=False).drop("seq")
+    stream = _replayed_visits(spark, tables_dir, root, chunks, sentinel=False)
 
     def start():
         return stream.writeStream.format("parquet").option("path", f"{root}/table").option(

@@ -37,9 +37,8 @@ def _valid(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _rate_stream(spark: SparkSession, tables_dir: str, root: str, chunks: int) -> DataFrame:
     """Valid rate records ``(id, timestamp)`` as a stream in broker order."""
     order = [F.col("msg_ts"), F.col("topic"), F.col("partition"), F.col("offset")]
-    replay.write_replay_chunks(_messages(spark, tables_dir), order, f"{root}/chunks", chunks)
-    schema = SCHEMAS["rate_messages"].simpleString()[len("struct<"):-1].replace(":", " ") + ", seq bigint"
-    stream = replay.read_replay(spark, f"{root}/chunks", schema)
+    replay.write_replay_chunks(_messages(spark, tables_dir), order, f"{root}/chunks", chunks, seq_col=None)
+    stream = replay.read_replay(spark, f"{root}/chunks", SCHEMAS["rate_messages"])
     decoded = stream.select(decode_rate(F.col("value").cast("string")).alias("_r"))
     return decoded.where("_r.ok").select("_r.id", "_r.timestamp")
 

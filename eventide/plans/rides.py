@@ -17,7 +17,7 @@ from eventide.operators import stateful, transforms
 from eventide.operators.scan import global_row_number
 from eventide.session import work_dir
 from eventide.sources import replay
-from eventide.sources.tables import SCHEMAS, read_table
+from eventide.sources.tables import SCHEMAS, read_table, stream_table
 from eventide.streaming import state
 from eventide.streaming.runner import run_until_done
 
@@ -150,6 +150,8 @@ def long_ride_alerts_batch(spark: SparkSession, tables_dir: str, limit_s: int =
 # up to 8 h, and their END may then arrive 6 h late).
 RIDE_DELAY = "7 hours"
 RIDE_SETTLE_MS = 15 * 3600 * 1000
+# Longest ride duration a START waits for its END in join state.
+RIDE_MAX_HOURS = 12
 END_OF_INPUT = "2100-01-01 00:00:00"
 
 
@@ -157,42 +159,90 @@ def _ride_stream(spark: SparkSession, tables_dir: str, root: str, chunks: int) -
     """Ride events replayed in arrival order with event time and watermark, a
     far-future end-of-input event last so that every pending timer fires."""
     path = f"{root}/chunks"
-    replay.write_replay_chunks(_rides(spark, tables_dir), _replay_order(), path, chunks)
+    replay.write_replay_chunks(_rides(spark, tables_dir), _replay_order(), path, chunks, seq_col=None)
     end = _rides(spark, tables_dir).limit(1).select(
         F.lit(-1).cast("long").alias("ride_id"), F.lit(True).alias("is_start"),
         F.lit(END_OF_INPUT).cast("timestamp").alias("start_time"), F.lit(END_OF_INPUT).cast("timestamp").alias("end_time"),
         *[F.lit(None).cast(c.dataType).alias(c.name) for c in SCHEMAS["ride_events"].fields[4:8]],
         F.lit(None).cast("smallint").alias("passenger_cnt"), F.lit(-1).cast("long").alias("taxi_id"),
-        F.lit(-1).cast("long").alias("driver_id"), F.lit(END_OF_INPUT).cast("timestamp").alias("arrival_time"),
-        F.lit(0).cast("long").alias("seq"))
+        F.lit(-1).cast("long").alias("driver_id"), F.lit(END_OF_INPUT).cast("timestamp").alias("arrival_time"))
     replay.append_rows(end, path)
-    schema = T.StructType([*SCHEMAS["ride_events"].fields, T.StructField("seq", T.LongType())])
-    return replay.with_event_time(replay.read_replay(spark, path, schema), _event_time(), "event_time", RIDE_DELAY)
+    stream = replay.read_replay(spark, path, SCHEMAS["ride_events"])
+    return replay.with_event_time(stream, _event_time(), "event_time", RIDE_DELAY)
 
 
-def _run_ride_state(spark: SparkSession, tables_dir: str, name: str, fn, schema: str, chunks: int) -> DataFrame:
-    root = work_dir(spark, name)
-    matched = state.match_rides_stream(_ride_stream(spark, tables_dir, root, chunks), fn, schema)
-    writer = matched.writeStream.format("parquet").outputMode("append").option("path", f"{root}/out").option(
+def _ride_sides(spark: SparkSession, tables_dir: str, root: str, chunks: int) -> tuple[DataFrame, DataFrame]:
+    """START and END sides of the replayed ride stream, repeats dropped within the watermark."""
+    events = _ride_stream(spark, tables_dir, root, chunks).dropDuplicatesWithinWatermark(["ride_id", "is_start"])
+    starts = events.where("is_start").select(
+        F.col("ride_id").alias("s_id"), "taxi_id", "start_time", "passenger_cnt", F.col("event_time").alias("s_time"))
+    ends = events.where(~F.col("is_start")).select(
+        F.col("ride_id").alias("e_id"), F.col("end_time").alias("e_end"), F.col("event_time").alias("e_time"))
+    return starts, ends
+
+
+def _pair_rides(starts: DataFrame, ends: DataFrame, how: str) -> DataFrame:
+    """Stream-stream join of STARTs and ENDs of the same ride. The time bound
+    lets Spark evict a side's state once the watermark passes it; for an
+    outer join, a START still unmatched then is emitted with a null END."""
+    bound = F.col("s_time") + F.expr(f"INTERVAL {RIDE_MAX_HOURS} HOURS")
+    cond = (F.col("s_id") == F.col("e_id")) & (F.col("e_time") >= F.col("s_time")) & (F.col("e_time") <= bound)
+    return starts.join(ends, cond, how)
+
+
+def _run_stream(spark: SparkSession, root: str, df: DataFrame) -> DataFrame:
+    writer = df.writeStream.format("parquet").outputMode("append").option("path", f"{root}/out").option(
         "checkpointLocation", f"{root}/checkpoint")
     run_until_done(writer)
-    return spark.read.parquet(f"{root}/out").where(F.col("ride_id") >= 0)
+    return spark.read.parquet(f"{root}/out")
 
 
 def ride_durations(spark: SparkSession, tables_dir: str, chunks: int = 8) -> DataFrame:
     """Streamed: pair each ride's START and END, whichever arrives first, keeping
-    the unmatched one in state until its partner comes, and report the
+    the unmatched one in join state until its partner comes, and report the
     duration in seconds."""
-    out = _run_ride_state(spark, tables_dir, "ride_durations", state.ride_durations_state(RIDE_SETTLE_MS),
+    root = work_dir(spark, "ride_durations")
+    starts, ends = _ride_sides(spark, tables_dir, root, chunks)
+    pairs = _pair_rides(starts, ends, "inner").select(
+        F.col("s_id").alias("ride_id"), "taxi_id", "start_time", F.col("e_end").alias("end_time"), "passenger_cnt",
+        seconds_between("e_end", "start_time").alias("duration_s"))
+    return _run_stream(spark, root, pairs).where(F.col("ride_id") >= 0)
+
+
+def long_ride_alerts(spark: SparkSession, tables_dir: str, chunks: int = 8, limit_s: int = 7200) -> DataFrame:
+    """Streamed: alert on rides that did not end within ``limit_s`` of their start.
+
+    STARTs are outer-joined with ENDs; a START's state is evicted, and emitted
+    without an END, once the watermark passes the longest ride duration, so
+    every START is decided once, with its final ``has_end``.
+    """
+    root = work_dir(spark, "long_ride_alerts")
+    starts, ends = _ride_sides(spark, tables_dir, root, chunks)
+    paired = _pair_rides(starts, ends, "left_outer")
+    alerts = paired.where(F.col("e_id").isNull() | (seconds_between("e_end", "start_time") > limit_s)).select(
+        F.col("s_id").alias("ride_id"), "taxi_id", "start_time", F.col("e_id").isNotNull().alias("has_end"))
+    return _run_stream(spark, root, alerts).where(F.col("ride_id") >= 0)
+
+
+def _run_ride_state(spark: SparkSession, tables_dir: str, name: str, fn, schema: str, chunks: int) -> DataFrame:
+    root = work_dir(spark, name)
+    matched = state.match_rides_stream(_ride_stream(spark, tables_dir, root, chunks), fn, schema)
+    return _run_stream(spark, root, matched).where(F.col("ride_id") >= 0)
+
+
+def ride_durations_keyed_state(spark: SparkSession, tables_dir: str, chunks: int = 8) -> DataFrame:
+    """``ride_durations`` with user code: a keyed state function holds the
+    unmatched event of each ride."""
+    out = _run_ride_state(spark, tables_dir, "ride_durations_state", state.ride_durations_state(RIDE_SETTLE_MS),
                           state.RIDE_DURATION_SCHEMA, chunks)
     return out.select("ride_id", "taxi_id", "start_time", "end_time", "passenger_cnt", "duration_s")
 
 
-def long_ride_alerts(spark: SparkSession, tables_dir: str, chunks: int = 8, limit_s: int = 7200) -> DataFrame:
-    """Streamed: alert on rides that did not end within ``limit_s`` of their start,
-    with an event-time timer armed at each START."""
+def long_ride_alerts_keyed_state(spark: SparkSession, tables_dir: str, chunks: int = 8, limit_s: int = 7200) -> DataFrame:
+    """``long_ride_alerts`` with user code: a keyed state function with an
+    event-time timer armed two hours after each START."""
     fn = state.long_ride_state(limit_s * 1000, RIDE_SETTLE_MS)
-    out = _run_ride_state(spark, tables_dir, "long_ride_alerts", fn, state.LONG_RIDE_SCHEMA, chunks)
+    out = _run_ride_state(spark, tables_dir, "long_ride_alerts_state", fn, state.LONG_RIDE_SCHEMA, chunks)
     return out.select("ride_id", "taxi_id", "start_time", "has_end")
 
 
@@ -271,8 +321,7 @@ def stream_view(spark: SparkSession, tables_dir: str, streaming: bool = False) -
     result is a streaming DataFrame.
     """
     if streaming:
-        src = spark.readStream.schema(SCHEMAS["ride_events"]).parquet(
-            f"{tables_dir.rstrip('/')}/ride_events.parquet")
+        src = stream_table(spark, tables_dir, "ride_events")
     else:
         src = _rides(spark, tables_dir)
     view = "ride_events_view"

@@ -23,25 +23,26 @@ def number_rows(df: DataFrame, order: Sequence[Column], seq_col: str = "seq") ->
 
 
 def write_replay_chunks(df: DataFrame, order: Sequence[Column], path: str, chunks: int = 8,
-                        seq_col: str = "seq") -> int:
-    """Number rows in ``order`` and write them as ``chunks`` files under ``path``.
-
-    The numbered rows are staged once, partitioned by chunk; each chunk is
-    then copied to ``path`` in turn, so file times follow replay order and the
-    file source (which takes files oldest first) delivers chunks in order.
-    Returns the number of rows.
+                        seq_col: str | None = "seq") -> None:
+    """Write rows as ``chunks`` files under ``path``, each a contiguous range of ``order``.
+
+    Rows are range-partitioned on ``order`` into one partition per chunk and
+    staged once, partitioned by chunk; each chunk is then copied to ``path``
+    in turn, so file times follow replay order and the file source (which
+    takes files oldest first) delivers chunks in order. With ``seq_col`` the
+    rows also get their 1-based position in ``order``.
     """
-    numbered = number_rows(df, order, seq_col)
-    total = numbered.count()
-    size = max(1, -(-total // max(1, chunks)))
+    if seq_col:
+        numbered = number_rows(df, order, seq_col)
+        ranged = numbered.repartitionByRange(chunks, seq_col).withColumn("_chunk", F.spark_partition_id())
+    else:
+        ranged = df.repartitionByRange(chunks, *order).withColumn("_chunk", F.spark_partition_id())
     staging = f"{path.rstrip('/')}_staging"
-    numbered.withColumn("_chunk", F.floor((F.col(seq_col) - 1) / F.lit(size)).cast("int")).write.partitionBy(
-        "_chunk").parquet(staging)
+    ranged.write.partitionBy("_chunk").parquet(staging)
     spark = df.sparkSession
-    for i in range(-(-total // size) if total else 0):
+    for i in range(chunks):
         part = spark.read.parquet(staging).where(F.col("_chunk") == i).drop("_chunk")
         part.coalesce(1).write.mode("append").parquet(path)
-    return total
 
 
 def append_rows(df: DataFrame, path: str) -> None:

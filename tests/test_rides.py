@@ -21,6 +21,8 @@ CASES = [
     (rides.long_ride_alerts, rides.LONG_RIDE_ALERTS_SQL),
     (rides.ride_durations_batch, rides.RIDE_DURATIONS_SQL),
     (rides.long_ride_alerts_batch, rides.LONG_RIDE_ALERTS_SQL),
+    (rides.ride_durations_keyed_state, rides.RIDE_DURATIONS_SQL),
+    (rides.long_ride_alerts_keyed_state, rides.LONG_RIDE_ALERTS_SQL),
     (rides.project, rides.PROJECT_SQL),
     (rides.flat_map, rides.FLAT_MAP_SQL),
     (rides.row_guard, rides.ROW_GUARD_SQL),
