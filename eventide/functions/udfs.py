@@ -2,13 +2,18 @@
 
 ``sub(s, begin, end)`` is a scalar function: the characters of ``s`` at
 0-based positions ``begin .. end - 1``, clamped to the string.
-``split_words(value)`` is a table function: one ``(pos, word, length)`` row
-per piece of ``value`` split at every single space, keeping empty pieces
-between or before spaces but dropping trailing ones; an empty value gives one
-empty piece, a value of only spaces gives none.
+``split_words(value)`` is a table-generating function: the rows
+``(pos, word, length)``, one per piece of ``value`` split at every single
+space, keeping empty pieces between or before spaces but dropping trailing
+ones; an empty value gives one empty piece, a value of only spaces gives none.
+It returns its rows as an array, selected as a column and expanded with
+``LATERAL VIEW [OUTER] inline(column)``, which Spark runs as a generator next
+to the scan. (A SQL ``RETURNS TABLE`` function in a lateral
+join is decorrelated into a join on the argument value, which would ship each
+line's text with every one of its words.)
 
 Both are SQL functions, so the optimizer inlines them and they run in the
-JVM with whole-stage code generation, with no Python worker per row. A
+JVM, with no Python worker per row. A
 vectorised Python variant of ``sub`` is kept for callers that want a pandas
 function.
 """
@@ -34,11 +39,12 @@ RETURN substring(s, greatest(begin, 0) + 1, greatest(end - greatest(begin, 0), 0
 
 SPLIT_WORDS_SQL = """
 CREATE OR REPLACE TEMPORARY FUNCTION split_words(value STRING)
-RETURNS TABLE (pos INT, word STRING, length INT)
-RETURN SELECT CAST(p + 1 AS INT) AS pos, w AS word, CAST(length(w) AS INT) AS length
-FROM (SELECT posexplode(CASE WHEN value = '' THEN array('')
-                             ELSE split(regexp_replace(value, ' +$', ''), ' ', -1) END) AS (p, w))
-WHERE value = '' OR regexp_replace(value, ' +$', '') <> ''
+RETURNS ARRAY<STRUCT<pos: INT, word: STRING, length: INT>>
+RETURN transform(
+  CASE WHEN value = '' THEN array('')
+       WHEN rtrim(' ', value) = '' THEN CAST(array() AS ARRAY<STRING>)
+       ELSE split(rtrim(' ', value), ' ', -1) END,
+  (w, i) -> named_struct('pos', i + 1, 'word', w, 'length', length(w)))
 """
 
 

@@ -72,9 +72,14 @@ def top_n(df: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int, r
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= n)
 
 
-def approx_distinct(col: str, rsd: float = 0.005) -> Column:
-    """HyperLogLog++ distinct count; ``rsd`` is the relative standard deviation."""
-    return F.approx_count_distinct(col, rsd)
+def approx_distinct(col: str, lg_k: int = 16) -> Column:
+    """Distinct count from a mergeable HyperLogLog sketch with 2**lg_k buckets
+    (relative standard error about 0.4% at the default), nulls ignored.
+
+    The sketch is a compact binary buffer merged across tasks, so a group
+    costs one sketch per task in the shuffle, whatever its cardinality.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k))
 
 
 def approx_quantiles(col: str, probs: Sequence[float], accuracy: int = 10_000) -> Column:

@@ -52,9 +52,9 @@ def distinct_on(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_daily_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct users per UTC day (HyperLogLog++, 0.5% standard error)."""
+    """Estimated distinct users per UTC day (HyperLogLog sketch, about 0.4% standard error)."""
     return _visits(spark, tables_dir).groupBy(utc_day("ctime").alias("day")).agg(
-        aggregates.approx_distinct("user", 0.005).alias("users"))
+        aggregates.approx_distinct("user", 16).alias("users"))
 
 
 def daily_active_users_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -52,15 +52,17 @@ def combine_reduce(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def lateral_udtf(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A table function splits each line on spaces into (pos, word, length),
-    joined left-lateral so lines without pieces still appear."""
+    """A user table function splits each line on spaces into (pos, word, length),
+    joined left-lateral (an outer lateral view) so lines without pieces still
+    appear, with nulls."""
     udfs.register(spark)
     view = "text_lines_view"
     _lines(spark, tables_dir).createOrReplaceTempView(view)
     try:
         return spark.sql(f"""
             SELECT t.line_id, s.pos, s.word, s.length
-            FROM {view} t LEFT JOIN LATERAL split_words(t.value) s ON true""")
+            FROM (SELECT line_id, split_words(value) AS pieces FROM {view}) t
+            LATERAL VIEW OUTER inline(t.pieces) s AS pos, word, length""")
     finally:
         spark.catalog.dropTempView(view)
 

@@ -30,7 +30,8 @@ def test_matches_reference_sql(spark, fn, sql, sf):
 def test_split_words_table_function(spark, value, pieces):
     udfs.register(spark)
     spark.createDataFrame([(value,)], "value string").createOrReplaceTempView("one_line")
-    rows = spark.sql("SELECT s.* FROM one_line t LEFT JOIN LATERAL split_words(t.value) s ON true").collect()
+    rows = spark.sql("SELECT s.* FROM (SELECT split_words(value) AS p FROM one_line) t "
+                     "LATERAL VIEW OUTER inline(t.p) s AS pos, word, length").collect()
     got = sorted((r["pos"], r["word"], r["length"]) for r in rows if r["pos"] is not None)
     assert got == [(i + 1, w, len(w)) for i, w in enumerate(pieces)]
 
