@@ -133,20 +133,30 @@ def clicks_changelog_stream(spark: SparkSession, tables_dir: str, chunks: int =
     return spark.read.parquet(f"{root}/out")
 
 
-def changelog_upsert(spark: SparkSession, tables_dir: str, chunks: int = 8) -> DataFrame:
+def changelog_upsert(spark: SparkSession, tables_dir: str, chunks: int = 4) -> DataFrame:
     """Apply the per-user click changelog to a keyed table by upserts, one
-    micro-batch at a time, and return the final table (user, clicks)."""
+    micro-batch at a time, and return the final table (user, clicks).
+
+    The keyed table is the state: each micro-batch's changelog continues the
+    counts of the table version before it and is merged into a new version
+    named by the batch id, so a replayed batch rewrites the same version.
+    """
     root = work_dir(spark, "changelog_upsert")
     stream = _replayed_visits(spark, tables_dir, root, chunks, sentinel=False)
     clicks = stream.withWatermark("ctime", CLICK_DELAY).dropDuplicatesWithinWatermark(["visit_id"])
-    changes = state.click_changelog_stream(clicks)
     table = f"{root}/table"
     schema = "user string, clicks bigint"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert.upsert_batch(batch, batch_id, table, ["user"], ["clicks"], ["seq"], schema)
-
-    writer = changes.writeStream.foreachBatch(merge).option("checkpointLocation", f"{root}/checkpoint")
+        current = upsert.read_current(batch.sparkSession, table, schema, before=batch_id)
+        changes = changelog.continue_count_changelog(batch, current, ["user"], [F.col("visit_id")], "clicks")
+        changes.persist()
+        try:
+            upsert.upsert_batch(changes, batch_id, table, ["user"], ["clicks"], ["seq"], schema)
+        finally:
+            changes.unpersist()
+
+    writer = clicks.writeStream.foreachBatch(merge).option("checkpointLocation", f"{root}/checkpoint")
     run_until_done(writer)
     return upsert.read_current(spark, table, schema)
 
