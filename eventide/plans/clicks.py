@@ -89,7 +89,7 @@ def _replayed_visits(spark: SparkSession, tables_dir: str, root: str, chunks: in
     return replay.read_replay(spark, f"{root}/chunks", SCHEMAS["page_visits"])
 
 
-def hourly_clicks_job(spark: SparkSession, tables_dir: str, chunks: int = 8) -> DataFrame:
+def hourly_clicks_job(spark: SparkSession, tables_dir: str, chunks: int = 4) -> DataFrame:
     """Continuous query: clicks per user per closed hour window, as SQL over a
     streaming view, emitted in append mode once the watermark passes a window.
 
@@ -121,7 +121,7 @@ def clicks_changelog_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("user", "seq", "is_add", "clicks")
 
 
-def clicks_changelog_stream(spark: SparkSession, tables_dir: str, chunks: int = 8) -> DataFrame:
+def clicks_changelog_stream(spark: SparkSession, tables_dir: str, chunks: int = 4) -> DataFrame:
     """Streaming form of ``clicks_changelog_job``: per-user count kept in state."""
     root = work_dir(spark, "clicks_changelog_stream")
     stream = _replayed_visits(spark, tables_dir, root, chunks, sentinel=False)
@@ -161,7 +161,7 @@ def changelog_upsert(spark: SparkSession, tables_dir: str, chunks: int = 4) -> D
     return upsert.read_current(spark, table, schema)
 
 
-def click_dedup_stream(spark: SparkSession, tables_dir: str, chunks: int = 8) -> DataFrame:
+def click_dedup_stream(spark: SparkSession, tables_dir: str, chunks: int = 4) -> DataFrame:
     """Read clicks as a stream, drop repeated deliveries within the watermark and
     write each visit once to a table (exactly once across restarts)."""
     root = work_dir(spark, "click_dedup_stream")
@@ -173,7 +173,7 @@ def click_dedup_stream(spark: SparkSession, tables_dir: str, chunks: int = 8) ->
     return spark.read.parquet(f"{root}/out").select("visit_id", "user", "url", "ctime")
 
 
-def resumable_table_job(spark: SparkSession, tables_dir: str, chunks: int = 8, attempts: int = 3,
+def resumable_table_job(spark: SparkSession, tables_dir: str, chunks: int = 4, attempts: int = 3,
                         delay_s: float = 5.0) -> DataFrame:
     """Copy a click stream into a table with checkpoints, restarting from the
     last checkpoint after a failure (up to ``attempts`` times, ``delay_s``

@@ -83,7 +83,7 @@ def topic_split_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/topics").select("topic", "key", "value")
 
 
-def split_by_key_text_job(spark: SparkSession, tables_dir: str, chunks: int = 8, trigger_s: float | None = None
+def split_by_key_text_job(spark: SparkSession, tables_dir: str, chunks: int = 4, trigger_s: float | None = None
                           ) -> DataFrame:
     """Stream valid records as '(ID,TS)' lines into one folder per bucket (id mod 10)."""
     root = work_dir(spark, "split_by_key_text_job")
@@ -95,7 +95,7 @@ def split_by_key_text_job(spark: SparkSession, tables_dir: str, chunks: int = 8,
     return back.select(F.col("bucket").cast("int"), F.col("value").alias("line"))
 
 
-def split_by_key_parquet_job(spark: SparkSession, tables_dir: str, chunks: int = 8, trigger_s: float | None = None
+def split_by_key_parquet_job(spark: SparkSession, tables_dir: str, chunks: int = 4, trigger_s: float | None = None
                              ) -> DataFrame:
     """Stream valid records as Parquet (id, timestamp) into one folder per bucket;
     files are committed at each checkpoint (``trigger_s`` apart when running)."""
@@ -107,7 +107,7 @@ def split_by_key_parquet_job(spark: SparkSession, tables_dir: str, chunks: int =
     return back.select(F.col("bucket").cast("int"), "id", "timestamp")
 
 
-def split_by_key_schemas_job(spark: SparkSession, tables_dir: str, chunks: int = 8) -> DataFrame:
+def split_by_key_schemas_job(spark: SparkSession, tables_dir: str, chunks: int = 4) -> DataFrame:
     """Fan records out by bucket with a per-bucket schema, as text and as Parquet.
 
     Text: even buckets '(ID,TS)', odd buckets 'ID'. Parquet: even buckets
@@ -135,7 +135,7 @@ def split_by_key_schemas_job(spark: SparkSession, tables_dir: str, chunks: int =
     return back.select(F.col("bucket").cast("int"), "id", "timestamp", F.col("flag").cast("int"))
 
 
-def rolling_text_sink_job(spark: SparkSession, tables_dir: str, chunks: int = 8, max_records_per_file: int = 1000,
+def rolling_text_sink_job(spark: SparkSession, tables_dir: str, chunks: int = 4, max_records_per_file: int = 1000,
                           trigger_s: float | None = None) -> DataFrame:
     """Stream valid records as '(ID,TS)' lines into hourly folders yyyy-MM-dd--HH
     (UTC hour of the record's timestamp), rolling part files by size."""
@@ -149,7 +149,7 @@ def rolling_text_sink_job(spark: SparkSession, tables_dir: str, chunks: int = 8,
     return back.select("folder", F.col("value").alias("line"))
 
 
-def csv_table_sink_job(spark: SparkSession, tables_dir: str, chunks: int = 8) -> DataFrame:
+def csv_table_sink_job(spark: SparkSession, tables_dir: str, chunks: int = 4) -> DataFrame:
     """Insert streamed valid records into a headerless CSV file table created by
     DDL (event INT, timestamp BIGINT), then read the table back."""
     root = work_dir(spark, "csv_table_sink_job")

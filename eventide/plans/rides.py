@@ -197,7 +197,7 @@ def _run_stream(spark: SparkSession, root: str, df: DataFrame) -> DataFrame:
     return spark.read.parquet(f"{root}/out")
 
 
-def ride_durations(spark: SparkSession, tables_dir: str, chunks: int = 8) -> DataFrame:
+def ride_durations(spark: SparkSession, tables_dir: str, chunks: int = 4) -> DataFrame:
     """Streamed: pair each ride's START and END, whichever arrives first, keeping
     the unmatched one in join state until its partner comes, and report the
     duration in seconds."""
@@ -209,7 +209,7 @@ def ride_durations(spark: SparkSession, tables_dir: str, chunks: int = 8) -> Dat
     return _run_stream(spark, root, pairs).where(F.col("ride_id") >= 0)
 
 
-def long_ride_alerts(spark: SparkSession, tables_dir: str, chunks: int = 8, limit_s: int = 7200) -> DataFrame:
+def long_ride_alerts(spark: SparkSession, tables_dir: str, chunks: int = 4, limit_s: int = 7200) -> DataFrame:
     """Streamed: alert on rides that did not end within ``limit_s`` of their start.
 
     STARTs are outer-joined with ENDs; a START's state is evicted, and emitted
@@ -230,7 +230,7 @@ def _run_ride_state(spark: SparkSession, tables_dir: str, name: str, fn, schema:
     return _run_stream(spark, root, matched).where(F.col("ride_id") >= 0)
 
 
-def ride_durations_keyed_state(spark: SparkSession, tables_dir: str, chunks: int = 8) -> DataFrame:
+def ride_durations_keyed_state(spark: SparkSession, tables_dir: str, chunks: int = 4) -> DataFrame:
     """``ride_durations`` with user code: a keyed state function holds the
     unmatched event of each ride."""
     out = _run_ride_state(spark, tables_dir, "ride_durations_state", state.ride_durations_state(RIDE_SETTLE_MS),
@@ -238,7 +238,7 @@ def ride_durations_keyed_state(spark: SparkSession, tables_dir: str, chunks: int
     return out.select("ride_id", "taxi_id", "start_time", "end_time", "passenger_cnt", "duration_s")
 
 
-def long_ride_alerts_keyed_state(spark: SparkSession, tables_dir: str, chunks: int = 8, limit_s: int = 7200) -> DataFrame:
+def long_ride_alerts_keyed_state(spark: SparkSession, tables_dir: str, chunks: int = 4, limit_s: int = 7200) -> DataFrame:
     """``long_ride_alerts`` with user code: a keyed state function with an
     event-time timer armed two hours after each START."""
     fn = state.long_ride_state(limit_s * 1000, RIDE_SETTLE_MS)
@@ -295,7 +295,7 @@ def _replay_order() -> list[F.Column]:
     return [F.col("arrival_time"), F.col("ride_id"), F.col("is_start").desc()]
 
 
-def replay_stream(spark: SparkSession, tables_dir: str, chunks: int = 8) -> DataFrame:
+def replay_stream(spark: SparkSession, tables_dir: str, chunks: int = 4) -> DataFrame:
     """Replay ride events as a stream in arrival order and collect what it delivers.
 
     Rows are numbered in replay order, written as chunk files and streamed
