@@ -12,7 +12,10 @@ from eventide.functions.time import floor_ts, utc_day
 from eventide.operators import aggregates, joins, transforms
 from eventide.operators.windows import window_process
 from eventide.session import work_dir
-from eventide.sources.tables import read_table
+from eventide.sources import replay
+from eventide.sources.tables import SCHEMAS, read_table
+from eventide.streaming import upsert
+from eventide.streaming.runner import run_until_done
 
 
 def _fares(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,6 +60,29 @@ def session_window_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("taxi_id", "session_start", *_PAIR_COLS[1:])
 
 
+def interval_join_stream(spark: SparkSession, tables_dir: str, chunks: int = 4) -> DataFrame:
+    """Streamed interval join: both sides replayed in arrival order with
+    watermarks (ride starts 7 h, fares 1 h); the time-range condition lets
+    Spark drop join state once the watermark passes it."""
+    root = work_dir(spark, "interval_join_stream")
+    rides = read_table(spark, tables_dir, "ride_events")
+    replay.write_replay_chunks(rides, [F.col("arrival_time"), F.col("ride_id"), F.col("is_start").desc()],
+                               f"{root}/rides", chunks, seq_col=None)
+    replay.write_replay_chunks(_fares(spark, tables_dir), [F.col("arrival_time"), F.col("ride_id")],
+                               f"{root}/fares", chunks, seq_col=None)
+    left = replay.read_replay(spark, f"{root}/rides", SCHEMAS["ride_events"]).where("is_start").select(
+        "taxi_id", "ride_id", F.col("start_time").alias("ride_time")).withWatermark("ride_time", "7 hours")
+    right = replay.read_replay(spark, f"{root}/fares", SCHEMAS["ride_fares"]).select(
+        F.col("taxi_id").alias("fare_taxi_id"), F.col("ride_id").alias("fare_ride_id"),
+        F.col("arrival_time").alias("fare_time")).withWatermark("fare_time", "1 hour")
+    cond = (F.col("taxi_id") == F.col("fare_taxi_id")) & F.col("fare_time").between(
+        F.col("ride_time") - F.expr("INTERVAL 2 HOURS"), F.col("ride_time") + F.expr("INTERVAL 1 HOURS"))
+    pairs = left.join(right, cond).select(*_PAIR_COLS)
+    run_until_done(pairs.writeStream.format("parquet").option("path", f"{root}/out").option(
+        "checkpointLocation", f"{root}/checkpoint"))
+    return spark.read.parquet(f"{root}/out")
+
+
 def interval_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ride starts paired with fares arriving from 2 h before to 1 h after, inclusive."""
     left, right = _join_sides(spark, tables_dir)
@@ -82,19 +108,43 @@ def driver_lookup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return joins.lookup_join(fares, drivers, "driver_id", ["full_name", "home_zone"])
 
 
-def group_agg(spark: SparkSession, tables_dir: str) -> DataFrame:
+GROUP_AGG_SPARK_SQL = """
+SELECT payment_type, count(*) AS fares, count(tip) AS tipped, sum(CAST(total_fare AS DOUBLE)) AS fare_sum
+FROM {view} GROUP BY payment_type
+"""
+
+
+def group_agg_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fare count, tipped count and fare sum per payment type, in SQL over a view."""
     view = "ride_fares_view"
     _fares(spark, tables_dir).createOrReplaceTempView(view)
     try:
-        return spark.sql(f"""
-            SELECT payment_type, count(*) AS fares, count(tip) AS tipped,
-                   sum(CAST(total_fare AS DOUBLE)) AS fare_sum
-            FROM {view} GROUP BY payment_type""")
+        return spark.sql(GROUP_AGG_SPARK_SQL.format(view=view))
     finally:
         spark.catalog.dropTempView(view)
 
 
+def group_agg(spark: SparkSession, tables_dir: str, chunks: int = 4) -> DataFrame:
+    """Streamed: the same SQL over a streaming view of the fares; each
+    micro-batch emits the groups it updated (update mode), which are upserted
+    into a table keyed by payment type; the final table is returned."""
+    root = work_dir(spark, "group_agg")
+    replay.write_replay_chunks(_fares(spark, tables_dir), [F.col("arrival_time"), F.col("ride_id")],
+                               f"{root}/chunks", chunks, seq_col=None)
+    view = "ride_fares_stream"
+    replay.read_replay(spark, f"{root}/chunks", SCHEMAS["ride_fares"]).createOrReplaceTempView(view)
+    counts = spark.sql(GROUP_AGG_SPARK_SQL.format(view=view))
+    spark.catalog.dropTempView(view)
+    table, schema = f"{root}/table", "payment_type string, fares bigint, tipped bigint, fare_sum double"
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        upsert.upsert_rows(batch, batch_id, table, ["payment_type"], ["fares", "tipped", "fare_sum"], schema)
+
+    run_until_done(counts.writeStream.outputMode("update").foreachBatch(merge).option(
+        "checkpointLocation", f"{root}/checkpoint"))
+    return upsert.read_current(spark, table, schema)
+
+
 def filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fares over 20, ride id ending in 1, 3 or 7, not paid in cash, and untolled or tipped."""
     return transforms.keep_where(

@@ -17,6 +17,8 @@ CASES = [
     (fares.ride_fare_join_job, fares.RIDE_FARE_JOIN_JOB_SQL),
     (fares.driver_lookup_job, fares.DRIVER_LOOKUP_JOB_SQL),
     (fares.group_agg, fares.GROUP_AGG_SQL),
+    (fares.group_agg_batch, fares.GROUP_AGG_SQL),
+    (fares.interval_join_stream, fares.INTERVAL_JOIN_SQL),
     (fares.filter, fares.FILTER_SQL),
     (fares.top_n, fares.TOP_N_SQL),
     (fares.processing_time_agg, fares.PROCESSING_TIME_AGG_SQL),
