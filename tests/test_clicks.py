@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 
 from conftest import assert_same, data_dir, duck, spark_rows
@@ -44,3 +46,52 @@ def test_approx_daily_users_within_two_percent(spark):
     assert got.keys() == exact.keys()
     for day, n in exact.items():
         assert abs(got[day] - n) <= 0.02 * n
+
+
+def test_copy_resumes_after_failure_without_loss_or_repeats(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from eventide.sources import replay
+    from eventide.sources.tables import SCHEMAS
+    from eventide.streaming.runner import run_with_retries
+
+    d = data_dir("odd")
+    visits = spark.read.parquet(f"{d}/page_visits.parquet")
+    replay.write_replay_chunks(visits, [F.col("visit_id")], str(tmp_path / "chunks"), 5, seq_col=None)
+    stream = replay.read_replay(spark, str(tmp_path / "chunks"), SCHEMAS["page_visits"])
+    attempts, partial = [], []
+
+    def start():
+        w = stream.writeStream.format("parquet").option("path", str(tmp_path / "table")).option(
+            "checkpointLocation", str(tmp_path / "checkpoint"))
+        attempts.append(1)
+        if len(attempts) == 1:
+            # The first attempt commits a chunk, then fails as if its executor were lost.
+            q = w.trigger(processingTime="1 second").start()
+            while not q.recentProgress:
+                time.sleep(0.2)
+            q.stop()
+            partial.append(spark.read.parquet(str(tmp_path / "table")).count())
+            raise RuntimeError("made-up failure after the first micro-batch")
+        return w.trigger(availableNow=True).start()
+
+    run_with_retries(start, attempts=3, delay_s=0.0)
+    assert len(attempts) == 2
+    assert 0 < partial[0] < visits.count()
+    out = spark.read.parquet(str(tmp_path / "table"))
+    assert out.count() == visits.count()
+    assert out.exceptAll(visits).count() == 0 and visits.exceptAll(out).count() == 0
+
+
+def test_retries_give_up_after_the_limit():
+    from eventide.streaming.runner import run_with_retries
+
+    calls, sleeps = [], []
+
+    def start():
+        calls.append(1)
+        raise RuntimeError("made-up failure on every start")
+
+    with pytest.raises(RuntimeError):
+        run_with_retries(start, attempts=3, delay_s=5.0, sleep=sleeps.append)
+    assert len(calls) == 3 and sleeps == [5.0, 5.0]
