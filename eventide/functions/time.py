@@ -25,9 +25,9 @@ def ts_to_millis(ts: Column | str) -> Column:
     return F.unix_millis(_c(ts))
 
 
-def floor_ts(ts: Column | str, seconds: int) -> Column:
-    """Floor a timestamp to a multiple of ``seconds`` since the epoch."""
-    step = seconds * 1_000_000
+def floor_ts(ts: Column | str, seconds: float) -> Column:
+    """Floor a timestamp to a multiple of ``seconds`` (whole microseconds) since the epoch."""
+    step = int(round(seconds * 1_000_000))
     micros = F.unix_micros(_c(ts))
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(step)))
 

@@ -29,6 +29,21 @@ def kafka_reader(spark: SparkSession, servers: str, topics: str, starting: str =
     return r
 
 
+def kafka_json_records(df: DataFrame, key_col: str, value_cols: list[str]) -> DataFrame:
+    """Rows as Kafka records: key the key column as UTF-8 text, value the
+    listed columns as one compact JSON object."""
+    return df.select(F.col(key_col).cast("string").cast("binary").alias("key"),
+                     F.to_json(F.struct(*[F.col(c) for c in value_cols])).alias("value"))
+
+
+def kafka_writer(records: DataFrame, servers: str, topic: str | None = None):
+    """A Kafka writer for ``(key, value[, topic])`` records. Leave ``topic`` unset
+    when each record names its topic: the option would override the column.
+    Delivery is at least once, so consumers de-duplicate by key."""
+    w = records.write.format("kafka").option("kafka.bootstrap.servers", servers)
+    return w.option("topic", topic) if topic else w
+
+
 def as_text_records(records: DataFrame) -> DataFrame:
     """Records with key and value decoded from UTF-8 (null key stays null)."""
     return records.select(
