@@ -102,20 +102,25 @@ def _us(ts: pd.Series) -> pd.Series:
 
 
 def _fold_ride(state: GroupState, chunks: Iterator[pd.DataFrame]) -> dict:
-    """Merge a ride's new START/END rows into its state (repeats are harmless)."""
+    """Merge a ride's new START/END rows into its state (repeats are harmless).
+
+    Works on the chunks' numpy columns: a state function runs once per key
+    and micro-batch, so per-call overhead is what counts.
+    """
     st = dict(zip(["has_start", "start_us", "taxi_id", "passenger_cnt", "has_end", "end_us", "alerted"],
                   state.get if state.exists else _BLANK_RIDE))
     if state.hasTimedOut:
         return st
-    rows = pd.concat(list(chunks), ignore_index=True)
-    starts = rows[rows["is_start"]]
-    ends = rows[~rows["is_start"]]
-    if not starts.empty and not st["has_start"]:
-        first = starts.iloc[0]
-        st.update(has_start=True, start_us=int(_us(starts["start_time"]).iloc[0]), taxi_id=int(first["taxi_id"]),
-                  passenger_cnt=None if pd.isna(first["passenger_cnt"]) else int(first["passenger_cnt"]))
-    if not ends.empty and not st["has_end"]:
-        st.update(has_end=True, end_us=int(_us(ends["end_time"]).iloc[0]))
+    for chunk in chunks:
+        is_start = chunk["is_start"].to_numpy()
+        if not st["has_start"] and is_start.any():
+            i = int(is_start.argmax())
+            cnt = chunk["passenger_cnt"].iloc[i]
+            st.update(has_start=True, start_us=int(chunk["start_time"].iloc[i].value // 1000),
+                      taxi_id=int(chunk["taxi_id"].iloc[i]), passenger_cnt=None if pd.isna(cnt) else int(cnt))
+        if not st["has_end"] and not is_start.all():
+            i = int((~is_start).argmax())
+            st.update(has_end=True, end_us=int(chunk["end_time"].iloc[i].value // 1000))
     return st
 
 
