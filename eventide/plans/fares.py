@@ -105,7 +105,8 @@ def driver_lookup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every fare with its driver's name and home zone; unknown drivers give nulls."""
     fares = _fares(spark, tables_dir).select("ride_id", "driver_id", "arrival_time")
     drivers = read_table(spark, tables_dir, "taxi_drivers")
-    return joins.lookup_join(fares, drivers, "driver_id", ["full_name", "home_zone"])
+    out = joins.lookup_join(fares, drivers, "driver_id", ["full_name", "home_zone"])
+    return out.select("ride_id", "driver_id", "arrival_time", "full_name", "home_zone")
 
 
 GROUP_AGG_SPARK_SQL = """
