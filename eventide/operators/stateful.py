@@ -25,17 +25,35 @@ def count_with_timeout(
     time_col: str,
     timeout_s: float,
     bucket: Column | None = None,
+    mode: str = "event_time",
+    arrival: Sequence[str] | None = None,
+    arrival_bucket: Column | None = None,
 ) -> DataFrame:
     """Emit a key's cumulative count whenever the key then stays quiet for ``timeout_s``.
 
-    A row emits when the key has no later row, or the next row's time is more
-    than ``timeout_s`` after it (event-time timers, independent of other keys).
+    ``mode="event_time"``: a row emits when the key has no later row, or the
+    next row's time is more than ``timeout_s`` after it (timers per key,
+    independent of other keys).
+
+    ``mode="watermark"``: a stream's timers fire on the shared watermark, the
+    greatest event time of all rows that arrived earlier (in ``arrival``
+    order); a row emits when the key has no later row, or the watermark just
+    before the key's next row has reached ``time + timeout``. The watermark is
+    an unkeyed running maximum, split by ``arrival_bucket``.
+
     Adds ``count`` and ``emit``; filter on ``emit``.
     """
     counted = prefix_scan(df, keys, [F.col(o) for o in order], {"count": ("count", F.lit(1))}, bucket)
+    limit = F.lit(int(timeout_s * 1_000_000))
+    if mode == "watermark":
+        counted = prefix_scan(counted, [], [F.col(a) for a in (arrival or order)],
+                              {"_wm": ("max", F.col(time_col))}, arrival_bucket, inclusive=False)
+        nxt = neighbour(counted, keys, order, [time_col, "_wm"], "_next", "next", bucket)
+        due = F.unix_micros(F.col("_next._wm")) - F.unix_micros(F.col(time_col)) >= limit
+        return nxt.withColumn("emit", F.col("_next").isNull() | F.coalesce(due, F.lit(False))).drop("_next", "_wm")
     nxt = neighbour(counted, keys, order, [time_col], "_next", "next", bucket)
     gap = F.unix_micros(F.col(f"_next.{time_col}")) - F.unix_micros(F.col(time_col))
-    emit = F.col("_next").isNull() | (gap > F.lit(int(timeout_s * 1_000_000)))
+    emit = F.col("_next").isNull() | (gap > limit)
     return nxt.withColumn("emit", emit).drop("_next")
 
 

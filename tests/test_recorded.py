@@ -69,6 +69,20 @@ def test_count_with_timeout_event_time_mode(spark):
         assert {(r["key"], r["count"]) for r in out.where("emit").collect()} == want
 
 
+def test_count_with_timeout_watermark_mode(spark):
+    keys = ["a", "b"] * 4
+    for times, want in [
+        ([0, 500, 2500, 3000, 5000, 5500, 7500, 8000], {("b", 1), ("b", 2), ("b", 3), ("b", 4), ("a", 4)}),
+        ([0, 1250, 2500, 3750, 5000, 6250, 7500, 8250],
+         {("a", 1), ("a", 2), ("a", 3), ("a", 4), ("b", 1), ("b", 2), ("b", 3), ("b", 4)}),
+    ]:
+        df = spark.createDataFrame([(k, t, i) for i, (k, t) in enumerate(zip(keys, times))],
+                                   "key string, ms long, arrival long").withColumn("t", F.timestamp_millis("ms"))
+        out = stateful.count_with_timeout(df, ["key"], ["t"], "t", 1.0, mode="watermark", arrival=["arrival"],
+                                          arrival_bucket=F.floor(F.col("arrival") / 3))
+        assert {(r["key"], r["count"]) for r in out.where("emit").collect()} == want
+
+
 def test_cumulative_distinct_counts_from_first_event(spark):
     # A new user every second for 276 seconds, starting 24 s into a minute, all in one period.
     rows = [(f"u{i}", 1_600_000_000 + 24 + i) for i in range(276)]
