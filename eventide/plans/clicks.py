@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.functions.time import floor_ts, utc_day
+from eventide.functions.time import utc_day
 from eventide.operators import aggregates, changelog, stateful
 from eventide.operators.windows import late_rows
 from eventide.session import work_dir

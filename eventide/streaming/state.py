@@ -97,10 +97,6 @@ LONG_RIDE_SCHEMA = "ride_id long, taxi_id long, start_time timestamp, has_end bo
 _BLANK_RIDE = (False, None, None, None, False, None, False)
 
 
-def _us(ts: pd.Series) -> pd.Series:
-    return ts.astype("datetime64[us]").astype("int64")
-
-
 def _fold_ride(state: GroupState, chunks: Iterator[pd.DataFrame]) -> dict:
     """Merge a ride's new START/END rows into its state (repeats are harmless).
 
