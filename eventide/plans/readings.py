@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 from eventide.functions.time import millis_to_ts
 from eventide.operators import running, transforms, windows
 from eventide.session import work_dir
+from eventide.sources import replay
 from eventide.sources.tables import read_table
+from eventide.streaming import state
+from eventide.streaming.runner import run_until_done
 
 DAY_MS = 86_400_000
 
@@ -42,6 +45,27 @@ def running_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("key", "ts", "value", "running_sum")
 
 
+# Readings arrive up to 5 minutes out of order; the stream waits this long.
+READING_DELAY = "10 minutes"
+END_OF_INPUT_MS = 4_102_444_800_000
+
+
+def running_sum_stream(spark: SparkSession, tables_dir: str, chunks: int = 4) -> DataFrame:
+    """Streamed running sum: readings replayed in stored (arrival) order, per-key
+    sums kept in state, each reading emitted once the watermark has passed it."""
+    root = work_dir(spark, "running_sum_stream")
+    arrived = _readings(spark, tables_dir).withColumn("arrival", F.monotonically_increasing_id())
+    replay.write_replay_chunks(arrived, [F.col("arrival")], f"{root}/chunks", chunks, seq_col=None)
+    end = spark.createDataFrame([(-1, None, END_OF_INPUT_MS, 0)], "key long, value long, ts long, arrival long")
+    replay.append_rows(end, f"{root}/chunks")
+    stream = replay.read_replay(spark, f"{root}/chunks", "key long, value long, ts long, arrival long")
+    timed = stream.withColumn("event_time", millis_to_ts("ts")).withWatermark("event_time", READING_DELAY)
+    sums = state.running_sum_stream(timed)
+    run_until_done(sums.writeStream.format("parquet").option("path", f"{root}/out").option(
+        "checkpointLocation", f"{root}/checkpoint"))
+    return spark.read.parquet(f"{root}/out").where(F.col("key") >= 0).select("key", "ts", "value", "running_sum")
+
+
 def running_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings so far per key, with each reading's timestamp."""
     out = running.running_count(_readings(spark, tables_dir), ["key"], _order(), bucket=_bucket())

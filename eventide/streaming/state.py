@@ -209,3 +209,53 @@ def match_rides_stream(events: DataFrame, fn, schema: str) -> DataFrame:
                          F.col("passenger_cnt").cast("int").alias("passenger_cnt"), "event_time")
     return cols.groupBy("ride_id").applyInPandasWithState(fn, schema, RIDE_STATE, "append",
                                                           GroupStateTimeout.EventTimeTimeout)
+
+
+RUNNING_SUM_SCHEMA = "key long, ts long, value long, running_sum long"
+RUNNING_SUM_STATE = ("total long, seen_value boolean, pending_ts array<long>, pending_value array<long>, "
+                     "pending_null array<boolean>")
+
+
+def _running_sum(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Per-key running sum in event-time order.
+
+    New readings wait in state until the watermark passes their time (later
+    readings can still arrive out of order before that); ready readings are
+    sorted by (ts, value, nulls first), summed onto the carried total and
+    emitted. A timer at the earliest waiting time flushes the rest.
+    """
+    if state.exists:
+        total, seen, p_ts, p_val, p_null = state.get
+        ts, val, null = list(p_ts), list(p_val), list(p_null)
+    else:
+        total, seen, ts, val, null = 0, False, [], [], []
+    if not state.hasTimedOut:
+        for chunk in chunks:
+            v = chunk["value"]
+            ts.extend(chunk["ts"].astype("int64").tolist())
+            null.extend(v.isna().tolist())
+            val.extend(v.fillna(0).astype("int64").tolist())
+    wm = state.getCurrentWatermarkMs()
+    t, v, n = np.array(ts, dtype="int64"), np.array(val, dtype="int64"), np.array(null, dtype=bool)
+    ready = t <= wm
+    if ready.any():
+        order = np.lexsort((v[ready], ~n[ready], t[ready]))
+        rt, rv, rn = t[ready][order], v[ready][order], n[ready][order]
+        sums = total + np.cumsum(np.where(rn, 0, rv))
+        had = seen | np.cumsum(~rn).astype(bool)
+        out = pd.DataFrame({"key": key[0], "ts": rt, "value": pd.array(np.where(rn, 0, rv), dtype="Int64"),
+                            "running_sum": pd.array(sums, dtype="Int64")})
+        out.loc[rn, "value"] = pd.NA
+        out.loc[~had, "running_sum"] = pd.NA
+        total, seen = int(sums[-1]), bool(had[-1])
+        yield out
+    keep = ~ready
+    state.update((total, seen, t[keep].tolist(), v[keep].tolist(), n[keep].tolist()))
+    if keep.any():
+        state.setTimeoutTimestamp(int(t[keep].min()) + 1)
+
+
+def running_sum_stream(readings: DataFrame) -> DataFrame:
+    """Running sum per key over a stream watermarked on ``event_time``."""
+    return readings.select("key", "ts", "value", "event_time").groupBy("key").applyInPandasWithState(
+        _running_sum, RUNNING_SUM_SCHEMA, RUNNING_SUM_STATE, "append", GroupStateTimeout.EventTimeTimeout)

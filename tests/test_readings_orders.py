@@ -33,3 +33,10 @@ CASES = [
 def test_matches_reference_sql(spark, fn, sql, sf):
     d = data_dir(sf)
     assert_same(fn(spark, d), duck(d).execute(sql).df())
+
+
+def test_running_sum_stream_matches_batch_on_arrival_ordered_tables(spark):
+    # The stream's watermark tolerates the stated disorder of stored arrival
+    # order (minutes); the odd tables are not stored in arrival order.
+    d = data_dir("sf0.01")
+    assert_same(readings.running_sum_stream(spark, d), duck(d).execute(readings.RUNNING_SUM_SQL).df())
