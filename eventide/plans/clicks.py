@@ -189,15 +189,30 @@ def resumable_table_job(spark: SparkSession, tables_dir: str, chunks: int = 4, a
     return spark.read.parquet(f"{root}/table").select("visit_id", "user", "url", "ctime")
 
 
-def quiet_key_count_job(spark: SparkSession, tables_dir: str, timeout_s: int = 60) -> DataFrame:
+def quiet_key_count_batch(spark: SparkSession, tables_dir: str, timeout_s: int = 60) -> DataFrame:
     """A user's cumulative click count whenever the user then stays quiet for
-    ``timeout_s`` of event time (the last click always emits)."""
+    ``timeout_s`` of event time (the last click always emits), over the whole table."""
     clicks = _unique_visits(spark, tables_dir).where(F.col("user").isNotNull())
     out = stateful.count_with_timeout(clicks, ["user"], ["ctime", "visit_id"], "ctime", timeout_s,
                                       bucket=_time_bucket())
     return out.where("emit").select("user", F.col("ctime").alias("last_ctime"), F.col("count").alias("clicks"))
 
 
+def quiet_key_count_job(spark: SparkSession, tables_dir: str, chunks: int = 4, timeout_s: int = 60) -> DataFrame:
+    """Streamed: a user's cumulative click count whenever the user then stays
+    quiet for ``timeout_s`` of event time. Per-user count and last click live
+    in state with an event-time timer per user; pending timers are flushed at
+    end of input by a far-future click."""
+    root = work_dir(spark, "quiet_key_count_job")
+    stream = _replayed_visits(spark, tables_dir, root, chunks, sentinel=True)
+    clicks = stream.withWatermark("ctime", CLICK_DELAY).dropDuplicatesWithinWatermark(["visit_id"]).where(
+        F.col("user").isNotNull() | (F.col("visit_id") < 0))
+    out = state.quiet_key_stream(clicks, timeout_s * 1000)
+    run_until_done(out.writeStream.format("parquet").option("path", f"{root}/out").option(
+        "checkpointLocation", f"{root}/checkpoint"))
+    return spark.read.parquet(f"{root}/out").where(F.col("user").isNotNull())
+
+
 def late_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clicks whose hour window had closed when they arrived (watermark = latest
     earlier event time, no delay). On-time clicks are counted per user and

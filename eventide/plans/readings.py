@@ -39,8 +39,8 @@ def _bucket():
     return F.floor(F.col("ts") / F.lit(DAY_MS))
 
 
-def running_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sum of non-null values so far per key, one row per reading."""
+def running_sum_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sum of non-null values so far per key, one row per reading (whole table)."""
     out = running.running_sum(_readings(spark, tables_dir), ["key"], _order(), "value", bucket=_bucket())
     return out.select("key", "ts", "value", "running_sum")
 
@@ -50,10 +50,11 @@ READING_DELAY = "10 minutes"
 END_OF_INPUT_MS = 4_102_444_800_000
 
 
-def running_sum_stream(spark: SparkSession, tables_dir: str, chunks: int = 4) -> DataFrame:
-    """Streamed running sum: readings replayed in stored (arrival) order, per-key
-    sums kept in state, each reading emitted once the watermark has passed it."""
-    root = work_dir(spark, "running_sum_stream")
+def running_sum(spark: SparkSession, tables_dir: str, chunks: int = 4) -> DataFrame:
+    """Streamed: sum of non-null values so far per key, one row per reading.
+    Readings are replayed in stored (arrival) order, per-key sums are kept in
+    state, and each reading is emitted once the watermark has passed it."""
+    root = work_dir(spark, "running_sum")
     arrived = _readings(spark, tables_dir).withColumn("arrival", F.monotonically_increasing_id())
     replay.write_replay_chunks(arrived, [F.col("arrival")], f"{root}/chunks", chunks, seq_col=None)
     end = spark.createDataFrame([(-1, None, END_OF_INPUT_MS, 0)], "key long, value long, ts long, arrival long")

@@ -17,7 +17,7 @@ CASES = [
     (clicks.changelog_upsert, clicks.CHANGELOG_UPSERT_SQL),
     (clicks.click_dedup_stream, clicks.CLICK_DEDUP_STREAM_SQL),
     (clicks.resumable_table_job, clicks.RESUMABLE_TABLE_JOB_SQL),
-    (clicks.quiet_key_count_job, clicks.QUIET_KEY_COUNT_JOB_SQL),
+    (clicks.quiet_key_count_batch, clicks.QUIET_KEY_COUNT_JOB_SQL),
     (clicks.late_rows_job, clicks.LATE_ROWS_JOB_SQL),
     (clicks.daily_active_users_job, clicks.DAILY_ACTIVE_USERS_JOB_SQL),
 ]
@@ -95,3 +95,9 @@ def test_retries_give_up_after_the_limit():
     with pytest.raises(RuntimeError):
         run_with_retries(start, attempts=3, delay_s=5.0, sleep=sleeps.append)
     assert len(calls) == 3 and sleeps == [5.0, 5.0]
+
+
+def test_quiet_key_stream_matches_reference_sql(spark):
+    # The stream's watermark relies on clicks stored in arrival order.
+    d = data_dir("sf0.01")
+    assert_same(clicks.quiet_key_count_job(spark, d), duck(d).execute(clicks.QUIET_KEY_COUNT_JOB_SQL).df())

@@ -8,7 +8,7 @@ from conftest import assert_same, data_dir, duck
 from eventide.plans import orders, readings
 
 CASES = [
-    (readings.running_sum, readings.RUNNING_SUM_SQL),
+    (readings.running_sum_batch, readings.RUNNING_SUM_SQL),
     (readings.running_count, readings.RUNNING_COUNT_SQL),
     (readings.running_reduce, readings.RUNNING_REDUCE_SQL),
     (readings.running_min, readings.RUNNING_MIN_SQL),
@@ -39,4 +39,4 @@ def test_running_sum_stream_matches_batch_on_arrival_ordered_tables(spark):
     # The stream's watermark tolerates the stated disorder of stored arrival
     # order (minutes); the odd tables are not stored in arrival order.
     d = data_dir("sf0.01")
-    assert_same(readings.running_sum_stream(spark, d), duck(d).execute(readings.RUNNING_SUM_SQL).df())
+    assert_same(readings.running_sum(spark, d), duck(d).execute(readings.RUNNING_SUM_SQL).df())
