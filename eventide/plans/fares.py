@@ -90,9 +90,40 @@ def interval_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select(*_PAIR_COLS)
 
 
-def ride_fare_join_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ride_fare_join_job(spark: SparkSession, tables_dir: str, chunks: int = 4) -> DataFrame:
+    """Streamed: ride events joined with fares of the same ride arriving in the
+    same 10 s window of processing (arrival) time; both records are kept.
+
+    Both tables are replayed as streams in arrival order with watermarks on
+    arrival time; the join keys are the ride and the window, and the arrival
+    bound lets Spark drop each side's join state once the watermark passes it.
+    """
+    root = work_dir(spark, "ride_fare_join_job")
+    rides = read_table(spark, tables_dir, "ride_events")
+    replay.write_replay_chunks(rides, [F.col("arrival_time"), F.col("ride_id"), F.col("is_start").desc()],
+                               f"{root}/rides", chunks, seq_col=None)
+    replay.write_replay_chunks(_fares(spark, tables_dir), [F.col("arrival_time"), F.col("ride_id")],
+                               f"{root}/fares", chunks, seq_col=None)
+    left = replay.read_replay(spark, f"{root}/rides", SCHEMAS["ride_events"]).select(
+        "ride_id", "is_start", F.col("arrival_time").alias("ride_arrival")).withWatermark("ride_arrival", "1 minute")
+    right = replay.read_replay(spark, f"{root}/fares", SCHEMAS["ride_fares"]).select(
+        F.col("ride_id").alias("fare_ride_id"), "taxi_id", "total_fare",
+        F.col("arrival_time").alias("fare_arrival")).withWatermark("fare_arrival", "1 minute")
+    left = left.withColumn("window_start", floor_ts("ride_arrival", 10))
+    right = right.withColumn("fare_window", floor_ts("fare_arrival", 10))
+    cond = ((F.col("ride_id") == F.col("fare_ride_id")) & (F.col("window_start") == F.col("fare_window"))
+            & F.col("fare_arrival").between(F.col("ride_arrival") - F.expr("INTERVAL 10 SECONDS"),
+                                            F.col("ride_arrival") + F.expr("INTERVAL 10 SECONDS")))
+    pairs = left.join(right, cond).select(
+        "ride_id", "is_start", "ride_arrival", "fare_arrival", "window_start", "taxi_id", "total_fare")
+    run_until_done(pairs.writeStream.format("parquet").option("path", f"{root}/out").option(
+        "checkpointLocation", f"{root}/checkpoint"))
+    return spark.read.parquet(f"{root}/out")
+
+
+def ride_fare_join_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ride events joined with fares of the same ride arriving in the same 10 s
-    window of processing (arrival) time; both records are kept."""
+    window of processing (arrival) time; both records are kept (whole tables)."""
     rides = read_table(spark, tables_dir, "ride_events").select(
         "ride_id", "is_start", F.col("arrival_time").alias("ride_arrival"))
     fares = _fares(spark, tables_dir).select(

@@ -15,6 +15,7 @@ CASES = [
     (fares.session_window_join, fares.SESSION_WINDOW_JOIN_SQL),
     (fares.interval_join, fares.INTERVAL_JOIN_SQL),
     (fares.ride_fare_join_job, fares.RIDE_FARE_JOIN_JOB_SQL),
+    (fares.ride_fare_join_batch, fares.RIDE_FARE_JOIN_JOB_SQL),
     (fares.driver_lookup_job, fares.DRIVER_LOOKUP_JOB_SQL),
     (fares.group_agg, fares.GROUP_AGG_SQL),
     (fares.group_agg_batch, fares.GROUP_AGG_SQL),
