@@ -167,3 +167,20 @@ def test_rate_records_and_kafka_codec(spark):
         q.stop()
     assert spark.table("rates").count() >= 10
     assert spark.table("rates").where("timestamp = id * 1000").count() == spark.table("rates").count()
+
+
+def test_lookup_service_gives_nulls_for_misses_and_timeouts(spark):
+    from eventide.operators.joins import lookup_service
+
+    def fetch(k):
+        # A made-up slow lookup service: one key never answers in time.
+        import time as _t
+
+        if k == "d":
+            _t.sleep(3)
+        return {"a": {"name": "apple"}, "b": {"name": "banana"}, "c": {"name": "cat"}, "d": {"name": "dog"}}.get(k)
+
+    df = spark.createDataFrame([(k,) for k in ["a", "b", "c", "c", "d", "e"]], "k string")
+    out = lookup_service(df, "k", fetch, "k string, name string", ["name"], capacity=100, timeout_s=0.5)
+    assert sorted((r["k"], r["name"]) for r in out.collect()) == [
+        ("a", "apple"), ("b", "banana"), ("c", "cat"), ("c", "cat"), ("d", None), ("e", None)]
