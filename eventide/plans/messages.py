@@ -163,6 +163,11 @@ def csv_table_sink_job(spark: SparkSession, tables_dir: str, chunks: int = 4) ->
     spark.catalog.dropTempView(view)
     run_until_done(rows.writeStream.format("csv").option("header", "false").option("path", f"{root}/table").option(
         "checkpointLocation", f"{root}/checkpoint"))
+    # Read the table through the catalog, then drop the catalog entry; the
+    # files stay (an external table), and the returned rows read them.
+    back = spark.table(table).select("event", "timestamp")
+    back.count()
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
     return spark.read.schema("event int, timestamp bigint").csv(f"{root}/table")
 
 
