@@ -117,8 +117,9 @@ def cell_traffic_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct finished rides whose route crosses each cell, per hour of ride end."""
     ends = _finished_rides_in_box(spark, tables_dir, unique=True)
     route = geo.route_cells("start_lon", "start_lat", "end_lon", "end_lat")
-    crossed = ends.select("ride_id", floor_ts("end_time", 3600).alias("window_start"), F.explode(route).alias("cell"))
-    pairs = crossed.dropDuplicates(["ride_id", "cell"])
+    # Rides are unique here, so distinct (ride, cell) pairs are the distinct
+    # cells of each route: de-duplicated inside the row, with no shuffle.
+    pairs = ends.select(floor_ts("end_time", 3600).alias("window_start"), F.explode(F.array_distinct(route)).alias("cell"))
     return pairs.groupBy("cell", "window_start").agg(F.count(F.lit(1)).alias("rides"))
 
 
