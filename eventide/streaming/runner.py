@@ -5,13 +5,36 @@ from __future__ import annotations
 import time
 from collections.abc import Callable
 
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
-def run_until_done(writer: DataStreamWriter, timeout_s: float | None = None) -> StreamingQuery:
+
+def start_with_state_partitions(writer: DataStreamWriter, partitions: int | None = None) -> StreamingQuery:
+    """Start a streaming query with ``partitions`` state-store partitions.
+
+    A stateful query fixes its partition count at first start (it is kept in
+    the checkpoint). It defaults to the cluster's default parallelism (its
+    total cores), not the session's shuffle-partition setting, which is tuned
+    for batch shuffles. The session setting is restored once the query has
+    taken its own copy.
+    """
+    spark = SparkSession.active()
+    n = partitions or spark.sparkContext.defaultParallelism
+    before = spark.conf.get(SHUFFLE_PARTITIONS)
+    spark.conf.set(SHUFFLE_PARTITIONS, str(n))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, before)
+
+
+def run_until_done(writer: DataStreamWriter, timeout_s: float | None = None,
+                   state_partitions: int | None = None) -> StreamingQuery:
     """Start with an ``availableNow`` trigger (all input present now, in
     source-sized batches) and wait until it has processed everything."""
-    q = writer.trigger(availableNow=True).start()
+    q = start_with_state_partitions(writer.trigger(availableNow=True), state_partitions)
     q.awaitTermination(timeout_s)
     if q.exception() is not None:
         raise q.exception()
