@@ -24,7 +24,6 @@ SPAN_WORDS = 20
 LEAST_WORDS = 8
 LEAST_EQUAL = 0.8
 BLOCK_ITEMS = 50_000
-FILTER_BITS = 24
 
 OVERLAPS = "doc_id long, item_id long, start long, n_equal long, n_words long"
 
@@ -53,15 +52,17 @@ class TestItems:
             last = text[len(mask) - 1 :]
             at = np.flatnonzero((text[: len(seeds)] == last) & long_enough[last]) if len(seeds) else np.zeros(0, np.int64)
             order = np.argsort(seeds[at], kind="stable")
-            present = np.zeros(1 << FILTER_BITS, dtype=bool)
-            present[seeds[at] >> np.uint64(64 - FILTER_BITS)] = True
-            self.tables.append((seeds[at][order], at[order], present))
+            # A small table turns away most seeds of documents before the search.
+            shift = np.uint64(64 - max(16, (32 * len(at)).bit_length()))
+            present = np.zeros(1 << int(64 - shift), dtype=bool)
+            present[seeds[at] >> shift] = True
+            self.tables.append((seeds[at][order], at[order], present, shift))
 
     def overlaps(self, codes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
         """Text, item, first word, equal words and compared words of each overlap."""
         found = []
-        for (keys, places, present), seeds in zip(self.tables, _seeds(codes)):
-            at = np.flatnonzero(present[seeds >> np.uint64(64 - FILTER_BITS)])
+        for (keys, places, present, shift), seeds in zip(self.tables, _seeds(codes)):
+            at = np.flatnonzero(present[seeds >> shift])
             low, high = np.searchsorted(keys, seeds[at]), np.searchsorted(keys, seeds[at], side="right")
             times = high - low
             item_at = places[np.repeat(low - np.cumsum(times) + times, times) + np.arange(times.sum())]
