@@ -164,3 +164,27 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str, partiti
     )
     out = ranged.join(F.broadcast(offsets), "_pid").withColumn(name, F.col("_off") + local + F.lit(1))
     return out.drop("_pid", "_mono", "_off")
+
+
+def running_totals(df: DataFrame, order: Sequence[str], totals: dict[str, Column]) -> DataFrame:
+    """Add running sums, the current row included, over all rows in one total order.
+
+    Rows are range-partitioned on ``order``, so every task holds an even share
+    whatever the keys are; a partition's sums start from the totals of those
+    before it (one row per partition). The ordered rows are checkpointed, so
+    that retried tasks see the same partitions. Sums are long, null counts as 0.
+    """
+    from eventide.session import shared_root
+
+    spark = df.sparkSession
+    shared_root(spark)
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    valued = df.withColumns({name: F.coalesce(expr, F.lit(0)).cast("long") for name, expr in totals.items()})
+    ranged = valued.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id()).checkpoint()
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    sums = ranged.groupBy("_pid").agg(*[F.sum(name).alias(f"_{name}") for name in totals])
+    offsets = sums.select("_pid", *[F.coalesce(F.sum(f"_{name}").over(before), F.lit(0)).alias(f"_{name}") for name in totals])
+    inside = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = ranged.join(F.broadcast(offsets), "_pid")
+    out = out.withColumns({name: F.sum(name).over(inside) + F.col(f"_{name}") for name in totals})
+    return out.drop("_pid", *[f"_{name}" for name in totals])
