@@ -7,7 +7,8 @@ capacity suffices is checked greedily, filling one shard after the other.
 
 from __future__ import annotations
 
-from bisect import bisect_right
+import operator
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,59 +35,101 @@ def _grouped(docs: DataFrame, text_col: str) -> DataFrame:
     return docs.withColumns({GROUP[0]: F.xxhash64(text), GROUP[1]: F.xxhash64(F.lit("check"), F.reverse(text), text.isNull())})
 
 
-def _fill(capacities: list[int], shards: int, last_end: Callable[[list[int]], list[int]]) -> list[list[int]]:
-    """Per capacity, where each shard ends if shards are filled one after the other."""
-    at, ends = [0] * len(capacities), []
-    for _ in range(shards):
-        at = last_end([a + c for a, c in zip(at, capacities)])
-        ends.append(at)
-    return [list(e) for e in zip(*ends)]
+class Ends:
+    """Where groups end. ``last(limits)`` has the last end up to each limit, ``next(limits)`` the first from it on."""
 
+    def __init__(self, groups: DataFrame) -> None:
+        self.groups = groups
 
-def _search(low: int, high: int, shards: int, total: int, last_end: Callable[[list[int]], list[int]]) -> list[int]:
-    """Ends of the shards for the smallest capacity between ``low`` and ``high`` that suffices."""
-    while low < high:
-        middle = (low + high) // 2
-        if _fill([middle], shards, last_end)[0][-1] == total:
-            high = middle
-        else:
-            low = middle + 1
-    return _fill([high], shards, last_end)[0]
+    def _query(self, fold: Callable, held: Callable, limits: list[int]) -> list[int]:
+        return list(self.groups.agg(*[fold(F.when(held(F.col("end"), x), F.col("end"))) for x in limits]).first())
 
+    def last(self, limits: list[int]) -> list[int]:
+        return [x or 0 for x in self._query(F.max, operator.le, limits)]
 
-def smallest_capacity_cuts(groups: DataFrame, shards: int) -> list[int]:
-    """Ends of the shards for groups with their ``size`` and ``end`` (running total of sizes).
+    def next(self, limits: list[int]) -> list[int]:
+        return self._query(F.min, operator.ge, limits)
 
-    Capacities are tried many at once, one query per shard, until the group
-    ends that can still matter are few enough to finish the search on the driver.
-    """
-    total, largest = groups.agg(F.max("end"), F.max("size")).first()
-    if not total:
-        return [0] * shards
-    low = max(-(-total // shards), largest)
-    high = -(-total // shards) + largest
 
-    def by_query(limits: list[int]) -> list[int]:
-        tops = [F.max(F.when(F.col("end") <= x, F.col("end"))) for x in limits]
-        return [x or 0 for x in groups.agg(*tops).first()]
+class KnownEnds(Ends):
+    """The same for ends that the driver holds."""
+
+    def __init__(self, ends: list[int]) -> None:
+        self.ends = [0, *sorted(ends)]
+
+    def last(self, limits: list[int]) -> list[int]:
+        return [self.ends[bisect_right(self.ends, x) - 1] for x in limits]
 
+    def next(self, limits: list[int]) -> list[int]:
+        return [self.ends[bisect_left(self.ends, x)] for x in limits]
+
+
+def _fill(capacities: list[int], shards: int, ends: Ends) -> list[list[int]]:
+    """Per capacity, where each shard ends if shards are filled one after the other."""
+    at, found = [0] * len(capacities), []
+    for _ in range(shards):
+        at = ends.last([a + c for a, c in zip(at, capacities)])
+        found.append(at)
+    return [list(e) for e in zip(*found)]
+
+
+def _smallest_capacity(low: int, high: int, shards: int, total: int, groups: DataFrame) -> int:
+    """The smallest capacity from ``low`` to ``high`` (which suffices) with which the shards hold everything.
+
+    Capacities are tried many at once, one query per shard, until the group
+    ends that can still matter are few enough for the driver to finish.
+    """
     near = F.lit(True)
-    while True:
+    while low < high:
         ends = [r[0] for r in groups.where(near).select("end").limit(DRIVER_ENDS + 1).collect()]
         if len(ends) <= DRIVER_ENDS:
-            ends = [0, *sorted(ends)]
-            return _search(low, high, shards, total, lambda limits: [ends[bisect_right(ends, x) - 1] for x in limits])
+            known = KnownEnds(ends)
+            while low < high:
+                middle = (low + high) // 2
+                if _fill([middle], shards, known)[0][-1] == total:
+                    high = middle
+                else:
+                    low = middle + 1
+            return high
         step = max(1, -(-(high - low) // (TRIED_AT_ONCE - 1)))
         tried = [*range(low, high, step), high]
-        filled = _fill(tried, shards, by_query)
-        best = next(k for k, ends in enumerate(filled) if ends[-1] == total)
-        if best == 0 or step == 1:
-            return filled[best]
+        filled = _fill(tried, shards, Ends(groups))
+        best = next(k for k, found in enumerate(filled) if found[-1] == total)
+        if best == 0:
+            return tried[0]
         low, high = tried[best - 1] + 1, tried[best]
         # A shard's end grows with the capacity, so it lies between those of the two capacities.
         near = F.lit(False)
         for a, b in zip(filled[best - 1], filled[best]):
             near |= F.col("end").between(a, b)
+    return high
+
+
+def smallest_capacity_cuts(groups: DataFrame, shards: int) -> list[int]:
+    """Ends of the shards for groups with their ``size`` and ``end`` (running total of sizes).
+
+    No shard exceeds the smallest capacity that suffices; within it, each takes
+    an even part of what is left.
+    """
+    total, largest = groups.agg(F.max("end"), F.max("size")).first()
+    if not total:
+        return [0] * shards
+    even = -(-total // shards)
+    capacity = _smallest_capacity(max(even, largest), even + largest, shards, total, groups)
+    few = [r[0] for r in groups.select("end").limit(DRIVER_ENDS + 1).collect()]
+    ends = KnownEnds(few) if len(few) <= DRIVER_ENDS else Ends(groups)
+    # Each shard must reach far enough for the later ones to hold the rest.
+    least = [total]
+    for _ in range(shards - 1):
+        least.append(ends.next([max(least[-1] - capacity, 0)])[0] if least[-1] > capacity else 0)
+    cuts, at = [], 0
+    for left, needed in zip(range(shards, 0, -1), reversed(least)):
+        aim = min(max(at + (total - at) / left, needed), at + capacity)
+        below, above = ends.last([int(aim)])[0], ends.next([min(-int(-aim // 1), total)])[0]
+        nearer = above if above - aim < aim - below and above <= at + capacity else below
+        at = nearer if nearer >= needed else above
+        cuts.append(at)
+    return cuts
 
 
 def _cuts(rows: DataFrame, shards: int) -> tuple[DataFrame, list[int]]:
