@@ -71,7 +71,7 @@ def sketch(hashes: np.ndarray, bounds: np.ndarray, size: int) -> np.ndarray:
         seeded = mix(hashes ^ np.uint64(0xD6E8FEB86659FD93 * (round_ + 1) % (1 << 64)))
         place = (seeded % np.uint64(size)).astype(np.int64) if round_ < size else round_ - size
         # The round comes first in the value, so that a later one never replaces an earlier one.
-        np.minimum.at(out, owner * size + place, (seeded >> np.uint64(8)) | np.uint64(round_ << 56))
+        np.minimum.at(out, owner * size + place, (seeded >> np.uint64(12)) | np.uint64(round_ << 52))
         open_ = (out.reshape(sets, size) == empty).any(axis=1)[owner]
         if not open_.any():
             break

@@ -28,16 +28,16 @@ ANSWERS = "bucket int, kind int, key long"
 class SuffixLevels:
     """Sorted arrays of suffix fingerprints, each more than twice as long as the next.
 
-    A level has, for each fingerprint: the text that follows (its hash, and
+    A level has for each fingerprint the text that follows (its hash, and
     whether suffixes differ there), the earliest document and the number of
-    buckets that hold it. A fingerprint can be in several levels.
+    suffixes. A fingerprint can be in several levels.
     """
 
+    KIND = np.dtype([("key", "i8"), ("content", "i8"), ("first", "i8"), ("times", "i8"), ("mixed", "?")])
+
     def __init__(self) -> None:
         self.levels: list[np.ndarray] = []
 
-    KIND = np.dtype([("anchor", "i8"), ("content", "i8"), ("first", "i8"), ("buckets", "i8"), ("mixed", "?")])
-
     def add(self, batch: np.ndarray) -> None:
         """Take in a batch as a new array; merge arrays of about equal size."""
         fresh = self._merged(batch)
@@ -45,15 +45,15 @@ class SuffixLevels:
             fresh = self._merged(np.concatenate([self.levels.pop(), fresh]))
         self.levels.append(fresh)
 
-    @classmethod
-    def _merged(cls, rows: np.ndarray) -> np.ndarray:
+    @staticmethod
+    def _merged(rows: np.ndarray) -> np.ndarray:
         if not len(rows):
             return rows
-        rows = rows[np.argsort(rows["anchor"], kind="stable")]
-        begins = np.flatnonzero(np.concatenate([[True], rows["anchor"][1:] != rows["anchor"][:-1]]))
+        rows = rows[np.argsort(rows["key"], kind="stable")]
+        begins = np.flatnonzero(np.concatenate([[True], rows["key"][1:] != rows["key"][:-1]]))
         out = rows[begins]
         out["first"] = np.minimum.reduceat(rows["first"], begins)
-        out["buckets"] = np.add.reduceat(rows["buckets"], begins)
+        out["times"] = np.add.reduceat(rows["times"], begins)
         differ = np.minimum.reduceat(rows["content"], begins) != np.maximum.reduceat(rows["content"], begins)
         out["mixed"] = np.logical_or.reduceat(rows["mixed"], begins) | differ
         return out
@@ -61,40 +61,49 @@ class SuffixLevels:
     def scan(self, batch: np.ndarray) -> np.ndarray:
         """For each suffix of a batch, what all levels together know of its fingerprint."""
         out = batch.copy()
-        out["buckets"] = 0
+        out["times"] = 0
         for level in self.levels:
-            at = np.minimum(np.searchsorted(level["anchor"], batch["anchor"]), len(level) - 1)
-            hit = np.flatnonzero(level["anchor"][at] == batch["anchor"]) if len(level) else at[:0]
-            there = level[at[hit]]
-            out["first"][hit] = np.minimum(out["first"][hit], there["first"])
-            out["buckets"][hit] += there["buckets"]
-            out["mixed"][hit] |= there["mixed"] | (there["content"] != batch["content"][hit])
+            if len(level):
+                at = np.minimum(np.searchsorted(level["key"], batch["key"]), len(level) - 1)
+                hit = np.flatnonzero(level["key"][at] == batch["key"])
+                there = level[at[hit]]
+                out["first"][hit] = np.minimum(out["first"][hit], there["first"])
+                out["times"][hit] += there["times"]
+                out["mixed"][hit] |= there["mixed"] | (there["content"] != batch["content"][hit])
         return out
 
 
 def _match_in_levels(rows: DataFrame, later_only: bool) -> DataFrame:
-    """Find the suffixes that several buckets have, one part of the suffix space per task."""
+    """Find the suffixes that an earlier bucket has too, one part of the suffix space per task.
+
+    One family of levels has suffixes by their first bytes, the other by all
+    text around the anchor. If all that text is in an earlier document, the
+    bucket needs to know no more. Otherwise, if the first bytes go on in
+    different ways, it is asked for its single windows.
+    """
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        levels, held = SuffixLevels(), []
+        short, whole, held = SuffixLevels(), SuffixLevels(), []
         for batch in batches:
             rows = np.zeros(len(batch), dtype=SuffixLevels.KIND)
-            rows["anchor"] = batch["anchor"].to_numpy()
+            rows["key"] = batch["anchor"].to_numpy()
             rows["content"] = batch["content"].fill_null(0).to_numpy(zero_copy_only=False)
             rows["mixed"] = batch["content"].is_null().to_numpy(zero_copy_only=False)
             rows["first"] = batch["first_doc"].to_numpy()
-            rows["buckets"] = 1
-            levels.add(rows)
-            held.append((batch["bucket"].to_numpy(), rows))
-        for buckets, rows in held:
-            found = levels.scan(rows)
-            kept = found["buckets"] > 1
-            if later_only:
-                kept &= found["mixed"] | (found["first"] < rows["first"])
+            rows["times"] = 1
+            longer = rows.copy()
+            longer["key"] = rows["content"]
+            short.add(rows)
+            whole.add(longer[~rows["mixed"]])
+            held.append((batch["bucket"].to_numpy(), rows, longer))
+        for buckets, rows, longer in held:
+            earlier = ~rows["mixed"] & (whole.scan(longer)["first"] < rows["first"])
+            found = short.scan(rows)
+            kept = earlier | (found["mixed"] & (found["times"] > 1))
             yield pa.record_batch({
                 "bucket": buckets[kept],
-                "kind": np.where(found["mixed"][kept], MIXED, SHARED).astype(np.int32),
-                "key": rows["anchor"][kept],
+                "kind": np.where(earlier[kept], SHARED, MIXED).astype(np.int32),
+                "key": rows["key"][kept],
             })
 
     return rows.repartition("anchor").mapInArrow(match, ANSWERS)
