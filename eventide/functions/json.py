@@ -12,16 +12,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-RATE_JSON_SCHEMA = "id BIGINT, timestamp BIGINT"
+RATE_JSON_SCHEMA = "id: BIGINT, timestamp: BIGINT"
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
 
 def decode_rate(text: Column | str) -> Column:
     """Struct ``(ok, id INT, timestamp BIGINT)``; id and timestamp are null unless ok."""
     t = F.col(text) if isinstance(text, str) else text
-    parsed = F.from_json(t, RATE_JSON_SCHEMA, {"mode": "PERMISSIVE"})
+    # As the only element of an array, the value can have nothing after its closing brace.
+    listed = F.from_json(F.concat(F.lit("["), t, F.lit("]")), f"array<struct<{RATE_JSON_SCHEMA}>>",
+                         {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    parsed = F.get(listed, F.lit(0))
     ok = (
-        parsed.isNotNull()
+        (F.size(listed) == 1)
+        & F.ltrim(t).startswith("{")
+        & parsed.isNotNull()
         & parsed["id"].isNotNull()
         & parsed["timestamp"].isNotNull()
         & parsed["id"].between(INT_MIN, INT_MAX)

@@ -15,15 +15,15 @@ from eventide.operators import aggregates, changelog, stateful
 from eventide.operators.windows import late_rows
 from eventide.session import work_dir
 from eventide.sources import replay
-from eventide.sources.tables import SCHEMAS, read_table
+from eventide.sources.tables import SCHEMAS, read_table, stream_table
 from eventide.streaming import state, upsert
 from eventide.streaming.runner import run_until_done, run_with_retries
 
 # Rows of visit_id order per scan bucket, and the time bucket for per-user scans.
 VISIT_BUCKET = 100_000
 DAY_S = 86_400
-# Watermark delay for click streams: clicks arrive up to a few hours late.
-CLICK_DELAY = "1 day"
+# Event-time jobs replay clicks by time; those with one time can fall into two chunks.
+CLICK_DELAY = "1 second"
 # Far-future click appended after a replay so the watermark passes every window.
 END_OF_INPUT = "2100-01-01 00:00:00"
 
@@ -79,27 +79,33 @@ FROM {view} GROUP BY user, window(ctime, '1 hour')
 """
 
 
-def _replayed_visits(spark: SparkSession, tables_dir: str, root: str, chunks: int, sentinel: bool) -> DataFrame:
-    """Write page visits as replay chunks in arrival order and open them as a stream."""
-    replay.write_replay_chunks(_visits(spark, tables_dir), [F.col("visit_id")], f"{root}/chunks", chunks, seq_col=None)
-    if sentinel:
+def _unique_clicks(spark: SparkSession, tables_dir: str, root: str, chunks: int, by_time: bool) -> DataFrame:
+    """Page visits as a stream of chunks, each visit once, however late a repeat comes.
+
+    In arrival order, or ``by_time`` with a watermark and a last click far in
+    the future that closes all windows and timers. The ids seen so far are the
+    stream's state.
+    """
+    order = ["ctime", "visit_id"] if by_time else ["visit_id"]
+    files = replay.write_replay_chunks(_visits(spark, tables_dir), [F.col(c) for c in order], f"{root}/chunks", chunks,
+                                       seq_col=None)
+    if by_time:
         end = spark.createDataFrame([(-1, None, None)], "visit_id long, user string, url string").select(
             "visit_id", "user", "url", F.lit(END_OF_INPUT).cast("timestamp").alias("ctime"))
         replay.append_rows(end, f"{root}/chunks")
-    return replay.read_replay(spark, f"{root}/chunks", SCHEMAS["page_visits"])
+    unique = replay.read_replay(spark, f"{root}/chunks", SCHEMAS["page_visits"], files).dropDuplicates(["visit_id"])
+    return unique.withWatermark("ctime", CLICK_DELAY) if by_time else unique
 
 
 def hourly_clicks_job(spark: SparkSession, tables_dir: str, chunks: int = 4) -> DataFrame:
     """Continuous query: clicks per user per closed hour window, as SQL over a
     streaming view, emitted in append mode once the watermark passes a window.
 
-    Page visits are replayed as a stream in arrival order; duplicates are
-    dropped within the watermark; an end-of-input click far in the future
-    closes the last windows and is removed from the result.
+    Page visits are replayed as a stream by time; an end-of-input click far in
+    the future closes the last windows and is removed from the result.
     """
     root = work_dir(spark, "hourly_clicks_job")
-    stream = _replayed_visits(spark, tables_dir, root, chunks, sentinel=True)
-    clicks = stream.withWatermark("ctime", CLICK_DELAY).dropDuplicatesWithinWatermark(["visit_id"])
+    clicks = _unique_clicks(spark, tables_dir, root, chunks, by_time=True)
     view = "clicks_stream_view"
     clicks.createOrReplaceTempView(view)
     counts = spark.sql(HOURLY_CLICKS_SPARK_SQL.format(view=view))
@@ -124,8 +130,7 @@ def clicks_changelog_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def clicks_changelog_stream(spark: SparkSession, tables_dir: str, chunks: int = 4) -> DataFrame:
     """Streaming form of ``clicks_changelog_job``: per-user count kept in state."""
     root = work_dir(spark, "clicks_changelog_stream")
-    stream = _replayed_visits(spark, tables_dir, root, chunks, sentinel=False)
-    clicks = stream.withWatermark("ctime", CLICK_DELAY).dropDuplicatesWithinWatermark(["visit_id"])
+    clicks = _unique_clicks(spark, tables_dir, root, chunks, by_time=False)
     changes = state.click_changelog_stream(clicks)
     writer = changes.writeStream.format("parquet").outputMode("append").option("path", f"{root}/out").option(
         "checkpointLocation", f"{root}/checkpoint")
@@ -142,8 +147,7 @@ def changelog_upsert(spark: SparkSession, tables_dir: str, chunks: int = 4) -> D
     named by the batch id, so a replayed batch rewrites the same version.
     """
     root = work_dir(spark, "changelog_upsert")
-    stream = _replayed_visits(spark, tables_dir, root, chunks, sentinel=False)
-    clicks = stream.withWatermark("ctime", CLICK_DELAY).dropDuplicatesWithinWatermark(["visit_id"])
+    clicks = _unique_clicks(spark, tables_dir, root, chunks, by_time=False)
     table = f"{root}/table"
     schema = "user string, clicks bigint"
 
@@ -162,24 +166,22 @@ def changelog_upsert(spark: SparkSession, tables_dir: str, chunks: int = 4) -> D
 
 
 def click_dedup_stream(spark: SparkSession, tables_dir: str, chunks: int = 4) -> DataFrame:
-    """Read clicks as a stream, drop repeated deliveries within the watermark and
-    write each visit once to a table (exactly once across restarts)."""
+    """Read clicks as a stream, drop repeated deliveries however late they come
+    and write each visit once to a table (exactly once across restarts)."""
     root = work_dir(spark, "click_dedup_stream")
-    stream = _replayed_visits(spark, tables_dir, root, chunks, sentinel=False)
-    unique = stream.withWatermark("ctime", CLICK_DELAY).dropDuplicatesWithinWatermark(["visit_id"])
+    unique = _unique_clicks(spark, tables_dir, root, chunks, by_time=False)
     writer = unique.writeStream.format("parquet").option("path", f"{root}/out").option(
         "checkpointLocation", f"{root}/checkpoint")
     run_until_done(writer)
     return spark.read.parquet(f"{root}/out").select("visit_id", "user", "url", "ctime")
 
 
-def resumable_table_job(spark: SparkSession, tables_dir: str, chunks: int = 4, attempts: int = 3,
-                        delay_s: float = 5.0) -> DataFrame:
+def resumable_table_job(spark: SparkSession, tables_dir: str, attempts: int = 3, delay_s: float = 5.0) -> DataFrame:
     """Copy a click stream into a table with checkpoints, restarting from the
     last checkpoint after a failure (up to ``attempts`` times, ``delay_s``
     apart); the file sink's commit log makes the copy exactly once."""
     root = work_dir(spark, "resumable_table_job")
-    stream = _replayed_visits(spark, tables_dir, root, chunks, sentinel=False)
+    stream = stream_table(spark, tables_dir, "page_visits")
 
     def start():
         return stream.writeStream.format("parquet").option("path", f"{root}/table").option(
@@ -204,8 +206,7 @@ def quiet_key_count_job(spark: SparkSession, tables_dir: str, chunks: int = 4, t
     in state with an event-time timer per user; pending timers are flushed at
     end of input by a far-future click."""
     root = work_dir(spark, "quiet_key_count_job")
-    stream = _replayed_visits(spark, tables_dir, root, chunks, sentinel=True)
-    clicks = stream.withWatermark("ctime", CLICK_DELAY).dropDuplicatesWithinWatermark(["visit_id"]).where(
+    clicks = _unique_clicks(spark, tables_dir, root, chunks, by_time=True).where(
         F.col("user").isNotNull() | (F.col("visit_id") < 0))
     out = state.quiet_key_stream(clicks, timeout_s * 1000)
     run_until_done(out.writeStream.format("parquet").option("path", f"{root}/out").option(

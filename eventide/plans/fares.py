@@ -5,15 +5,17 @@ a user aggregate and table management.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.time import floor_ts, utc_day
 from eventide.operators import aggregates, joins, transforms
 from eventide.operators.windows import window_process
-from eventide.session import work_dir
+from eventide.session import own_database, work_dir
 from eventide.sources import replay
-from eventide.sources.tables import SCHEMAS, read_table
+from eventide.sources.tables import SCHEMAS, read_table, stream_table
 from eventide.streaming import upsert
 from eventide.streaming.runner import run_until_done
 
@@ -66,13 +68,13 @@ def interval_join_stream(spark: SparkSession, tables_dir: str, chunks: int = 4)
     Spark drop join state once the watermark passes it."""
     root = work_dir(spark, "interval_join_stream")
     rides = read_table(spark, tables_dir, "ride_events")
-    replay.write_replay_chunks(rides, [F.col("arrival_time"), F.col("ride_id"), F.col("is_start").desc()],
+    rides_files = replay.write_replay_chunks(rides, [F.col("arrival_time"), F.col("ride_id"), F.col("is_start").desc()],
                                f"{root}/rides", chunks, seq_col=None)
-    replay.write_replay_chunks(_fares(spark, tables_dir), [F.col("arrival_time"), F.col("ride_id")],
+    fares_files = replay.write_replay_chunks(_fares(spark, tables_dir), [F.col("arrival_time"), F.col("ride_id")],
                                f"{root}/fares", chunks, seq_col=None)
-    left = replay.read_replay(spark, f"{root}/rides", SCHEMAS["ride_events"]).where("is_start").select(
+    left = replay.read_replay(spark, f"{root}/rides", SCHEMAS["ride_events"], rides_files).where("is_start").select(
         "taxi_id", "ride_id", F.col("start_time").alias("ride_time")).withWatermark("ride_time", "7 hours")
-    right = replay.read_replay(spark, f"{root}/fares", SCHEMAS["ride_fares"]).select(
+    right = replay.read_replay(spark, f"{root}/fares", SCHEMAS["ride_fares"], fares_files).select(
         F.col("taxi_id").alias("fare_taxi_id"), F.col("ride_id").alias("fare_ride_id"),
         F.col("arrival_time").alias("fare_time")).withWatermark("fare_time", "1 hour")
     cond = (F.col("taxi_id") == F.col("fare_taxi_id")) & F.col("fare_time").between(
@@ -100,13 +102,13 @@ def ride_fare_join_job(spark: SparkSession, tables_dir: str, chunks: int = 4) ->
     """
     root = work_dir(spark, "ride_fare_join_job")
     rides = read_table(spark, tables_dir, "ride_events")
-    replay.write_replay_chunks(rides, [F.col("arrival_time"), F.col("ride_id"), F.col("is_start").desc()],
+    rides_files = replay.write_replay_chunks(rides, [F.col("arrival_time"), F.col("ride_id"), F.col("is_start").desc()],
                                f"{root}/rides", chunks, seq_col=None)
-    replay.write_replay_chunks(_fares(spark, tables_dir), [F.col("arrival_time"), F.col("ride_id")],
+    fares_files = replay.write_replay_chunks(_fares(spark, tables_dir), [F.col("arrival_time"), F.col("ride_id")],
                                f"{root}/fares", chunks, seq_col=None)
-    left = replay.read_replay(spark, f"{root}/rides", SCHEMAS["ride_events"]).select(
+    left = replay.read_replay(spark, f"{root}/rides", SCHEMAS["ride_events"], rides_files).select(
         "ride_id", "is_start", F.col("arrival_time").alias("ride_arrival")).withWatermark("ride_arrival", "1 minute")
-    right = replay.read_replay(spark, f"{root}/fares", SCHEMAS["ride_fares"]).select(
+    right = replay.read_replay(spark, f"{root}/fares", SCHEMAS["ride_fares"], fares_files).select(
         F.col("ride_id").alias("fare_ride_id"), "taxi_id", "total_fare",
         F.col("arrival_time").alias("fare_arrival")).withWatermark("fare_arrival", "1 minute")
     left = left.withColumn("window_start", floor_ts("ride_arrival", 10))
@@ -156,15 +158,13 @@ def group_agg_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark.catalog.dropTempView(view)
 
 
-def group_agg(spark: SparkSession, tables_dir: str, chunks: int = 4) -> DataFrame:
+def group_agg(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Streamed: the same SQL over a streaming view of the fares; each
     micro-batch emits the groups it updated (update mode), which are upserted
     into a table keyed by payment type; the final table is returned."""
     root = work_dir(spark, "group_agg")
-    replay.write_replay_chunks(_fares(spark, tables_dir), [F.col("arrival_time"), F.col("ride_id")],
-                               f"{root}/chunks", chunks, seq_col=None)
     view = "ride_fares_stream"
-    replay.read_replay(spark, f"{root}/chunks", SCHEMAS["ride_fares"]).createOrReplaceTempView(view)
+    stream_table(spark, tables_dir, "ride_fares", files_per_batch).createOrReplaceTempView(view)
     counts = spark.sql(GROUP_AGG_SPARK_SQL.format(view=view))
     spark.catalog.dropTempView(view)
     table, schema = f"{root}/table", "payment_type string, fares bigint, tipped bigint, fare_sum double"
@@ -246,24 +246,25 @@ def table_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
     Spark SQL type name. Raises if listing or dropping does not behave.
     """
     location = work_dir(spark, "table_lifecycle")
-    table, view = "fares_copy", "fares_view"
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    _fares(spark, tables_dir).write.option("path", location).format("parquet").saveAsTable(table)
-    spark.table(table).createOrReplaceTempView(view)
-    described = spark.sql(f"DESCRIBE TABLE {table}").collect()
-    rows = [(i + 1, r["col_name"], r["data_type"]) for i, r in enumerate(r for r in described if r["col_name"]
-                                                                            and not r["col_name"].startswith("#"))]
-    tables = {t.name for t in spark.catalog.listTables() if not t.isTemporary}
-    views = {r["viewName"] for r in spark.sql("SHOW VIEWS").collect()}
-    if table not in tables or view not in views:
-        raise RuntimeError(f"listing misses {table} or {view}")
-    spark.sql(f"DROP TABLE {table}")
-    spark.catalog.dropTempView(view)
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.sql(f"DROP VIEW IF EXISTS {view}")
-    if table in {t.name for t in spark.catalog.listTables()} or view in {
-            r["viewName"] for r in spark.sql("SHOW VIEWS").collect()}:
-        raise RuntimeError("dropped table or view is still listed")
+    view = f"fares_view_{uuid.uuid4().hex[:12]}"
+    with own_database(spark) as database:
+        table = f"{database}.fares_copy"
+        _fares(spark, tables_dir).write.option("path", location).format("parquet").saveAsTable(table)
+        spark.table(table).createOrReplaceTempView(view)
+        described = spark.sql(f"DESCRIBE TABLE {table}").collect()
+        columns = [r for r in described if r["col_name"] and not r["col_name"].startswith("#")]
+        rows = [(i + 1, r["col_name"], r["data_type"]) for i, r in enumerate(columns)]
+
+        def listed() -> list[bool]:
+            tables = {t.name for t in spark.catalog.listTables(database) if not t.isTemporary}
+            return ["fares_copy" in tables, view in {r["viewName"] for r in spark.sql("SHOW VIEWS").collect()}]
+
+        if listed() != [True, True]:
+            raise RuntimeError("the new table or view is not listed")
+        spark.sql(f"DROP TABLE {table}")
+        spark.catalog.dropTempView(view)
+        if any(listed()):
+            raise RuntimeError("dropped table or view is still listed")
     return spark.createDataFrame(rows, "position int, col_name string, data_type string")
 
 

@@ -2,9 +2,9 @@
 routing by id to topics, keyed fan-out to folders and file tables, and
 pass-through counting.
 
-Stream jobs replay the topic table in broker order as a file stream and write
-through the file sink, whose commit log makes each micro-batch's files visible
-at its checkpoint and never twice.
+Stream jobs read the topic table as a file stream and write through the file
+sink, whose commit log makes each micro-batch's files visible at its checkpoint
+and never twice.
 """
 
 from __future__ import annotations
@@ -18,8 +18,8 @@ from eventide.functions.json import decode_rate, encode_rate
 from eventide.functions.time import millis_to_ts
 from eventide.operators import transforms
 from eventide.session import work_dir
-from eventide.sources import files, replay, topics
-from eventide.sources.tables import SCHEMAS, read_table
+from eventide.sources import files, topics
+from eventide.sources.tables import read_table, stream_table
 from eventide.streaming.runner import run_until_done
 
 READ_TASKS = 12
@@ -34,11 +34,9 @@ def _valid(spark: SparkSession, tables_dir: str) -> DataFrame:
     return good
 
 
-def _rate_stream(spark: SparkSession, tables_dir: str, root: str, chunks: int) -> DataFrame:
-    """Valid rate records ``(id, timestamp)`` as a stream in broker order."""
-    order = [F.col("msg_ts"), F.col("topic"), F.col("partition"), F.col("offset")]
-    replay.write_replay_chunks(_messages(spark, tables_dir), order, f"{root}/chunks", chunks, seq_col=None)
-    stream = replay.read_replay(spark, f"{root}/chunks", SCHEMAS["rate_messages"])
+def _rate_stream(spark: SparkSession, tables_dir: str, files_per_batch: int | None) -> DataFrame:
+    """Valid rate records ``(id, timestamp)`` as a stream of the stored table; their order does not matter here."""
+    stream = stream_table(spark, tables_dir, "rate_messages", files_per_batch)
     decoded = stream.select(decode_rate(F.col("value").cast("string")).alias("_r"))
     return decoded.where("_r.ok").select("_r.id", "_r.timestamp")
 
@@ -83,31 +81,27 @@ def topic_split_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/topics").select("topic", "key", "value")
 
 
-def split_by_key_text_job(spark: SparkSession, tables_dir: str, chunks: int = 4, trigger_s: float | None = None
-                          ) -> DataFrame:
+def split_by_key_text_job(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream valid records as '(ID,TS)' lines into one folder per bucket (id mod 10)."""
     root = work_dir(spark, "split_by_key_text_job")
-    rates = _rate_stream(spark, tables_dir, root, chunks)
+    rates = _rate_stream(spark, tables_dir, files_per_batch)
     lines = rates.select(F.pmod("id", F.lit(10)).alias("bucket"), _line().alias("value"))
-    run_until_done(files.stream_to_folders(lines, f"{root}/out", f"{root}/checkpoint", "text", ["bucket"],
-                                           trigger_s=trigger_s))
+    run_until_done(files.stream_to_folders(lines, f"{root}/out", f"{root}/checkpoint", "text", ["bucket"]))
     back = files.read_folders(spark, f"{root}/out", "text")
     return back.select(F.col("bucket").cast("int"), F.col("value").alias("line"))
 
 
-def split_by_key_parquet_job(spark: SparkSession, tables_dir: str, chunks: int = 4, trigger_s: float | None = None
-                             ) -> DataFrame:
+def split_by_key_parquet_job(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream valid records as Parquet (id, timestamp) into one folder per bucket;
-    files are committed at each checkpoint (``trigger_s`` apart when running)."""
+    files are committed at each checkpoint."""
     root = work_dir(spark, "split_by_key_parquet_job")
-    rates = _rate_stream(spark, tables_dir, root, chunks).withColumn("bucket", F.pmod("id", F.lit(10)))
-    run_until_done(files.stream_to_folders(rates, f"{root}/out", f"{root}/checkpoint", "parquet", ["bucket"],
-                                           trigger_s=trigger_s))
+    rates = _rate_stream(spark, tables_dir, files_per_batch).withColumn("bucket", F.pmod("id", F.lit(10)))
+    run_until_done(files.stream_to_folders(rates, f"{root}/out", f"{root}/checkpoint", "parquet", ["bucket"]))
     back = spark.read.parquet(f"{root}/out")
     return back.select(F.col("bucket").cast("int"), "id", "timestamp")
 
 
-def split_by_key_schemas_job(spark: SparkSession, tables_dir: str, chunks: int = 4) -> DataFrame:
+def split_by_key_schemas_job(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Fan records out by bucket with a per-bucket schema, as text and as Parquet.
 
     Text: even buckets '(ID,TS)', odd buckets 'ID'. Parquet: even buckets
@@ -116,7 +110,7 @@ def split_by_key_schemas_job(spark: SparkSession, tables_dir: str, chunks: int =
     Parquet form is returned, read with merged schemas.
     """
     root = work_dir(spark, "split_by_key_schemas_job")
-    rates = _rate_stream(spark, tables_dir, root, chunks).withColumn("bucket", F.pmod("id", F.lit(10)))
+    rates = _rate_stream(spark, tables_dir, files_per_batch).withColumn("bucket", F.pmod("id", F.lit(10)))
     even = F.pmod("bucket", F.lit(2)) == 0
     text_routes = [(even, [_line().alias("value")]), (~even, [F.col("id").cast("string").alias("value")])]
     parquet_routes = [(even, [F.col("id"), F.col("timestamp")]),
@@ -135,38 +129,35 @@ def split_by_key_schemas_job(spark: SparkSession, tables_dir: str, chunks: int =
     return back.select(F.col("bucket").cast("int"), "id", "timestamp", F.col("flag").cast("int"))
 
 
-def rolling_text_sink_job(spark: SparkSession, tables_dir: str, chunks: int = 4, max_records_per_file: int = 1000,
-                          trigger_s: float | None = None) -> DataFrame:
+def rolling_text_sink_job(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None,
+                          max_records_per_file: int = 1_000_000) -> DataFrame:
     """Stream valid records as '(ID,TS)' lines into hourly folders yyyy-MM-dd--HH
     (UTC hour of the record's timestamp), rolling part files by size."""
     root = work_dir(spark, "rolling_text_sink_job")
-    rates = _rate_stream(spark, tables_dir, root, chunks)
+    rates = _rate_stream(spark, tables_dir, files_per_batch)
     lines = rates.select(F.date_format(millis_to_ts("timestamp"), "yyyy-MM-dd--HH").alias("folder"),
                          _line().alias("value"))
     run_until_done(files.stream_to_folders(lines, f"{root}/out", f"{root}/checkpoint", "text", ["folder"],
-                                           max_records_per_file=max_records_per_file, trigger_s=trigger_s))
+                                           max_records_per_file=max_records_per_file))
     back = spark.read.schema("value string, folder string").text(f"{root}/out")
     return back.select("folder", F.col("value").alias("line"))
 
 
-def csv_table_sink_job(spark: SparkSession, tables_dir: str, chunks: int = 4) -> DataFrame:
+def csv_table_sink_job(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Insert streamed valid records into a headerless CSV file table created by
     DDL (event INT, timestamp BIGINT), then read the table back."""
     root = work_dir(spark, "csv_table_sink_job")
     table = f"rate_csv_{uuid.uuid4().hex[:12]}"
     spark.sql(f"CREATE TABLE {table} (event INT, timestamp BIGINT) USING csv "
               f"OPTIONS (header 'false') LOCATION '{root}/table'")
-    rates = _rate_stream(spark, tables_dir, root, chunks)
+    rates = _rate_stream(spark, tables_dir, files_per_batch)
     view = f"{table}_source"
     rates.createOrReplaceTempView(view)
     rows = spark.sql(f"SELECT id AS event, timestamp FROM {view}")
     spark.catalog.dropTempView(view)
     run_until_done(rows.writeStream.format("csv").option("header", "false").option("path", f"{root}/table").option(
         "checkpointLocation", f"{root}/checkpoint"))
-    # Read the table through the catalog, then drop the catalog entry; the
-    # files stay (an external table), and the returned rows read them.
-    back = spark.table(table).select("event", "timestamp")
-    back.count()
+    # The table is external: its files stay, and the returned rows read them.
     spark.sql(f"DROP TABLE IF EXISTS {table}")
     return spark.read.schema("event int, timestamp bigint").csv(f"{root}/table")
 

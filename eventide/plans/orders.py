@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions import strings, udfs
 from eventide.operators import aggregates, changelog
-from eventide.session import work_dir
+from eventide.session import own_database, work_dir
 from eventide.sources import files
 from eventide.sources.tables import read_table
 
@@ -85,16 +85,16 @@ def insert_into(spark: SparkSession, tables_dir: str) -> DataFrame:
     location = work_dir(spark, "insert_into")
     view = "region_orders_src"
     _orders(spark, tables_dir).createOrReplaceTempView(view)
-    spark.sql("DROP TABLE IF EXISTS big_orders")
-    spark.sql(f"""CREATE TABLE big_orders (order_id BIGINT, region STRING, price DOUBLE, quantity BIGINT)
-                  USING parquet LOCATION '{location}'""")
     try:
-        spark.sql("INSERT INTO big_orders VALUES (1, 'NORTH', 100.0, 2), (2, 'SOUTH', 50.0, 10)")
-        spark.sql(f"INSERT INTO big_orders SELECT order_id, region, price, quantity FROM {view} WHERE quantity >= 10")
-        spark.sql(f"INSERT INTO big_orders SELECT order_id, region, price, quantity FROM {view} WHERE region = 'ISLANDS'")
+        with own_database(spark) as database:
+            table = f"{database}.big_orders"
+            spark.sql(f"""CREATE TABLE {table} (order_id BIGINT, region STRING, price DOUBLE, quantity BIGINT)
+                          USING parquet LOCATION '{location}'""")
+            spark.sql(f"INSERT INTO {table} VALUES (1, 'NORTH', 100.0, 2), (2, 'SOUTH', 50.0, 10)")
+            spark.sql(f"INSERT INTO {table} SELECT order_id, region, price, quantity FROM {view} WHERE quantity >= 10")
+            spark.sql(f"INSERT INTO {table} SELECT order_id, region, price, quantity FROM {view} WHERE region = 'ISLANDS'")
     finally:
         spark.catalog.dropTempView(view)
-        spark.sql("DROP TABLE IF EXISTS big_orders")
     return spark.read.parquet(location)
 
 

@@ -45,21 +45,21 @@ def running_sum_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("key", "ts", "value", "running_sum")
 
 
-# Readings arrive up to 5 minutes out of order; the stream waits this long.
-READING_DELAY = "10 minutes"
+# Readings are replayed by time; those with one time can fall into two chunks.
+READING_DELAY = "1 second"
 END_OF_INPUT_MS = 4_102_444_800_000
 
 
 def running_sum(spark: SparkSession, tables_dir: str, chunks: int = 4) -> DataFrame:
     """Streamed: sum of non-null values so far per key, one row per reading.
-    Readings are replayed in stored (arrival) order, per-key sums are kept in
-    state, and each reading is emitted once the watermark has passed it."""
+    Readings are replayed in order of time and value, so none is late however
+    the table is stored; per-key sums are kept in state, and each reading is
+    emitted once the watermark has passed it."""
     root = work_dir(spark, "running_sum")
-    arrived = _readings(spark, tables_dir).withColumn("arrival", F.monotonically_increasing_id())
-    replay.write_replay_chunks(arrived, [F.col("arrival")], f"{root}/chunks", chunks, seq_col=None)
-    end = spark.createDataFrame([(-1, None, END_OF_INPUT_MS, 0)], "key long, value long, ts long, arrival long")
-    replay.append_rows(end, f"{root}/chunks")
-    stream = replay.read_replay(spark, f"{root}/chunks", "key long, value long, ts long, arrival long")
+    schema = "key long, value long, ts long"
+    files = replay.write_replay_chunks(_readings(spark, tables_dir), _order(), f"{root}/chunks", chunks, seq_col=None)
+    replay.append_rows(spark.createDataFrame([(-1, None, END_OF_INPUT_MS)], schema), f"{root}/chunks")
+    stream = replay.read_replay(spark, f"{root}/chunks", schema, files)
     timed = stream.withColumn("event_time", millis_to_ts("ts")).withWatermark("event_time", READING_DELAY)
     sums = state.running_sum_stream(timed)
     run_until_done(sums.writeStream.format("parquet").option("path", f"{root}/out").option(

@@ -146,21 +146,19 @@ def long_ride_alerts_batch(spark: SparkSession, tables_dir: str, limit_s: int =
     return matched.where(~F.col("has_end") | too_long).select("ride_id", "taxi_id", "start_time", "has_end")
 
 
-# Watermark delay for ride streams: events arrive up to 6 h late; a ride's
-# events have settled once the watermark is 15 h past its start (rides last
-# up to 8 h, and their END may then arrive 6 h late).
-RIDE_DELAY = "7 hours"
+# Ride streams are replayed by event time; equal times can fall into two chunks.
+RIDE_DELAY = "1 second"
+# User state functions forget a ride this long after its start.
 RIDE_SETTLE_MS = 15 * 3600 * 1000
-# Longest ride duration a START waits for its END in join state.
-RIDE_MAX_HOURS = 12
 END_OF_INPUT = "2100-01-01 00:00:00"
 
 
 def _ride_stream(spark: SparkSession, tables_dir: str, root: str, chunks: int) -> DataFrame:
-    """Ride events replayed in arrival order with event time and watermark, a
+    """Ride events replayed by event time, each once, with a watermark and a
     far-future end-of-input event last so that every pending timer fires."""
     path = f"{root}/chunks"
-    replay.write_replay_chunks(_rides(spark, tables_dir), _replay_order(), path, chunks, seq_col=None)
+    order = [_event_time(), F.col("ride_id"), F.col("is_start").desc()]
+    files = replay.write_replay_chunks(_rides(spark, tables_dir), order, path, chunks, seq_col=None)
     end = _rides(spark, tables_dir).limit(1).select(
         F.lit(-1).cast("long").alias("ride_id"), F.lit(True).alias("is_start"),
         F.lit(END_OF_INPUT).cast("timestamp").alias("start_time"), F.lit(END_OF_INPUT).cast("timestamp").alias("end_time"),
@@ -168,29 +166,10 @@ def _ride_stream(spark: SparkSession, tables_dir: str, root: str, chunks: int) -
         F.lit(None).cast("smallint").alias("passenger_cnt"), F.lit(-1).cast("long").alias("taxi_id"),
         F.lit(-1).cast("long").alias("driver_id"), F.lit(END_OF_INPUT).cast("timestamp").alias("arrival_time"))
     replay.append_rows(end, path)
-    stream = replay.read_replay(spark, path, SCHEMAS["ride_events"])
+    stream = replay.read_replay(spark, path, SCHEMAS["ride_events"], files).dropDuplicates(["ride_id", "is_start"])
     return replay.with_event_time(stream, _event_time(), "event_time", RIDE_DELAY)
 
 
-def _ride_sides(spark: SparkSession, tables_dir: str, root: str, chunks: int) -> tuple[DataFrame, DataFrame]:
-    """START and END sides of the replayed ride stream, repeats dropped within the watermark."""
-    events = _ride_stream(spark, tables_dir, root, chunks).dropDuplicatesWithinWatermark(["ride_id", "is_start"])
-    starts = events.where("is_start").select(
-        F.col("ride_id").alias("s_id"), "taxi_id", "start_time", "passenger_cnt", F.col("event_time").alias("s_time"))
-    ends = events.where(~F.col("is_start")).select(
-        F.col("ride_id").alias("e_id"), F.col("end_time").alias("e_end"), F.col("event_time").alias("e_time"))
-    return starts, ends
-
-
-def _pair_rides(starts: DataFrame, ends: DataFrame, how: str) -> DataFrame:
-    """Stream-stream join of STARTs and ENDs of the same ride. The time bound
-    lets Spark evict a side's state once the watermark passes it; for an
-    outer join, a START still unmatched then is emitted with a null END."""
-    bound = F.col("s_time") + F.expr(f"INTERVAL {RIDE_MAX_HOURS} HOURS")
-    cond = (F.col("s_id") == F.col("e_id")) & (F.col("e_time") >= F.col("s_time")) & (F.col("e_time") <= bound)
-    return starts.join(ends, cond, how)
-
-
 def _run_stream(spark: SparkSession, root: str, df: DataFrame) -> DataFrame:
     writer = df.writeStream.format("parquet").outputMode("append").option("path", f"{root}/out").option(
         "checkpointLocation", f"{root}/checkpoint")
@@ -198,31 +177,47 @@ def _run_stream(spark: SparkSession, root: str, df: DataFrame) -> DataFrame:
     return spark.read.parquet(f"{root}/out")
 
 
-def ride_durations(spark: SparkSession, tables_dir: str, chunks: int = 4) -> DataFrame:
-    """Streamed: pair each ride's START and END, whichever arrives first, keeping
-    the unmatched one in join state until its partner comes, and report the
-    duration in seconds."""
+def ride_durations(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Streamed: pair each ride's START and END, whichever arrives first, however
+    far apart, and report the duration in seconds.
+
+    The state has one row per ride with what has arrived of it. A ride is
+    written when its second event arrives, and again if one is repeated, so
+    the written rows are read once per ride.
+    """
     root = work_dir(spark, "ride_durations")
-    starts, ends = _ride_sides(spark, tables_dir, root, chunks)
-    pairs = _pair_rides(starts, ends, "inner").select(
-        F.col("s_id").alias("ride_id"), "taxi_id", "start_time", F.col("e_end").alias("end_time"), "passenger_cnt",
-        seconds_between("e_end", "start_time").alias("duration_s"))
-    return _run_stream(spark, root, pairs).where(F.col("ride_id") >= 0)
+    start = F.struct("taxi_id", "start_time", "passenger_cnt")
+    rides = stream_table(spark, tables_dir, "ride_events", files_per_batch).groupBy("ride_id").agg(
+        F.max(F.when(F.col("is_start"), start)).alias("s"), F.max(F.when(~F.col("is_start"), F.col("end_time"))).alias("end_time"))
+    pairs = rides.where("s is not null and end_time is not null").select(
+        "ride_id", "s.taxi_id", "s.start_time", "end_time", "s.passenger_cnt",
+        seconds_between("end_time", "s.start_time").alias("duration_s"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{root}/out/batch={batch_id}")
+
+    run_until_done(pairs.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", f"{root}/checkpoint"))
+    return spark.read.parquet(f"{root}/out").drop("batch").dropDuplicates(["ride_id"])
 
 
 def long_ride_alerts(spark: SparkSession, tables_dir: str, chunks: int = 4, limit_s: int = 7200) -> DataFrame:
     """Streamed: alert on rides that did not end within ``limit_s`` of their start.
 
-    STARTs are outer-joined with ENDs; a START's state is evicted, and emitted
-    without an END, once the watermark passes the longest ride duration, so
-    every START is decided once, with its final ``has_end``.
+    STARTs are outer-joined with the ENDs of the next ``limit_s``; a START
+    without one is emitted once the watermark has passed that time. Whether
+    such a ride ended later is then looked up among all END events.
     """
     root = work_dir(spark, "long_ride_alerts")
-    starts, ends = _ride_sides(spark, tables_dir, root, chunks)
-    paired = _pair_rides(starts, ends, "left_outer")
-    alerts = paired.where(F.col("e_id").isNull() | (seconds_between("e_end", "start_time") > limit_s)).select(
-        F.col("s_id").alias("ride_id"), "taxi_id", "start_time", F.col("e_id").isNotNull().alias("has_end"))
-    return _run_stream(spark, root, alerts).where(F.col("ride_id") >= 0)
+    events = _ride_stream(spark, tables_dir, root, chunks)
+    starts = events.where("is_start").select(
+        F.col("ride_id").alias("s_id"), "taxi_id", "start_time", F.col("event_time").alias("s_time"))
+    ends = events.where(~F.col("is_start")).select(F.col("ride_id").alias("e_id"), F.col("event_time").alias("e_time"))
+    in_time = F.col("e_time").between(F.col("s_time"), F.col("s_time") + F.expr(f"INTERVAL {limit_s} SECONDS"))
+    late = starts.join(ends, (F.col("s_id") == F.col("e_id")) & in_time, "left_outer").where("e_id is null").select(
+        F.col("s_id").alias("ride_id"), "taxi_id", "start_time")
+    alerts = _run_stream(spark, root, late).where(F.col("ride_id") >= 0)
+    ended = _rides(spark, tables_dir).where(~F.col("is_start")).select("ride_id", F.lit(True).alias("has_end")).distinct()
+    return alerts.join(ended, "ride_id", "left").withColumn("has_end", F.coalesce("has_end", F.lit(False)))
 
 
 def _run_ride_state(spark: SparkSession, tables_dir: str, name: str, fn, schema: str, chunks: int) -> DataFrame:
@@ -265,10 +260,11 @@ def flat_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def key_by(spark: SparkSession, tables_dir: str, partitions: int = 16) -> DataFrame:
+def key_by(spark: SparkSession, tables_dir: str, partitions: int | None = None) -> DataFrame:
     """Write events grouped by taxi, one file set per partition, and read them back
     with the partition that held each row."""
     rows = _rides(spark, tables_dir).select("ride_id", "is_start", "taxi_id", "arrival_time")
+    partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keyed = transforms.key_by(rows, "taxi_id", partitions)
     path = work_dir(spark, "key_by")
     keyed.write.partitionBy("part").parquet(path)
@@ -304,9 +300,9 @@ def replay_stream(spark: SparkSession, tables_dir: str, chunks: int = 4) -> Data
     returned.
     """
     root = work_dir(spark, "replay_stream")
-    replay.write_replay_chunks(_rides(spark, tables_dir), _replay_order(), f"{root}/chunks", chunks)
+    files = replay.write_replay_chunks(_rides(spark, tables_dir), _replay_order(), f"{root}/chunks", chunks)
     schema = T.StructType([*SCHEMAS["ride_events"].fields, T.StructField("seq", T.LongType())])
-    stream = replay.read_replay(spark, f"{root}/chunks", schema)
+    stream = replay.read_replay(spark, f"{root}/chunks", schema, files)
     stream = replay.with_event_time(stream, _event_time(), "event_time", delay="6 hours")
     writer = stream.writeStream.format("parquet").option("path", f"{root}/out").option(
         "checkpointLocation", f"{root}/checkpoint")

@@ -10,6 +10,8 @@ temporary folder.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -44,3 +46,14 @@ def shared_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, *parts: str) -> str:
     """A fresh folder below the shared root for one run of a job."""
     return "/".join([shared_root(spark), "eventide", *parts, uuid.uuid4().hex])
+
+
+@contextmanager
+def own_database(spark: SparkSession) -> Iterator[str]:
+    """A new database for one run's tables, dropped afterwards; tables of the user stay out of reach."""
+    name = f"eventide_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {name}")
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP DATABASE {name} CASCADE")

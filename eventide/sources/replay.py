@@ -1,14 +1,13 @@
-"""Replay a stored table as a stream, in arrival order, in chunks.
+"""Replay a stored table as a stream, in a given order, in chunks.
 
-The table is numbered in replay order (``seq``, a distributed global row
-number), written as a fixed number of chunk files, each holding a contiguous
-``seq`` range, and read back with the file stream source, one or more files
-per micro-batch. Stream jobs can then be run
-and checked against the batch result at any chunk size.
+The table is written as chunks, each holding a contiguous range of the order,
+and read back with the file stream source, one chunk per micro-batch. Stream
+jobs can then be run and checked against the batch result at any chunk size.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +15,8 @@ from pyspark.sql import functions as F
 
 from eventide.operators.scan import global_row_number
 
+ROWS_PER_FILE = 1_000_000
+
 
 def number_rows(df: DataFrame, order: Sequence[Column], seq_col: str = "seq") -> DataFrame:
     """Add the 1-based position of each row in replay order."""
@@ -23,35 +24,35 @@ def number_rows(df: DataFrame, order: Sequence[Column], seq_col: str = "seq") ->
 
 
 def write_replay_chunks(df: DataFrame, order: Sequence[Column], path: str, chunks: int = 8,
-                        seq_col: str | None = "seq") -> None:
-    """Write rows as ``chunks`` files under ``path``, each a contiguous range of ``order``.
-
-    Rows are range-partitioned on ``order`` into one partition per chunk and
-    staged once, partitioned by chunk; each chunk is then copied to ``path``
-    in turn, so file times follow replay order and the file source (which
-    takes files oldest first) delivers chunks in order. With ``seq_col`` the
-    rows also get their 1-based position in ``order``.
+                        seq_col: str | None = "seq") -> int:
+    """Write rows as ``chunks`` groups of files under ``path``, each a contiguous range of ``order``.
+
+    Returns the number of files of a chunk, for ``read_replay``. It follows the
+    number of rows, and a task writes each file. Rows are range-partitioned and
+    staged once; chunks are then copied to ``path`` one after the other, so file
+    times follow replay order, and the file source takes the oldest first. With
+    ``seq_col`` the rows also get their 1-based position in ``order``.
     """
     if seq_col:
-        numbered = number_rows(df, order, seq_col)
-        ranged = numbered.repartitionByRange(chunks, seq_col).withColumn("_chunk", F.spark_partition_id())
-    else:
-        ranged = df.repartitionByRange(chunks, *order).withColumn("_chunk", F.spark_partition_id())
+        df, order = number_rows(df, order, seq_col), [F.col(seq_col)]
+    files = max(1, math.ceil(df.count() / (chunks * ROWS_PER_FILE)))
+    chunk = F.floor(F.spark_partition_id() / F.lit(files)).cast("int")
     staging = f"{path.rstrip('/')}_staging"
-    ranged.write.partitionBy("_chunk").parquet(staging)
+    df.repartitionByRange(chunks * files, *order).withColumn("_chunk", chunk).write.partitionBy("_chunk").parquet(staging)
     spark = df.sparkSession
     for i in range(chunks):
         part = spark.read.parquet(staging).where(F.col("_chunk") == i).drop("_chunk")
-        part.coalesce(1).write.mode("append").parquet(path)
+        part.repartition(files).write.mode("append").parquet(path)
+    return files
 
 
 def append_rows(df: DataFrame, path: str) -> None:
-    """Append rows (such as an end-of-input sentinel) as the newest file of a replay."""
+    """Append a few rows (such as an end-of-input sentinel) as the newest file of a replay."""
     df.coalesce(1).write.mode("append").parquet(path)
 
 
 def read_replay(spark: SparkSession, path: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """The chunk files as a stream, ``files_per_batch`` chunks per micro-batch."""
+    """The chunks as a stream; with the number of files of a chunk, one chunk per micro-batch."""
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 

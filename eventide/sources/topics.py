@@ -58,7 +58,10 @@ def spread_reads(records: DataFrame, min_tasks: int) -> DataFrame:
 
     Records are range-split on (topic, partition, offset), so each task reads
     a contiguous offset range of one partition, like Kafka's ``minPartitions``.
+    A scan that already has as many tasks stays as it is.
     """
+    if records.rdd.getNumPartitions() >= min_tasks:
+        return records
     return records.repartitionByRange(min_tasks, "topic", "partition", "offset")
 
 

@@ -30,14 +30,20 @@ def start_with_state_partitions(writer: DataStreamWriter, partitions: int | None
         spark.conf.set(SHUFFLE_PARTITIONS, before)
 
 
-def run_until_done(writer: DataStreamWriter, timeout_s: float | None = None,
-                   state_partitions: int | None = None) -> StreamingQuery:
+def run_until_done(writer: DataStreamWriter, state_partitions: int | None = None) -> StreamingQuery:
     """Start with an ``availableNow`` trigger (all input present now, in
-    source-sized batches) and wait until it has processed everything."""
+    source-sized batches) and wait until it has processed everything.
+
+    Raises if rows came too late for the watermark: Spark leaves them out
+    without an error, and the result would be incomplete.
+    """
     q = start_with_state_partitions(writer.trigger(availableNow=True), state_partitions)
-    q.awaitTermination(timeout_s)
+    q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
+    dropped = sum(s.numRowsDroppedByWatermark for p in q.recentProgress for s in p.stateOperators)
+    if dropped:
+        raise RuntimeError(f"{dropped} rows arrived after the watermark had passed them")
     return q
 
 
