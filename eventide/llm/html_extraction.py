@@ -190,8 +190,8 @@ def _host(url: str) -> F.Column:
     return F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//(?:[^/@]*@)?([^/:?#]*)", 1))
 
 
-def induce_wrappers(pages: DataFrame) -> DataFrame:
-    """For pages (``host``, ``page_id``, ``html``): ``host``, ``outline`` and ``template`` (numbers of constant sections).
+def with_wrappers(pages: DataFrame) -> DataFrame:
+    """Add ``outline`` and ``template`` (numbers of constant sections) to pages (``page_id``, ``url``, ``html``, ``host``).
 
     The tree of a host's first page is its outline. Whether a section varies is
     decided by aggregation over all pages, so a host may have any number of them.
@@ -200,13 +200,13 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
     def outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             trees = [_outline(parse(h.as_py() or "")) for h in batch.column(2)]
-            yield pa.record_batch({"host": batch.column(0), "outline": pa.array(trees, pa.string())})
+            yield pa.record_batch({"page_id": batch.column(0), "host": batch.column(3), "outline": pa.array(trees, pa.string())})
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [
                 (host, number, crc32("\n".join(t for _, t in section.blocks).encode()))
-                for host, html, outline in zip(*(batch.column(k).to_pylist() for k in range(3)))
+                for html, host, outline in zip(*(batch.column(k).to_pylist() for k in (2, 3, 4)))
                 for number, section in _aligned(parse(html or ""), outline) if section.blocks
             ]
             columns = list(zip(*found)) or [[], [], []]
@@ -214,15 +214,17 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
                 "host": pa.array(columns[0], pa.string()), "section": pa.array(columns[1], pa.int32()), "text": pa.array(columns[2], pa.int64()),
             })
 
-    firsts = pages.groupBy("host").agg(F.min("page_id").alias("page_id"))
-    first_pages = pages.join(firsts, ["host", "page_id"]).dropDuplicates(["host"]).select("host", "page_id", "html")
-    wrappers = first_pages.mapInArrow(outlines, "host string, outline string").checkpoint()
-    sections = pages.join(wrappers, "host").select("host", "html", "outline").mapInArrow(texts, "host string, section int, text long")
+    trees = pages.mapInArrow(outlines, "page_id long, host string, outline string")
+    first = F.min(F.struct("page_id", "outline")).alias("first")
+    wrappers = trees.groupBy("host").agg(first).select("host", "first.outline").checkpoint()
+    # Both uses of these rows have all columns, so that the pages are shuffled once.
+    joined = pages.join(wrappers, "host").select("page_id", "url", "html", "host", "outline")
+    sections = joined.mapInArrow(texts, "host string, section int, text long")
     same = sections.groupBy("host", "section", "text").agg(F.count(F.lit(1)).alias("n"))
     shares = same.groupBy("host", "section").agg(F.sum("n").alias("pages"), F.max("n").alias("same"))
     constant = shares.where((F.col("pages") >= LEAST_PAGES) & (F.col("same") >= CONSTANT_SHARE * F.col("pages")))
     template = constant.groupBy("host").agg(F.collect_set("section").alias("template"))
-    return wrappers.join(template, "host", "left")
+    return joined.join(template, "host", "left")
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -247,9 +249,7 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
             ]
             yield pa.record_batch({"page_id": batch.column(0), "url": batch.column(1), "text": pa.array(texts, pa.string())})
 
-    wrappers = induce_wrappers(rows.select("host", "page_id", "html"))
-    joined = rows.join(wrappers, "host", "left").select("page_id", "url", "html", "outline", "template")
-    return joined.mapInArrow(extract, "page_id long, url string, text string")
+    return with_wrappers(rows).select("page_id", "url", "html", "outline", "template").mapInArrow(extract, "page_id long, url string, text string")
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
