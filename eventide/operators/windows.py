@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.time import floor_ts, plus_seconds
 from eventide.operators.scan import prefix_scan
+from eventide.session import shared_root
 
 
 def with_window(df: DataFrame, time_col: str, seconds: int, start: str = "window_start", end: str | None = None) -> DataFrame:
@@ -117,3 +118,41 @@ def late_rows(
     tagged = scanned.withColumn("window_start", floor_ts(time_col, seconds)).withColumn("watermark", wm)
     close = plus_seconds("window_start", seconds - tick_ms / 1000.0)
     return tagged.withColumn("is_late", F.coalesce(close <= F.col("watermark"), F.lit(False))).drop("_maxseen")
+
+
+def quiet_gap_sessions(df: DataFrame, key: str, order: Sequence[str], gap_s: float, cols: Sequence[str]) -> DataFrame:
+    """Cut each key's rows into sessions separated by more than ``gap_s`` of quiet.
+
+    ``order`` names the time column and then what breaks ties. One row per
+    session: the key, structs ``first`` and ``last`` (``order`` and ``cols`` of
+    its outer rows) and ``rows``. Rows are range-partitioned, so a busy key is
+    spread over many tasks; only the sessions at the borders of partitions, two
+    for each, are then put together. The ordered rows are checkpointed, so that
+    retried tasks see the same partitions.
+    """
+    spark = df.sparkSession
+    shared_root(spark)
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def numbered(rows: DataFrame, by: Sequence[str], first: str, last: str, sort: Sequence[str]) -> DataFrame:
+        w = Window.partitionBy(*by).orderBy(*sort)
+        quiet = F.unix_micros(F.col(first)) - F.unix_micros(F.lag(last).over(w))
+        opens = F.coalesce(quiet > int(gap_s * 1_000_000), F.lit(True)).cast("int")
+        return rows.withColumn("_opens", opens).withColumn("_session", F.sum("_opens").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+
+    place = [key, *order]
+    ranged = df.select(*place, *cols).repartitionByRange(n, *place).withColumn("_pid", F.spark_partition_id()).checkpoint()
+    row = F.struct(*order, *cols)
+    pieces = numbered(ranged, ["_pid", key], order[0], order[0], order).groupBy("_pid", key, "_session").agg(
+        F.min(row).alias("first"), F.max(row).alias("last"), F.count(F.lit(1)).alias("rows"))
+    # One row per partition.
+    borders = ranged.groupBy("_pid").agg(F.min(F.struct(*place)).alias("_low"), F.max(F.struct(*place)).alias("_high"))
+
+    def outer(side: str) -> Column:
+        return F.struct(F.col(key), *[F.col(f"{side}.{c}").alias(c) for c in order])
+
+    pieces = pieces.join(F.broadcast(borders), "_pid").withColumn("_border", (outer("first") == F.col("_low")) | (outer("last") == F.col("_high")))
+    joined = numbered(pieces.where("_border").drop("_session"), [key], f"first.{order[0]}", f"last.{order[0]}", ["first"]).groupBy(
+        key, "_session").agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("rows").alias("rows"))
+    out = [key, "first", "last", "rows"]
+    return pieces.where("not _border").select(*out).unionByName(joined.select(*out))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.time import utc_day
 from eventide.operators import aggregates, changelog, stateful
-from eventide.operators.windows import late_rows
+from eventide.operators.windows import late_rows, quiet_gap_sessions
 from eventide.session import work_dir
 from eventide.sources import replay
 from eventide.sources.tables import SCHEMAS, read_table, stream_table
@@ -63,6 +63,39 @@ def daily_active_users_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stateful.cumulative_distinct(_visits(spark, tables_dir), "user", "ctime", DAY_S, 3600, 7200)
 
 
+def daily_active_users_stream(spark: SparkSession, tables_dir: str, chunks: int = 4) -> DataFrame:
+    """Streamed: the curve of ``daily_active_users_job``.
+
+    The state has each user's first and last click of a day. Once the watermark
+    has passed the day, its users leave the state together, and the day's
+    curve with its final row is drawn from them. Repeated clicks change nothing.
+    """
+    root = work_dir(spark, "daily_active_users_stream")
+    clicks = _replayed_clicks(spark, tables_dir, root, chunks, by_time=True).withWatermark("ctime", CLICK_DELAY)
+    users = clicks.groupBy(F.window("ctime", "1 day"), "user").agg(F.array(F.min("ctime"), F.max("ctime")).alias("times"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            times = batch.select("user", F.explode("times").alias("ctime"))
+            stateful.cumulative_distinct(times, "user", "ctime", DAY_S, 3600, 7200).write.mode("overwrite").parquet(
+                f"{root}/out/batch={batch_id}")
+        finally:
+            batch.unpersist()
+
+    run_until_done(users.writeStream.outputMode("append").foreachBatch(write).option("checkpointLocation", f"{root}/checkpoint"))
+    return spark.read.parquet(f"{root}/out").drop("batch")
+
+
+def click_sessions_job(spark: SparkSession, tables_dir: str, gap_s: int = 1800) -> DataFrame:
+    """Visits of each user, separated by more than ``gap_s`` of quiet, with their
+    length, clicks, entry page and exit page."""
+    clicks = _unique_visits(spark, tables_dir).where(F.col("user").isNotNull())
+    return quiet_gap_sessions(clicks, "user", ["ctime", "visit_id"], gap_s, ["url"]).select(
+        "user", F.col("first.ctime").alias("session_start"), F.col("last.ctime").alias("session_end"),
+        F.col("rows").alias("clicks"), F.col("first.url").alias("entry_url"), F.col("last.url").alias("exit_url"))
+
+
 def hourly_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Batch form: distinct clicks per user per hour window, in SQL over a view."""
     view = "clicks_batch_view"
@@ -79,13 +112,9 @@ FROM {view} GROUP BY user, window(ctime, '1 hour')
 """
 
 
-def _unique_clicks(spark: SparkSession, tables_dir: str, root: str, chunks: int, by_time: bool) -> DataFrame:
-    """Page visits as a stream of chunks, each visit once, however late a repeat comes.
-
-    In arrival order, or ``by_time`` with a watermark and a last click far in
-    the future that closes all windows and timers. The ids seen so far are the
-    stream's state.
-    """
+def _replayed_clicks(spark: SparkSession, tables_dir: str, root: str, chunks: int, by_time: bool) -> DataFrame:
+    """Page visits as a stream of chunks, in arrival order, or ``by_time`` with a
+    last click far in the future that closes all windows and timers."""
     order = ["ctime", "visit_id"] if by_time else ["visit_id"]
     files = replay.write_replay_chunks(_visits(spark, tables_dir), [F.col(c) for c in order], f"{root}/chunks", chunks,
                                        seq_col=None)
@@ -93,7 +122,13 @@ def _unique_clicks(spark: SparkSession, tables_dir: str, root: str, chunks: int,
         end = spark.createDataFrame([(-1, None, None)], "visit_id long, user string, url string").select(
             "visit_id", "user", "url", F.lit(END_OF_INPUT).cast("timestamp").alias("ctime"))
         replay.append_rows(end, f"{root}/chunks")
-    unique = replay.read_replay(spark, f"{root}/chunks", SCHEMAS["page_visits"], files).dropDuplicates(["visit_id"])
+    return replay.read_replay(spark, f"{root}/chunks", SCHEMAS["page_visits"], files)
+
+
+def _unique_clicks(spark: SparkSession, tables_dir: str, root: str, chunks: int, by_time: bool) -> DataFrame:
+    """Replayed clicks, each visit once, however late a repeat comes; ``by_time``
+    with a watermark. The ids seen so far are the stream's state."""
+    unique = _replayed_clicks(spark, tables_dir, root, chunks, by_time).dropDuplicates(["visit_id"])
     return unique.withWatermark("ctime", CLICK_DELAY) if by_time else unique
 
 
@@ -275,6 +310,16 @@ SELECT visit_id, user, timezone('UTC', ctime) AS ctime,
 FROM w WHERE (epoch_us(ctime) // 3600000000) * 3600000000 + 3600000000 - 1000 <= epoch_us(wm)
 """
 
+CLICK_SESSIONS_JOB_SQL = f"""
+WITH g AS (
+  SELECT *, coalesce(epoch_us(ctime) - epoch_us(lag(ctime) OVER w) > 1800000000, true)::INT AS opens
+  FROM {UNIQUE_VISITS} WHERE user IS NOT NULL WINDOW w AS (PARTITION BY user ORDER BY ctime, visit_id)),
+s AS (SELECT *, sum(opens) OVER (PARTITION BY user ORDER BY ctime, visit_id ROWS UNBOUNDED PRECEDING) AS n FROM g)
+SELECT user, timezone('UTC', min(ctime)) AS session_start, timezone('UTC', max(ctime)) AS session_end, count(*) AS clicks,
+       list(url ORDER BY ctime, visit_id)[1] AS entry_url, list(url ORDER BY ctime, visit_id)[-1] AS exit_url
+FROM s GROUP BY user, n
+"""
+
 DAILY_ACTIVE_USERS_JOB_SQL = """
 WITH v AS (SELECT user, ctime, (epoch_us(ctime) // 86400000000) * 86400000000 AS p FROM page_visits WHERE user IS NOT NULL),
 u AS (SELECT p, user, min(epoch_us(ctime)) AS f FROM v GROUP BY p, user),

@@ -17,6 +17,7 @@ from eventide.session import work_dir
 from eventide.sources import replay
 from eventide.sources.tables import read_table
 from eventide.streaming import state
+from eventide.streaming.process import NegativeRuns, process_keyed
 from eventide.streaming.runner import run_until_done
 
 DAY_MS = 86_400_000
@@ -50,23 +51,40 @@ READING_DELAY = "1 second"
 END_OF_INPUT_MS = 4_102_444_800_000
 
 
+def _replayed(spark: SparkSession, readings: DataFrame, root: str, chunks: int) -> DataFrame:
+    """Readings as a stream in order of time and value with a watermark; a last
+    one of key -1, far in the future, lets all timers fire."""
+    schema = "key long, value long, ts long"
+    files = replay.write_replay_chunks(readings, _order(), f"{root}/chunks", chunks, seq_col=None)
+    replay.append_rows(spark.createDataFrame([(-1, None, END_OF_INPUT_MS)], schema), f"{root}/chunks")
+    stream = replay.read_replay(spark, f"{root}/chunks", schema, files)
+    return stream.withColumn("event_time", millis_to_ts("ts")).withWatermark("event_time", READING_DELAY)
+
+
 def running_sum(spark: SparkSession, tables_dir: str, chunks: int = 4) -> DataFrame:
     """Streamed: sum of non-null values so far per key, one row per reading.
     Readings are replayed in order of time and value, so none is late however
     the table is stored; per-key sums are kept in state, and each reading is
     emitted once the watermark has passed it."""
     root = work_dir(spark, "running_sum")
-    schema = "key long, value long, ts long"
-    files = replay.write_replay_chunks(_readings(spark, tables_dir), _order(), f"{root}/chunks", chunks, seq_col=None)
-    replay.append_rows(spark.createDataFrame([(-1, None, END_OF_INPUT_MS)], schema), f"{root}/chunks")
-    stream = replay.read_replay(spark, f"{root}/chunks", schema, files)
-    timed = stream.withColumn("event_time", millis_to_ts("ts")).withWatermark("event_time", READING_DELAY)
+    timed = _replayed(spark, _readings(spark, tables_dir), root, chunks)
     sums = state.running_sum_stream(timed)
     run_until_done(sums.writeStream.format("parquet").option("path", f"{root}/out").option(
         "checkpointLocation", f"{root}/checkpoint"))
     return spark.read.parquet(f"{root}/out").where(F.col("key") >= 0).select("key", "ts", "value", "running_sum")
 
 
+def keyed_process(spark: SparkSession, tables_dir: str, chunks: int = 4) -> DataFrame:
+    """Streamed: runs of negative readings per key, escalated by a timer when
+    still open after an hour, found by a function with its own state."""
+    root = work_dir(spark, "keyed_process")
+    timed = _replayed(spark, _valued(spark, tables_dir), root, chunks).withColumn("value", F.coalesce("value", F.lit(0)))
+    runs = process_keyed(timed, "key", "ts", ["ts", "value"], NegativeRuns(), NegativeRuns.SCHEMA, END_OF_INPUT_MS - 10_000)
+    run_until_done(runs.writeStream.format("parquet").option("path", f"{root}/out").option(
+        "checkpointLocation", f"{root}/checkpoint"))
+    return spark.read.parquet(f"{root}/out")
+
+
 def running_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings so far per key, with each reading's timestamp."""
     out = running.running_count(_readings(spark, tables_dir), ["key"], _order(), bucket=_bucket())
@@ -167,3 +185,12 @@ SELECT key, make_timestamp((ts // 3600000) * 3600000000) AS window_start,
 FROM keyed_readings GROUP BY 1, 2, 3
 """
 SIDE_OUTPUT_SQL = "SELECT key, value, ts, coalesce(value < 0, false) AS side FROM keyed_readings"
+KEYED_PROCESS_SQL = """
+WITH r AS (
+  SELECT *, row_number() OVER w AS n, row_number() OVER (PARTITION BY key, value < 0 ORDER BY ts, value) AS m
+  FROM keyed_readings WHERE value IS NOT NULL WINDOW w AS (PARTITION BY key ORDER BY ts, value)),
+nxt AS (SELECT *, lead(ts) OVER (PARTITION BY key ORDER BY n) AS next_ts FROM r)
+SELECT key, min(ts) AS opened_ts, arg_max(struct_pack(t := next_ts), n).t AS closed_ts, count(*) AS readings, min(value) AS lowest,
+       coalesce(arg_max(struct_pack(t := next_ts), n).t - min(ts) > 3600000, true) AS escalated
+FROM nxt WHERE value < 0 GROUP BY key, n - m
+"""

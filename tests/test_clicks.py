@@ -20,6 +20,8 @@ CASES = [
     (clicks.quiet_key_count_batch, clicks.QUIET_KEY_COUNT_JOB_SQL),
     (clicks.late_rows_job, clicks.LATE_ROWS_JOB_SQL),
     (clicks.daily_active_users_job, clicks.DAILY_ACTIVE_USERS_JOB_SQL),
+    (clicks.daily_active_users_stream, clicks.DAILY_ACTIVE_USERS_JOB_SQL),
+    (clicks.click_sessions_job, clicks.CLICK_SESSIONS_JOB_SQL),
 ]
 
 

@@ -17,6 +17,7 @@ CASES = [
     (readings.window_min_by, readings.WINDOW_MIN_BY_SQL),
     (readings.window_process, readings.WINDOW_PROCESS_SQL),
     (readings.side_output, readings.SIDE_OUTPUT_SQL),
+    (readings.keyed_process, readings.KEYED_PROCESS_SQL),
     (orders.add_columns, orders.ADD_COLUMNS_SQL),
     (orders.weighted_avg, orders.WEIGHTED_AVG_SQL),
     (orders.top_n_changelog, orders.TOP_N_CHANGELOG_SQL),
