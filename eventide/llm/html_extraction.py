@@ -44,6 +44,7 @@ NOT_CONTENT_MARKS = {
 ARTICLE = {"article", "main"}
 
 LEAST_PAGES = 3
+DEEPEST = 300  # sections nested deeper than this, as in pages full of unclosed tags, stand side by side in the tree
 CONSTANT_SHARE = 0.9
 
 
@@ -110,7 +111,7 @@ def parse(html: str) -> Section:
             kind, content = _kind(tag, token[0])
             outer = stack[-1]
             section = Section(kind, content and outer.content, outer.article or tag in ARTICLE)
-            outer.inner.append(section)
+            stack[min(len(stack), DEEPEST) - 1].inner.append(section)
             stack.append(section)
             tags.append(tag)
         else:
