@@ -3,7 +3,8 @@
 A plain ``Window.partitionBy(key).orderBy(t)`` sends every row of a key to
 one task, so a key holding a third of the data becomes a third of the job in
 one task. The scans here split each key's ordered rows into *buckets* (any
-expression that is non-decreasing along the order, typically a time bucket),
+expression that is non-decreasing along the order; ``in_even_ranges`` gives
+buckets of about equal size whatever the keys are),
 work inside ``(key, bucket)`` in parallel, and stitch buckets together with a
 small per-bucket summary (``keys x buckets`` rows):
 
@@ -26,6 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _B = "_scan_bucket"
+RANGE = "_range"
 
 _AGG = {
     "sum": F.sum,
@@ -57,6 +59,20 @@ def _spec(spec: tuple, inclusive: bool) -> tuple[str, Column, bool]:
     return kind, expr, (spec[2] if len(spec) > 2 else inclusive)
 
 
+def in_even_ranges(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Add ``RANGE``, a bucket for scans of ``keys`` along ``order``.
+
+    Rows are range-partitioned by key and order, so a busy key gets as many
+    buckets as its rows need. They are checkpointed: scans read their input
+    more than once, and retried tasks must see the same ranges.
+    """
+    from eventide.session import shared_root
+
+    shared_root(df.sparkSession)
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(n, *keys, *order).withColumn(RANGE, F.spark_partition_id()).checkpoint()
+
+
 def prefix_scan(
     df: DataFrame,
     keys: Sequence[str],

@@ -2,7 +2,7 @@
 fraud alerts and a per-account top-2 table aggregate.
 
 Account activity is heavily skewed, so the per-account previous-transaction
-scan is split by day of ``ts``.
+scan is split into even ranges.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.time import floor_ts, local_wall_clock, millis_to_ts, plus_seconds, ts_to_millis
 from eventide.operators import aggregates, stateful
+from eventide.operators.scan import RANGE, in_even_ranges
 from eventide.session import work_dir
 from eventide.sources.tables import read_table, stream_table
 
@@ -48,9 +49,8 @@ def time_math_fns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fraud_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Batch form of the fraud rule over the whole table."""
-    tx = _transactions(spark, tables_dir).distinct()
-    return stateful.fraud_alerts(tx, "account_id", "ts", "amount", 1.0, 500.0, 3_600_000,
-                                 bucket=F.floor(F.col("ts") / F.lit(DAY_MS)))
+    tx = in_even_ranges(_transactions(spark, tables_dir).distinct(), ["account_id"], ["ts", "amount"])
+    return stateful.fraud_alerts(tx, "account_id", "ts", "amount", 1.0, 500.0, 3_600_000, bucket=F.col(RANGE))
 
 
 def fraud_alert_job(spark: SparkSession, tables_dir: str) -> DataFrame:

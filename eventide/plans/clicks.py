@@ -2,7 +2,7 @@
 de-duplication, active-user curves, inactivity timeouts, late clicks.
 
 Users are skewed, so every per-user running computation uses the split-key
-scans with a time bucket on ``ctime`` or an id bucket on ``visit_id``.
+scans over even ranges of time or an id bucket on ``visit_id``.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.time import utc_day
 from eventide.operators import aggregates, changelog, stateful
+from eventide.operators.scan import RANGE, in_even_ranges
 from eventide.operators.windows import late_rows, quiet_gap_sessions
 from eventide.session import work_dir
 from eventide.sources import replay
@@ -19,7 +20,7 @@ from eventide.sources.tables import SCHEMAS, read_table, stream_table
 from eventide.streaming import state, upsert
 from eventide.streaming.runner import run_until_done, run_with_retries
 
-# Rows of visit_id order per scan bucket, and the time bucket for per-user scans.
+# Rows of visit_id order per scan bucket.
 VISIT_BUCKET = 100_000
 DAY_S = 86_400
 # Event-time jobs replay clicks by time; those with one time can fall into two chunks.
@@ -37,10 +38,6 @@ def _unique_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _visits(spark, tables_dir).dropDuplicates(["visit_id"])
 
 
-def _time_bucket(col: str = "ctime", seconds: int = DAY_S):
-    return F.floor(F.unix_micros(F.col(col)) / F.lit(seconds * 1_000_000))
-
-
 def _visit_bucket():
     return F.floor(F.col("visit_id") / F.lit(VISIT_BUCKET))
 
@@ -230,8 +227,8 @@ def quiet_key_count_batch(spark: SparkSession, tables_dir: str, timeout_s: int =
     """A user's cumulative click count whenever the user then stays quiet for
     ``timeout_s`` of event time (the last click always emits), over the whole table."""
     clicks = _unique_visits(spark, tables_dir).where(F.col("user").isNotNull())
-    out = stateful.count_with_timeout(clicks, ["user"], ["ctime", "visit_id"], "ctime", timeout_s,
-                                      bucket=_time_bucket())
+    clicks = in_even_ranges(clicks, ["user"], ["ctime", "visit_id"])
+    out = stateful.count_with_timeout(clicks, ["user"], ["ctime", "visit_id"], "ctime", timeout_s, bucket=F.col(RANGE))
     return out.where("emit").select("user", F.col("ctime").alias("last_ctime"), F.col("count").alias("clicks"))
 
 

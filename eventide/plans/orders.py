@@ -2,8 +2,8 @@
 top-2 changelogs, string functions, user functions, table inserts and a
 CSV-encoded topic table with a computed column.
 
-Regions are few and skewed, so per-region running top-2 scans are split by
-day of ``order_time``.
+Regions are few and skewed, so per-region running top-2 scans are split into
+even ranges.
 """
 
 from __future__ import annotations
@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 
 from eventide.functions import strings, udfs
 from eventide.operators import aggregates, changelog
+from eventide.operators.scan import RANGE, in_even_ranges
 from eventide.session import own_database, work_dir
 from eventide.sources import files
 from eventide.sources.tables import read_table
 
-DAY_S = 86_400
-
 
 def _orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "region_orders")
@@ -36,9 +35,9 @@ def weighted_avg(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _top2(spark: SparkSession, tables_dir: str, delta: bool) -> DataFrame:
     orders = _orders(spark, tables_dir).dropDuplicates(["order_id"]).where(F.col("price").isNotNull())
-    bucket = F.floor(F.unix_micros("order_time") / F.lit(DAY_S * 1_000_000))
-    out = changelog.top2_changelog(orders, ["region"], [F.col("order_time"), F.col("order_id")], "price", "price",
-                                   bucket=bucket, delta=delta)
+    order = [F.col("order_time"), F.col("order_id")]
+    out = changelog.top2_changelog(in_even_ranges(orders, ["region"], order), ["region"], order, "price", "price",
+                                   bucket=F.col(RANGE), delta=delta)
     return out.select("region", "seq", "is_add", F.col("rank").cast("int"), "price")
 
 

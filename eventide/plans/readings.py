@@ -2,8 +2,8 @@
 windows, per-window reductions and side outputs.
 
 Readings are ordered per key by ``ts`` then ``value`` (nulls first). One key
-holds a large share of rows, so running scans split each key by day of
-``ts`` (see ``eventide.operators.scan``).
+holds a large share of rows, so running scans split each key into ranges of
+about equal size (see ``eventide.operators.scan``).
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.time import millis_to_ts
 from eventide.operators import running, transforms, windows
+from eventide.operators.scan import RANGE, in_even_ranges
 from eventide.session import work_dir
 from eventide.sources import replay
 from eventide.sources.tables import read_table
@@ -20,7 +21,6 @@ from eventide.streaming import state
 from eventide.streaming.process import NegativeRuns, process_keyed
 from eventide.streaming.runner import run_until_done
 
-DAY_MS = 86_400_000
 
 
 def _readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -36,13 +36,14 @@ def _order():
     return [F.col("ts"), F.col("value")]
 
 
-def _bucket():
-    return F.floor(F.col("ts") / F.lit(DAY_MS))
+def _ranged(readings: DataFrame) -> DataFrame:
+    """Readings with even ranges of key and order, for running scans."""
+    return in_even_ranges(readings, ["key"], _order())
 
 
 def running_sum_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sum of non-null values so far per key, one row per reading (whole table)."""
-    out = running.running_sum(_readings(spark, tables_dir), ["key"], _order(), "value", bucket=_bucket())
+    out = running.running_sum(_ranged(_readings(spark, tables_dir)), ["key"], _order(), "value", bucket=F.col(RANGE))
     return out.select("key", "ts", "value", "running_sum")
 
 
@@ -87,36 +88,36 @@ def keyed_process(spark: SparkSession, tables_dir: str, chunks: int = 4) -> Data
 
 def running_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings so far per key, with each reading's timestamp."""
-    out = running.running_count(_readings(spark, tables_dir), ["key"], _order(), bucket=_bucket())
+    out = running.running_count(_ranged(_readings(spark, tables_dir)), ["key"], _order(), bucket=F.col(RANGE))
     return out.select("key", "ts", "count")
 
 
 def running_reduce(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Left fold per key: sum of values and greatest ts so far."""
     out = running.running_reduce(
-        _valued(spark, tables_dir), ["key"], _order(),
-        {"value_sum": ("sum", F.col("value")), "ts_max": ("max", F.col("ts"))}, bucket=_bucket())
+        _ranged(_valued(spark, tables_dir)), ["key"], _order(),
+        {"value_sum": ("sum", F.col("value")), "ts_max": ("max", F.col("ts"))}, bucket=F.col(RANGE))
     return out.select("key", "value_sum", "ts_max")
 
 
 def running_min(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Minimum value so far per key; ts stays that of the key's first reading."""
-    out = running.running_min(_valued(spark, tables_dir), ["key"], _order(), "value", ["ts"], bucket=_bucket())
+    out = running.running_min(_ranged(_valued(spark, tables_dir)), ["key"], _order(), "value", ["ts"], bucket=F.col(RANGE))
     return out.select("key", "first_ts", "value_min")
 
 
 def running_min_by(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The reading with the smallest value so far per key (earliest on ties)."""
-    out = running.running_min_by(_valued(spark, tables_dir), ["key"], _order(), "value", ["key", "ts", "value"],
-                                 bucket=_bucket())
+    out = running.running_min_by(_ranged(_valued(spark, tables_dir)), ["key"], _order(), "value", ["key", "ts", "value"],
+                                 bucket=F.col(RANGE))
     return out.select("min_row.key", "min_row.ts", "min_row.value")
 
 
 def count_window_agg(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean of each full group of three consecutive readings per key."""
     return running.count_window_agg(
-        _valued(spark, tables_dir), ["key"], _order(), 3, {"avg_value": F.avg(F.col("value").cast("double"))},
-        bucket=_bucket())
+        _ranged(_valued(spark, tables_dir)), ["key"], _order(), 3, {"avg_value": F.avg(F.col("value").cast("double"))},
+        bucket=F.col(RANGE))
 
 
 def window_min_by(spark: SparkSession, tables_dir: str) -> DataFrame:

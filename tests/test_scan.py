@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from conftest import data_dir, spark_rows
-from eventide.operators.scan import global_row_number, neighbour, prefix_scan
+from eventide.operators.scan import RANGE, global_row_number, in_even_ranges, neighbour, prefix_scan
 
 
 @pytest.fixture(scope="module")
@@ -62,3 +62,14 @@ def test_global_row_number_is_a_total_numbering(spark):
     want = df.withColumn("seq", F.row_number().over(Window.orderBy(*order)))
     cols = ["seq", "ride_id", "is_start", "arrival_time"]
     assert spark_rows(got.select(*cols)) == spark_rows(want.select(*cols))
+
+
+def test_even_ranges_split_a_key_that_holds_one_busy_day(spark):
+    # Made-up rows: one key with 20,000 rows within seconds, and a few others.
+    df = spark.range(20_000).selectExpr("if(id % 10 = 0, id % 7, 100) AS k", "id AS t")
+    ranged = in_even_ranges(df, ["k"], ["t"])
+    sizes = [r["count"] for r in ranged.groupBy(RANGE).count().collect()]
+    assert len(sizes) > 4 and max(sizes) < 2 * 20_000 / len(sizes)
+    got = prefix_scan(ranged, ["k"], [F.col("t")], {"n": ("count", F.lit(1))}, F.col(RANGE)).select("k", "t", "n")
+    want = df.withColumn("n", F.row_number().over(Window.partitionBy("k").orderBy("t")))
+    assert got.exceptAll(want).count() == 0 and got.count() == 20_000
