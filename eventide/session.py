@@ -13,7 +13,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -48,6 +48,15 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_root(spark), "eventide", *parts, uuid.uuid4().hex])
 
 
+def stored(df: DataFrame, *parts: str) -> DataFrame:
+    """The same rows, written below the shared root and read back. This cuts their
+    lineage, and Spark then plans joins by their true size; its estimate for an
+    aggregate follows the size of what was aggregated."""
+    path = work_dir(df.sparkSession, *parts)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 @contextmanager
 def own_database(spark: SparkSession) -> Iterator[str]:
     """A new database for one run's tables, dropped afterwards; tables of the user stay out of reach."""
