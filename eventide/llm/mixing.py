@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators.scan import running_totals
+from eventide.session import stored
 from eventide.sources.tables import read_table
 
 WEIGHTS = [3, 1, 2]
@@ -36,7 +37,7 @@ def source_targets(
     sizes = docs.groupBy(F.col(source_col).alias("source")).agg(F.sum(word_count(F.col(text_col))).alias("source_size"))
     sizes = sizes.withColumn("last", F.col("source").isNull().cast("int"))
     weight = F.element_at(F.array(*[F.lit(float(w)) for w in weights]), (F.pmod(F.col("place") - 1, F.lit(len(weights))) + 1).cast("int"))
-    rows = running_totals(sizes, ["last", "source"], {"place": F.lit(1)}).withColumn("weight", weight).checkpoint()
+    rows = stored(running_totals(sizes, ["last", "source"], {"place": F.lit(1)}).withColumn("weight", weight), "sources")
     most = F.col("source_size") * most_repeats
     total = (rows.agg(F.sum("source_size")).first()[0] or 0) * min(share, most_repeats)
     level, full = 0.0, -1
