@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from eventide.llm.passages import gram_hashes, mix
 from eventide.llm.texts import LOWER_CODES, chunks, utf8_column
-from eventide.session import shared_root
+from eventide.session import shared_root, stored
 from eventide.sources.tables import read_table
 
 GRAM_BYTES = 3
@@ -90,10 +90,14 @@ def text_scores(texts: pa.Array, model: TrigramModel) -> tuple[np.ndarray, np.nd
     return scores, sizes
 
 
-def _with_counts(pages: DataFrame, key: str, languages: range) -> DataFrame:
-    """Add ``<key>_n``: per language, how many pages with the same key have it by their text."""
-    counts = pages.where("best is not null").groupBy(key).agg(F.array(*[F.count_if(F.col("best") == k) for k in languages]).alias(f"{key}_n"))
-    return pages.join(counts, key, "left").withColumn(f"{key}_n", F.coalesce(f"{key}_n", F.array(*[F.lit(0).cast("long")] * len(languages))))
+def _with_counts(scored: DataFrame, keys: list[str], languages: range) -> DataFrame:
+    """Add ``<key>_n`` for each key: per language, how many pages with the same key have it by their text."""
+    out, none = scored, F.array(*[F.lit(0).cast("long")] * len(languages))
+    for key in keys:
+        per_language = F.array(*[F.count_if(F.col("best") == k) for k in languages])
+        counts = scored.where("best is not null").groupBy(key).agg(per_language.alias(f"{key}_n"))
+        out = out.join(stored(counts, "languages", key), key, "left").withColumn(f"{key}_n", F.coalesce(f"{key}_n", none))
+    return out
 
 
 def identify_languages(
@@ -126,8 +130,7 @@ def identify_languages(
     scored = scored.withColumn("host", host).withColumns({
         "domain": F.substring_index("host", ".", -2), "suffix": F.substring_index("host", ".", -1), "everywhere": F.lit(0),
     }).checkpoint()
-    for key in ("everywhere", "suffix", "declared", "domain", "host"):
-        scored = _with_counts(scored, key, languages)
+    scored = _with_counts(scored, ["everywhere", "suffix", "declared", "domain", "host"], languages)
 
     def others(key: str, k: int) -> Column:
         return F.greatest(F.col(f"{key}_n")[k] - F.coalesce((F.col("best") == k).cast("int"), F.lit(0)), F.lit(0))
