@@ -23,7 +23,7 @@ MASKS = ["10010111", "11110001", "111011"]
 SPAN_WORDS = 20
 LEAST_WORDS = 8
 LEAST_EQUAL = 0.8
-BLOCK_ITEMS = 50_000
+BLOCK_BYTES = 4 << 20  # a task holds some 30 bytes for each byte of a block
 
 OVERLAPS = "doc_id long, item_id long, start long, n_equal long, n_words long"
 
@@ -88,15 +88,16 @@ class TestItems:
         return text[held], item[held], (first - bounds[text])[held], total[held], sizes[held]
 
 
-def _blocks(items: DataFrame, id_col: str, text_col: str, block_items: int) -> Iterator[TestItems]:
+def _blocks(items: DataFrame, id_col: str, text_col: str, block_bytes: int) -> Iterator[TestItems]:
     """The test items in blocks of bounded size, one at a time on the driver."""
-    ids, texts = [], []
+    ids, texts, size = [], [], 0
     for row in items.select(F.col(id_col).cast("long"), F.col(text_col).cast("string")).toLocalIterator():
         ids.append(row[0])
         texts.append(row[1])
-        if len(ids) == block_items:
+        size += len(row[1] or "") + 1
+        if size >= block_bytes:
             yield TestItems(pa.array(ids, pa.int64()), pa.array(texts, pa.string()))
-            ids, texts = [], []
+            ids, texts, size = [], [], 0
     if ids:
         yield TestItems(pa.array(ids, pa.int64()), pa.array(texts, pa.string()))
 
@@ -111,7 +112,7 @@ def _scan(column: pa.Array, items: TestItems) -> Iterator[tuple[np.ndarray, ...]
 
 def find_leaks(
     docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-    item_id_col: str = "item_id", item_text_col: str = "text", block_items: int = BLOCK_ITEMS,
+    item_id_col: str = "item_id", item_text_col: str = "text", block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Pairs of a document and a test item that it holds, whole or in part.
 
@@ -122,13 +123,13 @@ def find_leaks(
     word of the document at which the item begins (negative if its beginning is
     missing), ``n_equal`` of the item's ``n_words`` are equal there.
 
-    Each block of ``block_items`` items goes to the tasks whole and is held
-    against all documents; there is no limit on the number of blocks.
+    Each block of about ``block_bytes`` of items goes to the tasks whole and is
+    held against all documents; there is no limit on the number of blocks.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     out = spark.createDataFrame([], OVERLAPS)
-    for number, block in enumerate(_blocks(items, item_id_col, item_text_col, block_items)):
+    for number, block in enumerate(_blocks(items, item_id_col, item_text_col, block_bytes)):
         shared = spark.sparkContext.broadcast(block)
 
         def scan(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
@@ -146,11 +147,11 @@ def find_leaks(
 
 def drop_leaked(
     docs: DataFrame, items: DataFrame, text_col: str = "text", item_id_col: str = "item_id", item_text_col: str = "text",
-    block_items: int = BLOCK_ITEMS,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """The documents, with all their columns, that hold none of the test items."""
     at = docs.columns.index(text_col)
-    for block in _blocks(items, item_id_col, item_text_col, block_items):
+    for block in _blocks(items, item_id_col, item_text_col, block_bytes):
         shared = docs.sparkSession.sparkContext.broadcast(block)
 
         def keep(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
