@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide.operators.scan import prefix_scan
+from eventide.operators.scan import RANGE, in_even_ranges, prefix_scan
 
 
 def running_changelog(
@@ -99,27 +99,22 @@ def fold_changelog(changes: DataFrame, keys: Sequence[str], values: Sequence[str
 
 
 def continue_count_changelog(
-    new_rows: DataFrame, counts: DataFrame, keys: Sequence[str], order: Sequence[Column], count_col: str = "clicks",
+    new_rows: DataFrame, counts: DataFrame, keys: Sequence[str], order: Sequence[str], count_col: str = "clicks",
 ) -> DataFrame:
     """Changelog of running counts for a batch of new rows, continuing from
     ``counts`` (``keys``, ``count_col``) carried over from earlier batches.
 
     The k-th new row of a key with c earlier rows gets ``seq = c + k``: an add
     of that count and, from the second row on, a retract of the previous one.
+    A carried count takes part in the scan as a first row that weighs ``c``.
     """
-    from pyspark.sql import Window
-
-    w = Window.partitionBy(*keys).orderBy(*order)
-    numbered = new_rows.select(*keys, F.row_number().over(w).alias("_k"))
-    n, c = numbered.alias("_n"), counts.alias("_c")
-    cond = [F.col(f"_n.{k}").eqNullSafe(F.col(f"_c.{k}")) for k in keys]
-    joined = n.join(c, cond, "left").select(
-        *[F.col(f"_n.{k}").alias(k) for k in keys],
-        (F.coalesce(F.col(f"_c.{count_col}"), F.lit(0)) + F.col("_n._k")).alias("seq"),
-    )
-    rows = F.array(
+    earlier = counts.select(*keys, F.col(count_col).alias("_n"), F.lit(0).alias("_new"))
+    fresh = new_rows.select(*keys, *order, F.lit(1).cast("long").alias("_n"), F.lit(1).alias("_new"))
+    rows = in_even_ranges(fresh.unionByName(earlier, allowMissingColumns=True), keys, ["_new", *order])
+    seq = prefix_scan(rows, keys, [F.col(c) for c in ("_new", *order)], {"seq": ("sum", F.col("_n"))}, F.col(RANGE))
+    changes = F.array(
         F.when(F.col("seq") >= 2, F.struct(F.lit(False).alias("is_add"), (F.col("seq") - 1).alias(count_col))),
         F.struct(F.lit(True).alias("is_add"), F.col("seq").alias(count_col)),
     )
-    out = joined.select(*keys, "seq", F.explode(F.filter(rows, lambda r: r.isNotNull())).alias("_c"))
+    out = seq.where("_new = 1").select(*keys, "seq", F.explode(F.filter(changes, lambda r: r.isNotNull())).alias("_c"))
     return out.select(*keys, "seq", "_c.is_add", f"_c.{count_col}")

@@ -14,7 +14,9 @@ from eventide.functions.time import floor_ts, local_wall_clock, millis_to_ts, pl
 from eventide.operators import aggregates, stateful
 from eventide.operators.scan import RANGE, in_even_ranges
 from eventide.session import work_dir
-from eventide.sources.tables import read_table, stream_table
+from eventide.sources import replay
+from eventide.sources.tables import SCHEMAS, read_table, stream_table
+from eventide.streaming.carried import run_with_carried_table
 
 DAY_MS = 86_400_000
 
@@ -47,18 +49,35 @@ def time_math_fns(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _alerts(ranged: DataFrame) -> DataFrame:
+    return stateful.fraud_alerts(ranged, "account_id", "ts", "amount", 1.0, 500.0, 3_600_000, bucket=F.col(RANGE))
+
+
 def fraud_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Batch form of the fraud rule over the whole table."""
-    tx = in_even_ranges(_transactions(spark, tables_dir).distinct(), ["account_id"], ["ts", "amount"])
-    return stateful.fraud_alerts(tx, "account_id", "ts", "amount", 1.0, 500.0, 3_600_000, bucket=F.col(RANGE))
+    return _alerts(in_even_ranges(_transactions(spark, tables_dir).distinct(), ["account_id"], ["ts", "amount"]))
 
 
-def fraud_alert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Alert when an account's charge below 1 is directly followed, within an
-    hour, by a charge above 500. Alerts are written to a sink and read back."""
-    sink = work_dir(spark, "fraud_alert_job")
-    fraud_alerts(spark, tables_dir).write.parquet(sink)
-    return spark.read.parquet(sink)
+def fraud_alert_job(spark: SparkSession, tables_dir: str, chunks: int = 4) -> DataFrame:
+    """Streamed: alert when an account's charge below 1 is directly followed,
+    within an hour, by a charge above 500.
+
+    Transactions are replayed by time and amount, so repeats of a row share a
+    micro-batch. Each account's last transaction is carried to the next one.
+    """
+    root = work_dir(spark, "fraud_alert_job")
+    order = ["ts", "amount"]
+    files = replay.write_replay_chunks(_transactions(spark, tables_dir), [F.col(c) for c in order], f"{root}/chunks", chunks,
+                                       seq_col=None)
+
+    def step(batch: DataFrame, last: DataFrame) -> tuple[DataFrame, DataFrame]:
+        known = in_even_ranges(last.unionByName(batch.distinct()), ["account_id"], order)
+        latest = known.groupBy("account_id").agg(F.max(F.struct(*order)).alias("last"))
+        return _alerts(known), latest.select("account_id", "last.*")
+
+    stream = replay.read_replay(spark, f"{root}/chunks", SCHEMAS["card_transactions"], files)
+    columns = ["account_id", *order]
+    return run_with_carried_table(stream.select(*columns), root, "account_id long, ts long, amount double", step)
 
 
 def table_aggregate_udf(spark: SparkSession, tables_dir: str) -> DataFrame:

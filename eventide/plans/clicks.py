@@ -18,6 +18,7 @@ from eventide.session import work_dir
 from eventide.sources import replay
 from eventide.sources.tables import SCHEMAS, read_table, stream_table
 from eventide.streaming import state, upsert
+from eventide.streaming.carried import run_with_carried_table
 from eventide.streaming.runner import run_until_done, run_with_retries
 
 # Rows of visit_id order per scan bucket.
@@ -150,24 +151,27 @@ def hourly_clicks_job(spark: SparkSession, tables_dir: str, chunks: int = 4) ->
         "user", "window_start", "window_end", "clicks")
 
 
-def clicks_changelog_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Running click count per user as a changelog: each click retracts the
-    previous count and adds the new one (``seq`` = the user's click number)."""
+def clicks_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Batch form of the changelog of click counts."""
     clicks = _unique_visits(spark, tables_dir)
     out = changelog.running_changelog(
         clicks, ["user"], [F.col("visit_id")], ("clicks", "count", F.lit(1)), bucket=_visit_bucket())
     return out.select("user", "seq", "is_add", "clicks")
 
 
-def clicks_changelog_stream(spark: SparkSession, tables_dir: str, chunks: int = 4) -> DataFrame:
-    """Streaming form of ``clicks_changelog_job``: per-user count kept in state."""
-    root = work_dir(spark, "clicks_changelog_stream")
-    clicks = _unique_clicks(spark, tables_dir, root, chunks, by_time=False)
-    changes = state.click_changelog_stream(clicks)
-    writer = changes.writeStream.format("parquet").outputMode("append").option("path", f"{root}/out").option(
-        "checkpointLocation", f"{root}/checkpoint")
-    run_until_done(writer)
-    return spark.read.parquet(f"{root}/out")
+def clicks_changelog_job(spark: SparkSession, tables_dir: str, chunks: int = 4) -> DataFrame:
+    """Streamed: running click count per user as a changelog; each click retracts
+    the previous count and adds the new one (``seq`` = the user's click number).
+    A table of counts is carried from one micro-batch to the next."""
+    root = work_dir(spark, "clicks_changelog_job")
+
+    def step(clicks: DataFrame, counts: DataFrame) -> tuple[DataFrame, DataFrame]:
+        changes = changelog.continue_count_changelog(clicks, counts, ["user"], ["visit_id"])
+        latest = counts.unionByName(changes.where("is_add").select("user", "clicks"))
+        return changes, latest.groupBy("user").agg(F.max("clicks").alias("clicks"))
+
+    return run_with_carried_table(_unique_clicks(spark, tables_dir, root, chunks, by_time=False), root,
+                                  "user string, clicks long", step)
 
 
 def changelog_upsert(spark: SparkSession, tables_dir: str, chunks: int = 4) -> DataFrame:
@@ -185,7 +189,7 @@ def changelog_upsert(spark: SparkSession, tables_dir: str, chunks: int = 4) -> D
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         current = upsert.read_current(batch.sparkSession, table, schema, before=batch_id)
-        changes = changelog.continue_count_changelog(batch, current, ["user"], [F.col("visit_id")], "clicks")
+        changes = changelog.continue_count_changelog(batch, current, ["user"], ["visit_id"], "clicks")
         changes.persist()
         try:
             upsert.upsert_batch(changes, batch_id, table, ["user"], ["clicks"], ["seq"], schema)

@@ -16,13 +16,12 @@ from eventide.operators import running, transforms, windows
 from eventide.operators.scan import RANGE, in_even_ranges
 from eventide.session import work_dir
 from eventide.sources import replay
-from eventide.sources.tables import read_table
-from eventide.streaming import state
+from eventide.sources.tables import SCHEMAS, read_table
+from eventide.streaming.carried import run_with_carried_table
 from eventide.streaming.process import NegativeRuns, process_keyed
 from eventide.streaming.runner import run_until_done
 
 
-
 def _readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "keyed_readings")
 
@@ -55,24 +54,31 @@ END_OF_INPUT_MS = 4_102_444_800_000
 def _replayed(spark: SparkSession, readings: DataFrame, root: str, chunks: int) -> DataFrame:
     """Readings as a stream in order of time and value with a watermark; a last
     one of key -1, far in the future, lets all timers fire."""
-    schema = "key long, value long, ts long"
     files = replay.write_replay_chunks(readings, _order(), f"{root}/chunks", chunks, seq_col=None)
-    replay.append_rows(spark.createDataFrame([(-1, None, END_OF_INPUT_MS)], schema), f"{root}/chunks")
-    stream = replay.read_replay(spark, f"{root}/chunks", schema, files)
+    replay.append_rows(spark.createDataFrame([(-1, None, END_OF_INPUT_MS)], SCHEMAS["keyed_readings"]), f"{root}/chunks")
+    stream = replay.read_replay(spark, f"{root}/chunks", SCHEMAS["keyed_readings"], files)
     return stream.withColumn("event_time", millis_to_ts("ts")).withWatermark("event_time", READING_DELAY)
 
 
 def running_sum(spark: SparkSession, tables_dir: str, chunks: int = 4) -> DataFrame:
     """Streamed: sum of non-null values so far per key, one row per reading.
-    Readings are replayed in order of time and value, so none is late however
-    the table is stored; per-key sums are kept in state, and each reading is
-    emitted once the watermark has passed it."""
+
+    Readings are replayed in order of time and value. A key's sum is carried to
+    the next micro-batch, where it takes part in the scan as a first reading.
+    """
     root = work_dir(spark, "running_sum")
-    timed = _replayed(spark, _readings(spark, tables_dir), root, chunks)
-    sums = state.running_sum_stream(timed)
-    run_until_done(sums.writeStream.format("parquet").option("path", f"{root}/out").option(
-        "checkpointLocation", f"{root}/checkpoint"))
-    return spark.read.parquet(f"{root}/out").where(F.col("key") >= 0).select("key", "ts", "value", "running_sum")
+    files = replay.write_replay_chunks(_readings(spark, tables_dir), _order(), f"{root}/chunks", chunks, seq_col=None)
+
+    def step(batch: DataFrame, totals: DataFrame) -> tuple[DataFrame, DataFrame]:
+        order = [F.col("fresh"), *_order()]
+        rows = batch.withColumn("fresh", F.lit(True)).unionByName(
+            totals.withColumn("fresh", F.lit(False)), allowMissingColumns=True)
+        ranged = in_even_ranges(rows, ["key"], order)
+        sums = running.running_sum(ranged, ["key"], order, "value", bucket=F.col(RANGE))
+        return sums.where("fresh").select("key", "ts", "value", "running_sum"), ranged.groupBy("key").agg(F.sum("value").alias("value"))
+
+    stream = replay.read_replay(spark, f"{root}/chunks", SCHEMAS["keyed_readings"], files)
+    return run_with_carried_table(stream, root, "key long, value long", step)
 
 
 def keyed_process(spark: SparkSession, tables_dir: str, chunks: int = 4) -> DataFrame:

@@ -43,6 +43,9 @@ def write_replay_chunks(df: DataFrame, order: Sequence[Column], path: str, chunk
     for i in range(chunks):
         part = spark.read.parquet(staging).where(F.col("_chunk") == i).drop("_chunk")
         part.repartition(files).write.mode("append").parquet(path)
+        # Empty partitions leave no file, but micro-batches are cut by the number of files.
+        for _ in range((i + 1) * files - len(spark.read.parquet(path).inputFiles()) if files > 1 else 0):
+            append_rows(part.limit(0), path)
     return files
 
 

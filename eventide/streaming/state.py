@@ -24,71 +24,6 @@ from pyspark import cloudpickle
 # without the package being installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-CLICK_CHANGELOG_SCHEMA = "user string, seq long, is_add boolean, clicks long"
-CLICK_COUNT_STATE = "clicks long"
-
-
-def _click_changelog(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    seen = int(state.get[0]) if state.exists else 0
-    rows = pd.concat(list(chunks), ignore_index=True)
-    n = len(rows)
-    if n == 0:
-        return
-    s = np.arange(seen + 1, seen + n + 1, dtype="int64")
-    user = key[0]
-    adds = pd.DataFrame({"user": user, "seq": s, "is_add": True, "clicks": s})
-    back = s[s >= 2]
-    retracts = pd.DataFrame({"user": user, "seq": back, "is_add": False, "clicks": back - 1})
-    state.update((seen + n,))
-    out = pd.concat([retracts, adds], ignore_index=True).sort_values(["seq", "is_add"], kind="stable")
-    yield out[["user", "seq", "is_add", "clicks"]]
-
-
-def click_changelog_stream(clicks: DataFrame, user: str = "user") -> DataFrame:
-    """Running click count per user as add/retract rows, state kept across batches.
-
-    Input must already be de-duplicated; each row is one new click.
-    """
-    return clicks.select(F.col(user).alias("user")).groupBy("user").applyInPandasWithState(
-        _click_changelog, CLICK_CHANGELOG_SCHEMA, CLICK_COUNT_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-
-
-FRAUD_SCHEMA = "account_id long, small_ts long, small_amount double, large_ts long, large_amount double"
-FRAUD_STATE = "last_ts long, last_amount double"
-
-
-def _fraud(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState, small: float = 1.0, large: float = 500.0,
-           within_ms: int = 3_600_000) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(chunks), ignore_index=True).sort_values(["ts", "amount"], kind="stable")
-    if rows.empty:
-        return
-    prev_ts = rows["ts"].shift(1)
-    prev_amount = rows["amount"].shift(1)
-    if state.exists:
-        last_ts, last_amount = state.get
-        prev_ts.iloc[0], prev_amount.iloc[0] = last_ts, last_amount
-    hit = (prev_amount < small) & (rows["amount"] > large) & (rows["ts"] - prev_ts <= within_ms)
-    state.update((int(rows["ts"].iloc[-1]), float(rows["amount"].iloc[-1])))
-    out = pd.DataFrame({
-        "account_id": key[0], "small_ts": prev_ts[hit].astype("int64"), "small_amount": prev_amount[hit],
-        "large_ts": rows["ts"][hit], "large_amount": rows["amount"][hit],
-    })
-    if not out.empty:
-        yield out
-
-
-def fraud_alerts_stream(transactions: DataFrame) -> DataFrame:
-    """Per-account state (last transaction) across micro-batches; emits alerts.
-
-    Transactions of an account must arrive in event-time order across
-    batches (within a batch they are sorted), as with a zero-delay watermark.
-    """
-    return transactions.groupBy("account_id").applyInPandasWithState(
-        _fraud, FRAUD_SCHEMA, FRAUD_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-
-
 RIDE_STATE = ("has_start boolean, start_us long, taxi_id long, passenger_cnt int, "
               "has_end boolean, end_us long, alerted boolean")
 RIDE_DURATION_SCHEMA = ("ride_id long, taxi_id long, start_time timestamp, end_time timestamp, "
@@ -211,58 +146,8 @@ def match_rides_stream(events: DataFrame, fn, schema: str) -> DataFrame:
                                                           GroupStateTimeout.EventTimeTimeout)
 
 
-RUNNING_SUM_SCHEMA = "key long, ts long, value long, running_sum long"
-RUNNING_SUM_STATE = ("total long, seen_value boolean, pending_ts array<long>, pending_value array<long>, "
-                     "pending_null array<boolean>")
-
-
-def _running_sum(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per-key running sum in event-time order.
-
-    New readings wait in state until the watermark passes their time (later
-    readings can still arrive out of order before that); ready readings are
-    sorted by (ts, value, nulls first), summed onto the carried total and
-    emitted. A timer at the earliest waiting time flushes the rest.
-    """
-    if state.exists:
-        total, seen, p_ts, p_val, p_null = state.get
-        ts, val, null = list(p_ts), list(p_val), list(p_null)
-    else:
-        total, seen, ts, val, null = 0, False, [], [], []
-    if not state.hasTimedOut:
-        for chunk in chunks:
-            v = chunk["value"]
-            ts.extend(chunk["ts"].astype("int64").tolist())
-            null.extend(v.isna().tolist())
-            val.extend(v.fillna(0).astype("int64").tolist())
-    wm = state.getCurrentWatermarkMs()
-    t, v, n = np.array(ts, dtype="int64"), np.array(val, dtype="int64"), np.array(null, dtype=bool)
-    ready = t <= wm
-    if ready.any():
-        order = np.lexsort((v[ready], ~n[ready], t[ready]))
-        rt, rv, rn = t[ready][order], v[ready][order], n[ready][order]
-        sums = total + np.cumsum(np.where(rn, 0, rv))
-        had = seen | np.cumsum(~rn).astype(bool)
-        out = pd.DataFrame({"key": key[0], "ts": rt, "value": pd.array(np.where(rn, 0, rv), dtype="Int64"),
-                            "running_sum": pd.array(sums, dtype="Int64")})
-        out.loc[rn, "value"] = pd.NA
-        out.loc[~had, "running_sum"] = pd.NA
-        total, seen = int(sums[-1]), bool(had[-1])
-        yield out
-    keep = ~ready
-    state.update((total, seen, t[keep].tolist(), v[keep].tolist(), n[keep].tolist()))
-    if keep.any():
-        state.setTimeoutTimestamp(int(t[keep].min()) + 1)
-
-
-def running_sum_stream(readings: DataFrame) -> DataFrame:
-    """Running sum per key over a stream watermarked on ``event_time``."""
-    return readings.select("key", "ts", "value", "event_time").groupBy("key").applyInPandasWithState(
-        _running_sum, RUNNING_SUM_SCHEMA, RUNNING_SUM_STATE, "append", GroupStateTimeout.EventTimeTimeout)
-
-
 QUIET_SCHEMA = "user string, last_ctime timestamp, clicks long"
-QUIET_STATE = ("clicks long, last_us long, last_emitted boolean, pending_us array<long>, pending_id array<long>")
+QUIET_STATE = ("clicks long, last_us long, last_emitted boolean, pending_us array<long>")
 
 
 def quiet_key_state(timeout_ms: int):
@@ -270,7 +155,7 @@ def quiet_key_state(timeout_ms: int):
 
     State holds the count, the last click and whether it was emitted, plus
     clicks that wait until the watermark passes them (they may still arrive
-    out of order). Ready clicks are taken in (ctime, visit_id) order; a click
+    out of order). Ready clicks are taken in order of time; a click
     more than the timeout after the last one emits the last one. A timer at
     ``last + timeout`` emits the last click once the watermark shows that no
     click within the timeout can still come; end of input flushes it.
@@ -279,30 +164,31 @@ def quiet_key_state(timeout_ms: int):
 
     def fn(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.exists:
-            count, last, emitted, p_us, p_id = state.get
-            us, ids = list(p_us), list(p_id)
+            count, last, emitted, p_us = state.get
+            us = list(p_us)
         else:
-            count, last, emitted, us, ids = 0, None, True, [], []
+            count, last, emitted, us = 0, None, True, []
         if not state.hasTimedOut:
             for chunk in chunks:
                 us.extend((chunk["ctime"].astype("datetime64[us]").astype("int64")).tolist())
-                ids.extend(chunk["visit_id"].astype("int64").tolist())
         wm = state.getCurrentWatermarkMs() * 1000
-        t, i = np.array(us, dtype="int64"), np.array(ids, dtype="int64")
+        t = np.array(us, dtype="int64")
         ready = t <= wm
         out_t, out_n = [], []
-        for k in np.lexsort((i[ready], t[ready])):
-            c = int(t[ready][k])
-            if last is not None and not emitted and c - last > limit:
-                out_t.append(last)
-                out_n.append(count)
-            count, last, emitted = count + 1, c, False
+        if ready.any():
+            clicks = np.sort(t[ready])
+            if last is not None and not emitted:
+                clicks = np.concatenate([[last], clicks])
+                count -= 1
+            quiet = np.flatnonzero(np.diff(clicks) > limit)
+            out_t, out_n = clicks[quiet].tolist(), (count + 1 + quiet).tolist()
+            count, last, emitted = count + len(clicks), int(clicks[-1]), False
         if last is not None and not emitted and wm >= last + limit:
             out_t.append(last)
             out_n.append(count)
             emitted = True
         keep = ~ready
-        state.update((count, last, emitted, t[keep].tolist(), i[keep].tolist()))
+        state.update((count, last, emitted, t[keep].tolist()))
         due = [x for x in ([int(t[keep].min())] if keep.any() else []) + ([] if emitted else [last + limit])]
         if due:
             state.setTimeoutTimestamp(min(due) // 1000 + 1)
@@ -315,5 +201,5 @@ def quiet_key_state(timeout_ms: int):
 
 def quiet_key_stream(clicks: DataFrame, timeout_ms: int) -> DataFrame:
     """Inactivity counts per user over a click stream watermarked on ``ctime``."""
-    return clicks.select("user", "visit_id", "ctime").groupBy("user").applyInPandasWithState(
+    return clicks.select("user", "ctime").groupBy("user").applyInPandasWithState(
         quiet_key_state(timeout_ms), QUIET_SCHEMA, QUIET_STATE, "append", GroupStateTimeout.EventTimeTimeout)

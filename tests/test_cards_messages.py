@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same, data_dir, duck
+from conftest import assert_same, data_dir, duck, spark_rows
 from eventide.functions.json import decode_rate
 from eventide.plans import cards, messages
 
@@ -47,20 +47,10 @@ def test_decode_edge_cases(spark):
     assert [r["r"]["ok"] for r in got] == [w for _, w in values]
 
 
-def test_fraud_stream_equals_batch(spark, tmp_path):
-    from eventide.streaming.state import fraud_alerts_stream
-
-    d = data_dir("sf0.01")
-    tx = spark.read.parquet(f"{d}/card_transactions.parquet").distinct()
-    src = tmp_path / "tx"
-    tx.orderBy("ts", "amount").coalesce(1).write.parquet(str(src))
-    stream = spark.readStream.schema(tx.schema).parquet(str(src))
-    q = fraud_alerts_stream(stream).writeStream.format("memory").queryName("fraud_out").outputMode(
-        "append").trigger(availableNow=True).start()
-    q.awaitTermination()
-    got = spark.table("fraud_out")
-    want = cards.fraud_alerts(spark, d)
-    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+@pytest.mark.parametrize("chunks", [1, 7])
+def test_fraud_stream_equals_batch(spark, chunks):
+    d = data_dir("odd")
+    assert spark_rows(cards.fraud_alert_job(spark, d, chunks)) == spark_rows(cards.fraud_alerts(spark, d))
 
 
 def test_assign_event_time_stream_has_watermark(spark):

@@ -36,8 +36,8 @@ def test_matches_reference_sql(spark, fn, sql, sf):
 def test_changelog_stream_equals_batch(spark, chunks):
     d = data_dir("sf0.001")
     cols = ["user", "seq", "is_add", "clicks"]
-    assert spark_rows(clicks.clicks_changelog_stream(spark, d, chunks).select(*cols)) == spark_rows(
-        clicks.clicks_changelog_job(spark, d).select(*cols))
+    assert spark_rows(clicks.clicks_changelog_job(spark, d, chunks).select(*cols)) == spark_rows(
+        clicks.clicks_changelog(spark, d).select(*cols))
 
 
 def test_approx_daily_users_within_two_percent(spark):

@@ -36,8 +36,7 @@ def test_matches_reference_sql(spark, fn, sql, sf):
     assert_same(fn(spark, d), duck(d).execute(sql).df())
 
 
-def test_running_sum_stream_matches_batch_on_arrival_ordered_tables(spark):
-    # The stream's watermark tolerates the stated disorder of stored arrival
-    # order (minutes); the odd tables are not stored in arrival order.
-    d = data_dir("sf0.01")
-    assert_same(readings.running_sum(spark, d), duck(d).execute(readings.RUNNING_SUM_SQL).df())
+@pytest.mark.parametrize("sf,chunks", [("sf0.01", 4), ("odd", 1), ("odd", 7)])
+def test_running_sum_stream_matches_reference_sql(spark, sf, chunks):
+    d = data_dir(sf)
+    assert_same(readings.running_sum(spark, d, chunks), duck(d).execute(readings.RUNNING_SUM_SQL).df())
