@@ -145,13 +145,13 @@ def _links(texts: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     return members.join(texts, "doc_id").groupBy("shelf").applyInArrow(run, "a long, b long")
 
 
-def _confirmed_links(texts: DataFrame, candidates: DataFrame, percent: int, shelf_bytes: int) -> DataFrame:
-    """Links that join all similar sets within each group of candidates (``doc_id``, ``grp``, ``n_bytes``).
+def _confirmed_links(texts: DataFrame, candidates: DataFrame, banded: DataFrame, percent: int, shelf_bytes: int) -> DataFrame:
+    """Links that join all similar sets among candidates (``doc_id``, ``grp``, ``n_bytes``) with a common band.
 
     Small groups share shelves. A group larger than a shelf is spread over
     several. What is linked on one shelf is then represented by one document,
-    the representatives are compared, and whatever is still apart from the
-    group's largest component is held against every shelf of the group.
+    and the representatives are compared. Whatever is still apart is compared
+    within each band (``doc_id``, ``band``) by itself.
     """
     sizes = candidates.groupBy("grp").agg(F.sum("n_bytes").alias("bytes"), F.count(F.lit(1)).alias("docs")).where("docs > 1")
     total, largest = sizes.agg(F.sum("bytes"), F.max("bytes")).first()
@@ -177,13 +177,40 @@ def _confirmed_links(texts: DataFrame, candidates: DataFrame, percent: int, shel
     tops = tops.select("doc_id", "grp", F.xxhash64("grp", F.pmod(F.xxhash64("doc_id"), "parts")).alias("shelf"))
     links = links.unionByName(_links(texts, tops, percent)).checkpoint()
 
-    placed = components(links).checkpoint()
-    counts = placed.groupBy("grp", "component").agg(F.count(F.lit(1)).alias("n"))
-    main = counts.groupBy("grp").agg(F.max(F.struct("n", "component")).alias("main"), F.count(F.lit(1)).alias("apart"))
-    placed = placed.join(main.where("apart > 1"), "grp")
-    asking = placed.where("component <> main.component").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    both = placed.unionByName(asking).select("doc_id", "grp", F.xxhash64("grp", "part").alias("shelf")).distinct()
-    return links.unionByName(_links(texts, both, percent))
+    placed = banded.join(components(links).select("doc_id", "n_bytes", "component"), "doc_id").checkpoint()
+    return links.unionByName(_links(texts, _pairs_of_blocks(placed, shelf_bytes), percent))
+
+
+def _pairs_of_blocks(placed: DataFrame, shelf_bytes: int) -> DataFrame:
+    """Members for ``_links`` that bring together all documents of one ``band`` but different ``component``.
+
+    The documents of a band lie in blocks of about ``shelf_bytes``, and so do
+    those outside its largest component. Each block of the one kind meets each
+    of the other in a group of its own, so a group holds two blocks at most.
+    """
+    counts = placed.groupBy("band", "component").agg(
+        F.sum("n_bytes").alias("bytes"), F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("doc_id")).alias("ids"))
+    bands = counts.groupBy("band").agg(
+        F.max(F.struct("bytes", "component")).alias("main"), F.count(F.lit(1)).alias("apart"),
+        F.sum("bytes").alias("bytes"), F.sum("n").alias("n"), F.bit_xor("ids").alias("ids"),
+    ).where("apart > 1")
+    # Near duplicates share many bands; those with the same documents are compared once.
+    bands = bands.groupBy("n", "ids").agg(F.min_by(F.struct("band", "main", "bytes"), "band").alias("one")).select("one.*").withColumns({
+        "parts": F.ceil(F.col("bytes") / shelf_bytes).cast("long"),
+        "blocks": F.ceil((F.col("bytes") - F.col("main.bytes")) / shelf_bytes).cast("long"),
+    }).checkpoint()
+    small = bands.where("parts = 1").agg(F.sum("bytes")).first()[0]
+    shelves = max(1, math.ceil((small or 0) / shelf_bytes))
+
+    def every(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+
+    held = placed.join(bands.drop("bytes"), "band")
+    lying = held.withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts")).withColumn("block", every("blocks"))
+    asking = held.where("component <> main.component").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks")).withColumn("part", every("parts"))
+    both = lying.unionByName(asking).withColumn("grp", F.xxhash64("band", "part", "block"))
+    shelf = F.when(F.col("parts") == 1, F.pmod("grp", F.lit(shelves))).otherwise(F.col("grp"))
+    return both.select("doc_id", "grp", shelf.alias("shelf")).distinct()
 
 
 def near_duplicate_components(
@@ -208,7 +235,7 @@ def near_duplicate_components(
     pairs = banded.join(least, "band").select(F.col("top").alias("a"), F.col("least").alias("b"))
     groups = connected_components(pairs).select(F.col("node").alias("top"), F.col("component").alias("grp"))
     candidates = groups.join(classes.select("top", "n_bytes"), "top").withColumnRenamed("top", "doc_id").checkpoint()
-    links = _confirmed_links(texts, candidates, percent, shelf_bytes)
+    links = _confirmed_links(texts, candidates, banded.withColumnRenamed("top", "doc_id"), percent, shelf_bytes)
     found = connected_components(links).withColumnRenamed("node", "top")
     labels = classes.join(found, "top", "left").select("n_shingles", "set_hash", F.coalesce("component", "top").alias("component_id"))
     out = rows.join(labels, ["n_shingles", "set_hash"], "left")
