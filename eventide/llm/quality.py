@@ -1,7 +1,8 @@
 """Quality rules that judge lines first and documents by what is left of them.
 
 A line goes if it looks like navigation, boilerplate, shouting or symbol noise,
-or has no sentence in it. A document is rejected if it is very short, repeats
+or belongs to a passage without any sentence in it; lines that are wrapped at
+an even width are one passage. A document is rejected if it is very short, repeats
 itself, or loses too much of its text with those lines.
 """
 
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventide.llm.passages import gram_hashes, gram_sums, mix, run_hashes
-from eventide.llm.texts import BYTE_CODES, BYTES, SPACES, chunks, split_words, utf8_column
+from eventide.llm.texts import BYTE_CODES, BYTES, SPACES, Words, chunks, split_words, utf8_column
 from eventide.sources.tables import read_table
 
 MIN_WORDS = 50
@@ -24,7 +25,8 @@ MAX_REPEATED_SHARE = 0.5
 MAX_LOST_SHARE = 0.5
 MAX_SYMBOLS_PER_WORD = 0.25
 MAX_SHOUTED_SHARE = 0.7
-SENTENCE_WORDS = 8  # a line of so many words must end a sentence somewhere
+SENTENCE_WORDS = 8  # a line of so many words must stand in a passage that ends a sentence somewhere
+WRAPPED_SHARE = 0.75  # a line this close to its paragraph's width can run on into the next
 
 # Phrases that mark a short line as boilerplate of a web page.
 BOILERPLATE = [
@@ -36,7 +38,17 @@ BOILERPLATE_WORDS = 30
 SYMBOLS = np.isin(BYTES, np.frombuffer(b"#*$%&|<>", dtype=np.uint8))
 CAPITALS = (BYTES >= 65) & (BYTES <= 90)
 SMALL = (BYTES >= 97) & (BYTES <= 122)
-SENTENCE_ENDS = np.isin(BYTES, np.frombuffer(b".!?", dtype=np.uint8))
+CHARACTERS = np.arange(1 << 17)
+# Stops, question and exclamation marks of all scripts, and the letters of Thai and Lao, which are written without stops.
+SENTENCE_ENDS = np.isin(CHARACTERS, [ord(c) for c in (
+    ".!?\u2026\u203c\u203d\u2047\u2048\u2049\u2e2e\u2e3c\u3002\uff61\uff0e\uff01\uff1f\ufe52\ufe56\ufe57\u037e\u0589\u055c\u055e"
+    "\u061d\u061e\u061f\u06d4\u0700\u0701\u0702\u07f9\u0837\u0839\u083d\u083e\u0964\u0965\u0df4\u0f0d\u0f0e\u104a\u104b\u1362\u1367\u1368"
+    "\u166e\u1735\u1736\u17d4\u17d5\u1803\u1809\u1944\u1945\u1aa8\u1aa9\u1aaa\u1aab\u1b5a\u1b5b\u1b5e\u1b5f\u1c3b\u1c3c\u1c7e\u1c7f"
+    "\ua4ff\ua60e\ua60f\ua6f3\ua6f7\ua876\ua877\ua8ce\ua8cf\ua92f\ua9c8\ua9c9\uaa5d\uaa5e\uaa5f\uaaf0\uaaf1\uabeb"
+)]) | ((CHARACTERS >= 0x0E01) & (CHARACTERS <= 0x0EDF))
+CLOSING = np.isin(CHARACTERS, [ord(c) for c in (
+    "\"')]}\u00ab\u00bb\u2018\u2019\u201a\u201b\u201c\u201d\u201e\u201f\u2039\u203a\u3009\u300b\u300d\u300f\u3011\uff02\uff07\uff09\uff3d\uff5d\uff63"
+)])
 FIRST_BYTES = (BYTES & 0xC0) != 0x80  # one per code point
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -48,6 +60,41 @@ def _sums(flags: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(flags, dtype=np.int64)])
 
 
+def _characters(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Code points that begin at these bytes; those beyond ``CHARACTERS`` count as its last."""
+    one, two, three, four = (data[np.minimum(at + k, len(data) - 1)].astype(np.int64) & (0x3F if k else 0xFF) for k in range(4))
+    wide = np.where(one < 0xF0, (one & 0x0F) << 12 | two << 6 | three, (one & 0x07) << 18 | two << 12 | three << 6 | four)
+    return np.minimum(np.where(one < 0x80, one, np.where(one < 0xE0, (one & 0x1F) << 6 | two, wide)), len(CHARACTERS) - 1)
+
+
+def _end_sentences(data: np.ndarray, words: Words) -> np.ndarray:
+    """Whether each word has a sentence's end in its last three characters, closing quotes and brackets left out."""
+    place, number = np.flatnonzero(FIRST_BYTES[data]), _sums(FIRST_BYTES[data])
+    first, last = number[words.start], number[words.stop] - 1
+    quoted = np.arange(len(first))
+    while len(quoted):
+        quoted = quoted[last[quoted] > first[quoted]]
+        quoted = quoted[CLOSING[_characters(data, place[last[quoted]])]]
+        last[quoted] -= 1
+    ended = np.zeros(len(first), dtype=bool)
+    for k in range(3 if len(first) else 0):
+        ended |= SENTENCE_ENDS[_characters(data, place[np.maximum(last - k, first)])]
+    return ended
+
+
+def _passages(text: np.ndarray, line_words: np.ndarray, width: np.ndarray, closed: np.ndarray) -> np.ndarray:
+    """Number of the passage of each line: a line that is ``closed`` or much shorter than its paragraph's others ends one.
+
+    Blank lines part paragraphs. A line of one word, such as a long address, does not widen its paragraph.
+    """
+    same = (text[1:] == text[:-1]) & (line_words[1:] > 0) & (line_words[:-1] > 0)
+    paragraph = np.concatenate([[0], np.cumsum(~same)])[: len(text)]
+    widest = np.zeros(len(text), dtype=np.int64)
+    np.maximum.at(widest, paragraph, np.where(line_words > 1, width, 0))
+    runs_on = same & ~closed[:-1] & (width[:-1] >= WRAPPED_SHARE * widest[paragraph[:-1]])
+    return np.concatenate([[0], np.cumsum(~runs_on)])[: len(text)]
+
+
 def _judge(data: np.ndarray, bounds: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
     """Counts and verdicts for the texts between ``bounds``; start, end and verdict of their lines."""
     words = split_words(data, bounds)
@@ -82,13 +129,16 @@ def _judge(data: np.ndarray, bounds: np.ndarray) -> tuple[dict[str, np.ndarray],
     shouted = _sums(CAPITALS[data]), _sums(SMALL[data])
     capitals, small = (s[words.stop] - s[words.start] for s in shouted)
     loud = _sums((capitals > 1) & (small == 0))
-    # The last characters of a word can be quotes or brackets after the sentence's end.
-    tail = [SENTENCE_ENDS[data[np.maximum(words.stop - k, words.start)]] for k in (1, 2, 3)] if len(words.stop) else [[]]
-    ended = _sums(np.logical_or.reduce(tail))
+    ends = _end_sentences(data, words)
+    ended = _sums(ends)
+    characters = _sums(FIRST_BYTES[data])
+    closed = filled & np.append(ends, False)[last - 1]
+    passage = _passages(text, line_words, characters[stop] - characters[start], closed)
+    sentences = np.bincount(passage, weights=ended[last] - ended[first])[passage]
     failed = filled & (
         (symbols[stop] - symbols[start] > MAX_SYMBOLS_PER_WORD * line_words)
         | ((loud[last] - loud[first] > MAX_SHOUTED_SHARE * line_words) & (line_words >= 3))
-        | ((ended[last] == ended[first]) & (line_words >= SENTENCE_WORDS))
+        | ((sentences == 0) & (line_words >= SENTENCE_WORDS))
     )
     lowered = data.tobytes().lower()
     for phrase in BOILERPLATE:
