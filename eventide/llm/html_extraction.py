@@ -25,7 +25,6 @@ from eventide.sources.tables import read_table
 TOKEN = re.compile(r"<!--.*?(?:-->|$)|<[/!?]?[a-zA-Z](?:[^<>\"']|\"[^\"]*\"|'[^']*')*>", re.S)
 NAME = re.compile(r"</?([a-zA-Z][a-zA-Z0-9]*)")
 MARKS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-MARK_WORD = re.compile(r"[a-z]+|[0-9]+")
 
 SECTIONS = {"body", "header", "footer", "nav", "aside", "main", "article", "section", "div", "form", "dialog", "template"}
 # Text in these is never shown, or is no text; their content is skipped up to the end tag.
@@ -35,12 +34,16 @@ INLINE = {
     "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr", "br",
 }
 NOT_CONTENT = {"header", "footer", "nav", "aside", "form", "dialog", "template"}
-# Words in class, id or role that say that a section is not part of the article.
+# Names in class, id or role that say that a section is not part of the article, unless it holds the article.
 NOT_CONTENT_MARKS = {
     "ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent", "cookie",
     "cookies", "disqus", "footer", "header", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "popup",
     "promo", "related", "replies", "respond", "share", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
+    "ad-banner", "ad-container", "ad-slot", "comment-list", "comments-area", "cookie-banner", "cookie-notice", "main-menu", "nav-menu",
+    "related-posts", "share-buttons", "site-footer", "site-header", "site-navigation", "social-links",
 }
+# Sections of these names hold articles of their own, such as readers' comments, below the page's article.
+REPLIES = {"comment", "comments", "comment-list", "comments-area", "disqus", "related", "related-posts", "replies", "respond"}
 ARTICLE = {"article", "main"}
 
 LEAST_PAGES = 3
@@ -64,18 +67,23 @@ class Section:
             yield from section.walk()
 
 
-def _kind(tag: str, token: str) -> tuple[str, bool]:
-    """A section's tag and marks, and whether it can hold content."""
+def _kind(tag: str, token: str) -> tuple[str, set[str]]:
+    """A section's tag and marks, and those of its names that speak against content."""
     marks = " ".join(filter(None, (x for m in MARKS.findall(token) for x in m))).lower() if "=" in token else ""
-    words = set(MARK_WORD.findall(marks))
-    return f"{tag}.{marks}" if marks else tag, tag not in NOT_CONTENT and not words & NOT_CONTENT_MARKS
+    return f"{tag}.{marks}" if marks else tag, NOT_CONTENT_MARKS.intersection(marks.split())
 
 
 def parse(html: str) -> Section:
-    """The tree of sections; unclosed and stray tags are put up with."""
+    """The tree of sections; unclosed and stray tags are put up with.
+
+    What holds the body or an article can be content, whatever its names say.
+    """
     root = Section("page", True, False)
     stack, tags, number, run, at = [root], ["page"], 0, [], 0
     skip = ""
+    opened: list[tuple[Section, Section]] = []  # with the section around each
+    named: list[tuple[int, Section]] = []  # open sections, with their depth, that only an article inside makes content
+    found = False
 
     def close() -> None:
         nonlocal number
@@ -108,9 +116,19 @@ def parse(html: str) -> Section:
             close()
         elif not ends:
             close()
-            kind, content = _kind(tag, token[0])
+            kind, names = _kind(tag, token[0])
             outer = stack[-1]
-            section = Section(kind, content and outer.content, outer.article or tag in ARTICLE)
+            section = Section(kind, tag not in NOT_CONTENT, outer.article or tag in ARTICLE)
+            opened.append((section, outer))
+            if tag == "body" or tag in ARTICLE:
+                for _, holder in named:
+                    holder.content = holder.kind.split(".")[0] not in NOT_CONTENT
+                named.clear()
+                found = found or tag in ARTICLE
+            elif names:
+                section.content = False
+                if not (found and names & REPLIES):
+                    named.append((len(stack), section))
             stack[min(len(stack), DEEPEST) - 1].inner.append(section)
             stack.append(section)
             tags.append(tag)
@@ -120,9 +138,13 @@ def parse(html: str) -> Section:
                 while tags.pop() != tag:
                     stack.pop()
                 stack.pop()
+                while named and named[-1][0] >= len(stack):
+                    named.pop()
     if not skip:
         run.append(html[at:])
     close()
+    for section, outer in opened:
+        section.content = section.content and outer.content
     return root
 
 

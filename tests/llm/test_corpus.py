@@ -12,7 +12,7 @@ from llm_rows import SCHEMA, make_docs, odd_texts, prose
 
 import corpus_pipeline
 from eventide.llm import sharding
-from eventide.llm.html_extraction import extract_main_text, match_trees, parse
+from eventide.llm.html_extraction import extract_main_text, main_text, match_trees, parse
 from eventide.llm.language import fit_trigrams, identify_languages, text_scores
 from eventide.llm.mixing import mix_sources, source_targets
 from eventide.llm.sharding import shard_by_size, with_shard
@@ -106,6 +106,17 @@ def test_main_text_of_pages(spark):
     }
 
 
+@pytest.mark.parametrize("html, text", [
+    ("<body class='has-sidebar'><p>Story</p><div class='sidebar'>More</div>", "Story"),
+    ("<body class='sidebar'><p>Story</p><div class='wide menu'>More</div>", "Story"),
+    ("<body><div id='page' class='header-fixed'><p>Story</p></div>", "Story"),
+    ("<body><div class='menu'>Home</div><div class='sidebar'><div class='share'>Send</div><article class='widget'>Story</article></div>", "Story"),
+    ("<body><main class='widget'><article>Story</article><div id='comments'><article>Me too</article></div></main>", "Story"),
+])
+def test_names_of_wrappers_do_not_hide_the_article(html, text):
+    assert main_text(parse(html)) == text
+
+
 def test_tree_matching_keeps_order():
     one, two = (parse(f"<body>{s}</body>") for s in ("<nav></nav><div><p>a</div><main></main>", "<div><p>b</div><nav></nav><main></main>"))
     assert match_trees(one, two)[0] == 4
