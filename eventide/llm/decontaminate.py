@@ -24,6 +24,7 @@ SPAN_WORDS = 20
 LEAST_WORDS = 8
 LEAST_EQUAL = 0.8
 BLOCK_BYTES = 4 << 20  # a task holds some 30 bytes for each byte of a block
+SLICE = 1 << 18  # pairs of equal seeds, or words to compare, that are held at a time
 
 OVERLAPS = "doc_id long, item_id long, start long, n_equal long, n_words long"
 
@@ -58,19 +59,57 @@ class TestItems:
             present[seeds[at] >> shift] = True
             self.tables.append((seeds[at][order], at[order], present, shift))
 
-    def overlaps(self, codes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Text, item, first word, equal words and compared words of each overlap."""
-        found = []
+    def overlaps(self, codes: np.ndarray, bounds: np.ndarray, first_only: bool = False) -> Iterator[tuple[np.ndarray, ...]]:
+        """Text, item, first word, equal words and compared words of each overlap, in parts of bounded size.
+
+        With ``first_only``, a text is left alone after the part in which its first overlap is found.
+        """
+        spots, hits, n_spots = [], [], 0
         for (keys, places, present, shift), seeds in zip(self.tables, _seeds(codes)):
             at = np.flatnonzero(present[seeds >> shift])
-            low, high = np.searchsorted(keys, seeds[at]), np.searchsorted(keys, seeds[at], side="right")
+            at = at[np.argsort(seeds[at], kind="stable")]
+            # Per seed that both sides have: its places in the items, and the range of its places in the texts.
+            shared, begin, n = np.unique(seeds[at], return_index=True, return_counts=True)
+            low, high = np.searchsorted(keys, shared), np.searchsorted(keys, shared, side="right")
             times = high - low
             item_at = places[np.repeat(low - np.cumsum(times) + times, times) + np.arange(times.sum())]
-            text = np.searchsorted(bounds, at, side="right") - 1
-            item = np.searchsorted(self.bounds, item_at, side="right") - 1
-            # Where the item's first word falls if the two are laid over each other.
-            found.append(np.stack([np.repeat(text, times), item, np.repeat(at, times) - (item_at - self.bounds[item])]))
-        text, item, first = np.unique(np.concatenate(found, axis=1), axis=1)
+            hits.append(np.stack([item_at, np.repeat(begin + n_spots, times), np.repeat(n, times)]))
+            spots.append(at)
+            n_spots += len(at)
+        spots, (item_at, begin, n) = np.concatenate(spots), np.concatenate(hits, axis=1)
+        order = np.argsort(item_at, kind="stable")
+        item_at, begin, n = item_at[order], begin[order], n[order]
+        item = np.searchsorted(self.bounds, item_at, side="right") - 1
+        done = np.zeros(len(bounds) - 1, dtype=bool)
+        # All pairs of an item are in one part, so that no overlap is found twice.
+        ends = np.append(np.flatnonzero(np.diff(item)) + 1, len(item)) if len(item) else []
+        pairs = np.concatenate([[0], np.cumsum(n)])
+        i = 0
+        for k, j in enumerate(ends):
+            if k + 1 < len(ends) and pairs[ends[k + 1]] - pairs[i] <= SLICE:
+                continue
+            laid = np.zeros((3, 0), dtype=np.int64)
+            while i < j:
+                stop = min(j, max(i + 1, int(np.searchsorted(pairs, pairs[i] + SLICE, side="right")) - 1))
+                times = n[i:stop]
+                spot = spots[np.repeat(begin[i:stop] - np.cumsum(times) + times, times) + np.arange(times.sum())]
+                text = np.searchsorted(bounds, spot, side="right") - 1
+                # Where the item's first word falls if the two are laid over each other.
+                first = spot - np.repeat(item_at[i:stop] - self.bounds[item[i:stop]], times)
+                found = np.stack([text, np.repeat(item[i:stop], times), first])[:, ~done[text]]
+                laid = np.unique(np.concatenate([laid, found], axis=1), axis=1)
+                i = stop
+            words = np.concatenate([[0], np.cumsum(np.diff(self.bounds)[laid[1]])])
+            for a, b in chunks(words, SLICE):
+                part = laid[:, a:b][:, ~done[laid[0, a:b]]]
+                leaked = self._compared(codes, bounds, *part)
+                done[leaked[0]] = first_only
+                yield leaked
+            if first_only and done[np.searchsorted(bounds, spots, side="right") - 1].all():
+                return
+
+    def _compared(self, codes: np.ndarray, bounds: np.ndarray, text: np.ndarray, item: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Those of the places that are overlaps, word by word."""
         sizes = np.diff(self.bounds)[item]
         ends = np.cumsum(sizes)
         step = np.arange(sizes.sum()) - np.repeat(ends - sizes, sizes)
@@ -102,12 +141,12 @@ def _blocks(items: DataFrame, id_col: str, text_col: str, block_bytes: int) -> I
         yield TestItems(pa.array(ids, pa.int64()), pa.array(texts, pa.string()))
 
 
-def _scan(column: pa.Array, items: TestItems) -> Iterator[tuple[np.ndarray, ...]]:
+def _scan(column: pa.Array, items: TestItems, first_only: bool = False) -> Iterator[tuple[np.ndarray, ...]]:
     data, bounds = utf8_column(column)
     for i, j in chunks(bounds):
         words = split_words(data[bounds[i] : bounds[j]], bounds[i : j + 1] - bounds[i], lower=True)
-        text, *rest = items.overlaps(words.codes, words.bounds)
-        yield text + i, *rest
+        for text, *rest in items.overlaps(words.codes, words.bounds, first_only):
+            yield text + i, *rest
 
 
 def find_leaks(
@@ -157,7 +196,7 @@ def drop_leaked(
         def keep(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 clean = np.ones(len(batch), dtype=bool)
-                for text, *_ in _scan(batch.column(at), shared.value):
+                for text, *_ in _scan(batch.column(at), shared.value, first_only=True):
                     clean[text] = False
                 yield batch.filter(pa.array(clean))
 
