@@ -19,12 +19,13 @@ INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 def decode_rate(text: Column | str) -> Column:
     """Struct ``(ok, id INT, timestamp BIGINT)``; id and timestamp are null unless ok."""
     t = F.col(text) if isinstance(text, str) else text
-    # As the only element of an array, the value can have nothing after its closing brace.
-    listed = F.from_json(F.concat(F.lit("["), t, F.lit("]")), f"array<struct<{RATE_JSON_SCHEMA}>>",
-                         {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
-    parsed = F.get(listed, F.lit(0))
+    options = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+    # A parser stops after the first value. Listed before its own digest, the text is one value only if the digest comes second and last.
+    listed = F.from_json(F.concat(F.lit("["), t, F.lit(',"'), F.md5(t), F.lit('"]')), "array<string>", options)
+    parsed = F.from_json(t, f"struct<{RATE_JSON_SCHEMA}>", options)
     ok = (
-        (F.size(listed) == 1)
+        (F.size(listed) == 2)
+        & (F.get(listed, F.lit(1)) == F.md5(t))
         & F.ltrim(t).startswith("{")
         & parsed.isNotNull()
         & parsed["id"].isNotNull()

@@ -14,9 +14,8 @@ from eventide.functions.time import floor_ts, local_wall_clock, millis_to_ts, pl
 from eventide.operators import aggregates, stateful
 from eventide.operators.scan import RANGE, in_even_ranges
 from eventide.session import work_dir
-from eventide.sources import replay
-from eventide.sources.tables import SCHEMAS, read_table, stream_table
-from eventide.streaming.carried import run_with_carried_table
+from eventide.sources.tables import read_table, stream_table
+from eventide.streaming.carried import Passed, none_late, run_in_event_order
 
 DAY_MS = 86_400_000
 
@@ -58,26 +57,25 @@ def fraud_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _alerts(in_even_ranges(_transactions(spark, tables_dir).distinct(), ["account_id"], ["ts", "amount"]))
 
 
-def fraud_alert_job(spark: SparkSession, tables_dir: str, chunks: int = 4) -> DataFrame:
+def fraud_alert_job(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None, delay_ms: int = 600_000) -> DataFrame:
     """Streamed: alert when an account's charge below 1 is directly followed,
     within an hour, by a charge above 500.
 
-    Transactions are replayed by time and amount, so repeats of a row share a
-    micro-batch. Each account's last transaction is carried to the next one.
+    Transactions are streamed as stored, with event time from ``ts``, and may
+    come up to ``delay_ms`` out of order; each account's last one is carried
+    on. Repeats may come at any time and are dropped; any other row that comes
+    later fails the job.
     """
     root = work_dir(spark, "fraud_alert_job")
-    order = ["ts", "amount"]
-    files = replay.write_replay_chunks(_transactions(spark, tables_dir), [F.col(c) for c in order], f"{root}/chunks", chunks,
-                                       seq_col=None)
+    order, columns = ["ts", "amount"], ["account_id", "ts", "amount"]
 
-    def step(batch: DataFrame, last: DataFrame) -> tuple[DataFrame, DataFrame]:
-        known = in_even_ranges(last.unionByName(batch.distinct()), ["account_id"], order)
+    def step(rows: DataFrame, last: DataFrame, _: Passed) -> tuple[DataFrame, DataFrame]:
+        known = in_even_ranges(last.unionByName(rows), ["account_id"], order)
         latest = known.groupBy("account_id").agg(F.max(F.struct(*order)).alias("last"))
         return _alerts(known), latest.select("account_id", "last.*")
 
-    stream = replay.read_replay(spark, f"{root}/chunks", SCHEMAS["card_transactions"], files)
-    columns = ["account_id", *order]
-    return run_with_carried_table(stream.select(*columns), root, "account_id long, ts long, amount double", step)
+    stream = stream_table(spark, tables_dir, "card_transactions", files_per_batch).select(*columns)
+    return none_late(*run_in_event_order(stream, root, "ts", delay_ms, "account_id long, ts long, amount double", step, columns))
 
 
 def table_aggregate_udf(spark: SparkSession, tables_dir: str) -> DataFrame:

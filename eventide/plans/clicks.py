@@ -14,15 +14,18 @@ from eventide.functions.time import utc_day
 from eventide.operators import aggregates, changelog, stateful
 from eventide.operators.scan import RANGE, in_even_ranges
 from eventide.operators.windows import late_rows, quiet_gap_sessions
-from eventide.session import work_dir
+from eventide.session import read_back, work_dir
 from eventide.sources import replay
 from eventide.sources.tables import SCHEMAS, read_table, stream_table
 from eventide.streaming import state, upsert
 from eventide.streaming.carried import run_with_carried_table
 from eventide.streaming.runner import run_until_done, run_with_retries
+from eventide.streaming.seen import all_first_seen, first_seen
 
 # Rows of visit_id order per scan bucket.
 VISIT_BUCKET = 100_000
+# Stands for all clicks of earlier micro-batches.
+BEFORE_ALL_VISITS = -(1 << 62)
 DAY_S = 86_400
 # Event-time jobs replay clicks by time; those with one time can fall into two chunks.
 CLICK_DELAY = "1 second"
@@ -39,6 +42,11 @@ def _unique_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _visits(spark, tables_dir).dropDuplicates(["visit_id"])
 
 
+def _day(time: F.Column) -> F.Column:
+    """Days since 1970."""
+    return F.floor(F.unix_micros(time) / (DAY_S * 1_000_000))
+
+
 def _visit_bucket():
     return F.floor(F.col("visit_id") / F.lit(VISIT_BUCKET))
 
@@ -82,6 +90,8 @@ def daily_active_users_stream(spark: SparkSession, tables_dir: str, chunks: int
             batch.unpersist()
 
     run_until_done(users.writeStream.outputMode("append").foreachBatch(write).option("checkpointLocation", f"{root}/checkpoint"))
+    if not path_exists(spark, f"{root}/out"):
+        return daily_active_users_job(spark, tables_dir)
     return spark.read.parquet(f"{root}/out").drop("batch")
 
 
@@ -146,7 +156,7 @@ def hourly_clicks_job(spark: SparkSession, tables_dir: str, chunks: int = 4) ->
     writer = counts.writeStream.format("parquet").outputMode("append").option("path", f"{root}/out").option(
         "checkpointLocation", f"{root}/checkpoint")
     run_until_done(writer)
-    out = spark.read.parquet(f"{root}/out")
+    out = read_back(spark, f"{root}/out", counts.schema)
     return out.where(F.col("window_start") < F.lit(END_OF_INPUT).cast("timestamp")).select(
         "user", "window_start", "window_end", "clicks")
 
@@ -201,15 +211,21 @@ def changelog_upsert(spark: SparkSession, tables_dir: str, chunks: int = 4) -> D
     return upsert.read_current(spark, table, schema)
 
 
-def click_dedup_stream(spark: SparkSession, tables_dir: str, chunks: int = 4) -> DataFrame:
+def click_dedup_stream(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Read clicks as a stream, drop repeated deliveries however late they come
-    and write each visit once to a table (exactly once across restarts)."""
+    and write each visit once to a table (exactly once across restarts).
+
+    The ids written so far are looked up by the day of the click, so the
+    stream has no state that grows.
+    """
     root = work_dir(spark, "click_dedup_stream")
-    unique = _unique_clicks(spark, tables_dir, root, chunks, by_time=False)
-    writer = unique.writeStream.format("parquet").option("path", f"{root}/out").option(
-        "checkpointLocation", f"{root}/checkpoint")
-    run_until_done(writer)
-    return spark.read.parquet(f"{root}/out").select("visit_id", "user", "url", "ctime")
+    clicks = stream_table(spark, tables_dir, "page_visits", files_per_batch)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        first_seen(batch, batch_id, root, ["visit_id"], _day(F.col("ctime")))
+
+    run_until_done(clicks.writeStream.foreachBatch(write).option("checkpointLocation", f"{root}/checkpoint"))
+    return all_first_seen(spark, root, clicks.schema)
 
 
 def resumable_table_job(spark: SparkSession, tables_dir: str, attempts: int = 3, delay_s: float = 5.0) -> DataFrame:
@@ -224,7 +240,7 @@ def resumable_table_job(spark: SparkSession, tables_dir: str, attempts: int = 3,
             "checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start()
 
     run_with_retries(start, attempts, delay_s)
-    return spark.read.parquet(f"{root}/table").select("visit_id", "user", "url", "ctime")
+    return read_back(spark, f"{root}/table", stream.schema)
 
 
 def quiet_key_count_batch(spark: SparkSession, tables_dir: str, timeout_s: int = 60) -> DataFrame:
@@ -247,22 +263,32 @@ def quiet_key_count_job(spark: SparkSession, tables_dir: str, chunks: int = 4, t
     out = state.quiet_key_stream(clicks, timeout_s * 1000)
     run_until_done(out.writeStream.format("parquet").option("path", f"{root}/out").option(
         "checkpointLocation", f"{root}/checkpoint"))
-    return spark.read.parquet(f"{root}/out").where(F.col("user").isNotNull())
+    return read_back(spark, f"{root}/out", out.schema).where(F.col("user").isNotNull())
 
 
-def late_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clicks whose hour window had closed when they arrived (watermark = latest
-    earlier event time, no delay). On-time clicks are counted per user and
-    window and written as the main output; late ones are returned."""
-    clicks = _unique_visits(spark, tables_dir)
-    tagged = late_rows(clicks, ["visit_id"], "ctime", 3600, 0.0, 1, bucket=_visit_bucket())
+def late_rows_job(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Streamed: clicks whose hour window had closed when they arrived (watermark =
+    latest earlier event time, no delay). On-time clicks are counted per user and
+    window and written as the main output; late ones are returned.
+
+    Every click is tagged, in order of ``visit_id``, before anything can drop
+    it. The latest event time so far is carried to the next micro-batch.
+    """
     root = work_dir(spark, "late_rows_job")
-    tagged.select("visit_id", "user", "ctime", "window_start", "watermark", "is_late").write.partitionBy(
-        "is_late").parquet(f"{root}/tagged")
-    stored = spark.read.parquet(f"{root}/tagged").withColumn("is_late", F.col("is_late").cast("boolean"))
-    stored.where(~F.col("is_late")).groupBy("user", "window_start").agg(F.count(F.lit(1)).alias("clicks")).write.parquet(
+
+    def step(batch: DataFrame, latest: DataFrame) -> tuple[DataFrame, DataFrame]:
+        clicks = batch.dropDuplicates(["visit_id"]).select("visit_id", "user", "ctime").unionByName(latest, allowMissingColumns=True)
+        ranged = in_even_ranges(clicks, [], ["visit_id"])
+        tagged = late_rows(ranged, ["visit_id"], "ctime", 3600, 0.0, 1, bucket=F.col(RANGE))
+        after = ranged.agg(F.max("ctime").alias("ctime")).select(F.lit(BEFORE_ALL_VISITS).alias("visit_id"), "ctime")
+        return tagged.where(F.col("visit_id") > BEFORE_ALL_VISITS).select(
+            "visit_id", "user", "ctime", "window_start", "watermark", "is_late"), after.where("ctime is not null")
+
+    stream = stream_table(spark, tables_dir, "page_visits", files_per_batch)
+    tagged = run_with_carried_table(stream, root, "visit_id long, ctime timestamp", step)
+    tagged.where(~F.col("is_late")).groupBy("user", "window_start").agg(F.count(F.lit(1)).alias("clicks")).write.parquet(
         f"{root}/on_time_counts")
-    return stored.where("is_late").select("visit_id", "user", "ctime", "window_start", "watermark")
+    return tagged.where("is_late").select("visit_id", "user", "ctime", "window_start", "watermark")
 
 
 # --- reference SQL ----------------------------------------------------------

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from eventide.functions.time import floor_ts, utc_day
 from eventide.operators import aggregates, joins, transforms
 from eventide.operators.windows import window_process
-from eventide.session import own_database, work_dir
+from eventide.session import own_database, read_back, work_dir
 from eventide.sources import replay
 from eventide.sources.tables import SCHEMAS, read_table, stream_table
 from eventide.streaming import upsert
@@ -82,7 +82,7 @@ def interval_join_stream(spark: SparkSession, tables_dir: str, chunks: int = 4)
     pairs = left.join(right, cond).select(*_PAIR_COLS)
     run_until_done(pairs.writeStream.format("parquet").option("path", f"{root}/out").option(
         "checkpointLocation", f"{root}/checkpoint"))
-    return spark.read.parquet(f"{root}/out")
+    return read_back(spark, f"{root}/out", pairs.schema)
 
 
 def interval_join(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -120,7 +120,7 @@ def ride_fare_join_job(spark: SparkSession, tables_dir: str, chunks: int = 4) ->
         "ride_id", "is_start", "ride_arrival", "fare_arrival", "window_start", "taxi_id", "total_fare")
     run_until_done(pairs.writeStream.format("parquet").option("path", f"{root}/out").option(
         "checkpointLocation", f"{root}/checkpoint"))
-    return spark.read.parquet(f"{root}/out")
+    return read_back(spark, f"{root}/out", pairs.schema)
 
 
 def ride_fare_join_batch(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from eventide.functions.json import decode_rate, encode_rate
 from eventide.functions.time import millis_to_ts
 from eventide.operators import transforms
-from eventide.session import work_dir
+from eventide.session import read_back, work_dir
 from eventide.sources import files, topics
 from eventide.sources.tables import read_table, stream_table
 from eventide.streaming.runner import run_until_done
@@ -78,7 +78,7 @@ def topic_split_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     bad.write.parquet(f"{root}/quarantine")
     routed = topics.route_by_parity(good, F.col("id"), F.col("timestamp"))
     routed.write.partitionBy("topic").parquet(f"{root}/topics")
-    return spark.read.parquet(f"{root}/topics").select("topic", "key", "value")
+    return read_back(spark, f"{root}/topics", routed.schema).select("topic", "key", "value")
 
 
 def split_by_key_text_job(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -87,7 +87,7 @@ def split_by_key_text_job(spark: SparkSession, tables_dir: str, files_per_batch:
     rates = _rate_stream(spark, tables_dir, files_per_batch)
     lines = rates.select(F.pmod("id", F.lit(10)).alias("bucket"), _line().alias("value"))
     run_until_done(files.stream_to_folders(lines, f"{root}/out", f"{root}/checkpoint", "text", ["bucket"]))
-    back = files.read_folders(spark, f"{root}/out", "text")
+    back = read_back(spark, f"{root}/out", "value string, bucket string", "text")
     return back.select(F.col("bucket").cast("int"), F.col("value").alias("line"))
 
 
@@ -97,7 +97,7 @@ def split_by_key_parquet_job(spark: SparkSession, tables_dir: str, files_per_bat
     root = work_dir(spark, "split_by_key_parquet_job")
     rates = _rate_stream(spark, tables_dir, files_per_batch).withColumn("bucket", F.pmod("id", F.lit(10)))
     run_until_done(files.stream_to_folders(rates, f"{root}/out", f"{root}/checkpoint", "parquet", ["bucket"]))
-    back = spark.read.parquet(f"{root}/out")
+    back = read_back(spark, f"{root}/out", rates.schema)
     return back.select(F.col("bucket").cast("int"), "id", "timestamp")
 
 
@@ -107,7 +107,7 @@ def split_by_key_schemas_job(spark: SparkSession, tables_dir: str, files_per_bat
     Text: even buckets '(ID,TS)', odd buckets 'ID'. Parquet: even buckets
     (id, timestamp), odd buckets (id, timestamp, flag = id mod 2). Each
     micro-batch is written through routes under one root per format; the
-    Parquet form is returned, read with merged schemas.
+    Parquet form is returned.
     """
     root = work_dir(spark, "split_by_key_schemas_job")
     rates = _rate_stream(spark, tables_dir, files_per_batch).withColumn("bucket", F.pmod("id", F.lit(10)))
@@ -125,8 +125,7 @@ def split_by_key_schemas_job(spark: SparkSession, tables_dir: str, files_per_bat
             batch.unpersist()
 
     run_until_done(rates.writeStream.foreachBatch(write).option("checkpointLocation", f"{root}/checkpoint"))
-    back = files.read_folders(spark, f"{root}/parquet", "parquet", merge_schema=True)
-    return back.select(F.col("bucket").cast("int"), "id", "timestamp", F.col("flag").cast("int"))
+    return read_back(spark, f"{root}/parquet", "bucket int, id int, timestamp bigint, flag int")
 
 
 def rolling_text_sink_job(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None,
@@ -139,7 +138,7 @@ def rolling_text_sink_job(spark: SparkSession, tables_dir: str, files_per_batch:
                          _line().alias("value"))
     run_until_done(files.stream_to_folders(lines, f"{root}/out", f"{root}/checkpoint", "text", ["folder"],
                                            max_records_per_file=max_records_per_file))
-    back = spark.read.schema("value string, folder string").text(f"{root}/out")
+    back = read_back(spark, f"{root}/out", "value string, folder string", "text")
     return back.select("folder", F.col("value").alias("line"))
 
 

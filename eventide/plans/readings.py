@@ -14,12 +14,10 @@ from pyspark.sql import functions as F
 from eventide.functions.time import millis_to_ts
 from eventide.operators import running, transforms, windows
 from eventide.operators.scan import RANGE, in_even_ranges
-from eventide.session import work_dir
-from eventide.sources import replay
-from eventide.sources.tables import SCHEMAS, read_table
-from eventide.streaming.carried import run_with_carried_table
+from eventide.session import read_back, work_dir
+from eventide.sources.tables import read_table, stream_table
+from eventide.streaming.carried import Passed, none_late, run_in_event_order
 from eventide.streaming.process import NegativeRuns, process_keyed
-from eventide.streaming.runner import run_until_done
 
 
 def _readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,50 +44,35 @@ def running_sum_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("key", "ts", "value", "running_sum")
 
 
-# Readings are replayed by time; those with one time can fall into two chunks.
-READING_DELAY = "1 second"
-END_OF_INPUT_MS = 4_102_444_800_000
+def running_sum(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None, delay_ms: int | None = None) -> DataFrame:
+    """Streamed: sum of non-null values so far per key, one row per reading, in order of event time.
 
-
-def _replayed(spark: SparkSession, readings: DataFrame, root: str, chunks: int) -> DataFrame:
-    """Readings as a stream in order of time and value with a watermark; a last
-    one of key -1, far in the future, lets all timers fire."""
-    files = replay.write_replay_chunks(readings, _order(), f"{root}/chunks", chunks, seq_col=None)
-    replay.append_rows(spark.createDataFrame([(-1, None, END_OF_INPUT_MS)], SCHEMAS["keyed_readings"]), f"{root}/chunks")
-    stream = replay.read_replay(spark, f"{root}/chunks", SCHEMAS["keyed_readings"], files)
-    return stream.withColumn("event_time", millis_to_ts("ts")).withWatermark("event_time", READING_DELAY)
-
-
-def running_sum(spark: SparkSession, tables_dir: str, chunks: int = 4) -> DataFrame:
-    """Streamed: sum of non-null values so far per key, one row per reading.
-
-    Readings are replayed in order of time and value. A key's sum is carried to
-    the next micro-batch, where it takes part in the scan as a first reading.
+    Readings are streamed as stored and may come in any order. With ``delay_ms``
+    results appear once event time has passed a reading by that much, and a
+    later one fails the job; without it, repeats may come at any time, and
+    results appear at the end of input. A key's sum is carried to the next
+    stretch of time, where it takes part in the scan as a first reading.
     """
-    root = work_dir(spark, "running_sum")
-    files = replay.write_replay_chunks(_readings(spark, tables_dir), _order(), f"{root}/chunks", chunks, seq_col=None)
 
-    def step(batch: DataFrame, totals: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def step(readings: DataFrame, totals: DataFrame, _: Passed) -> tuple[DataFrame, DataFrame]:
         order = [F.col("fresh"), *_order()]
-        rows = batch.withColumn("fresh", F.lit(True)).unionByName(
+        rows = readings.withColumn("fresh", F.lit(True)).unionByName(
             totals.withColumn("fresh", F.lit(False)), allowMissingColumns=True)
         ranged = in_even_ranges(rows, ["key"], order)
         sums = running.running_sum(ranged, ["key"], order, "value", bucket=F.col(RANGE))
         return sums.where("fresh").select("key", "ts", "value", "running_sum"), ranged.groupBy("key").agg(F.sum("value").alias("value"))
 
-    stream = replay.read_replay(spark, f"{root}/chunks", SCHEMAS["keyed_readings"], files)
-    return run_with_carried_table(stream, root, "key long, value long", step)
+    stream = stream_table(spark, tables_dir, "keyed_readings", files_per_batch)
+    return none_late(*run_in_event_order(stream, work_dir(spark, "running_sum"), "ts", delay_ms, "key long, value long", step))
 
 
-def keyed_process(spark: SparkSession, tables_dir: str, chunks: int = 4) -> DataFrame:
+def keyed_process(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None, delay_ms: int | None = None) -> DataFrame:
     """Streamed: runs of negative readings per key, escalated by a timer when
-    still open after an hour, found by a function with its own state."""
-    root = work_dir(spark, "keyed_process")
-    timed = _replayed(spark, _valued(spark, tables_dir), root, chunks).withColumn("value", F.coalesce("value", F.lit(0)))
-    runs = process_keyed(timed, "key", "ts", ["ts", "value"], NegativeRuns(), NegativeRuns.SCHEMA, END_OF_INPUT_MS - 10_000)
-    run_until_done(runs.writeStream.format("parquet").option("path", f"{root}/out").option(
-        "checkpointLocation", f"{root}/checkpoint"))
-    return spark.read.parquet(f"{root}/out")
+    still open after an hour, found by a function with its own state.
+    ``delay_ms`` is as for ``running_sum``."""
+    readings = stream_table(spark, tables_dir, "keyed_readings", files_per_batch).where("value is not null")
+    return none_late(*process_keyed(readings, work_dir(spark, "keyed_process"), "key", "ts", ["ts", "value"],
+                                    NegativeRuns(), NegativeRuns.SCHEMA, delay_ms))
 
 
 def running_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -151,7 +134,7 @@ def side_output(spark: SparkSession, tables_dir: str) -> DataFrame:
     tagged = transforms.tag(_readings(spark, tables_dir), "side", F.col("value") < 0)
     path = work_dir(spark, "side_output")
     tagged.write.partitionBy("side").parquet(path)
-    back = spark.read.parquet(path)
+    back = read_back(spark, path, tagged.withColumn("side", F.col("side").cast("string")).schema)
     return back.select("key", "value", "ts", F.col("side").cast("boolean").alias("side"))
 
 

@@ -15,7 +15,7 @@ from eventide.functions import geo
 from eventide.functions.time import floor_ts, plus_seconds, seconds_between
 from eventide.operators import stateful, transforms
 from eventide.operators.scan import global_row_number
-from eventide.session import work_dir
+from eventide.session import read_back, work_dir
 from eventide.sources import replay
 from eventide.sources.tables import SCHEMAS, read_table, stream_table
 from eventide.streaming import state
@@ -174,7 +174,7 @@ def _run_stream(spark: SparkSession, root: str, df: DataFrame) -> DataFrame:
     writer = df.writeStream.format("parquet").outputMode("append").option("path", f"{root}/out").option(
         "checkpointLocation", f"{root}/checkpoint")
     run_until_done(writer)
-    return spark.read.parquet(f"{root}/out")
+    return read_back(spark, f"{root}/out", df.schema)
 
 
 def ride_durations(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -197,7 +197,7 @@ def ride_durations(spark: SparkSession, tables_dir: str, files_per_batch: int |
         batch.write.mode("overwrite").parquet(f"{root}/out/batch={batch_id}")
 
     run_until_done(pairs.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", f"{root}/checkpoint"))
-    return spark.read.parquet(f"{root}/out").drop("batch").dropDuplicates(["ride_id"])
+    return read_back(spark, f"{root}/out", pairs.schema).dropDuplicates(["ride_id"])
 
 
 def long_ride_alerts(spark: SparkSession, tables_dir: str, chunks: int = 4, limit_s: int = 7200) -> DataFrame:
@@ -216,8 +216,10 @@ def long_ride_alerts(spark: SparkSession, tables_dir: str, chunks: int = 4, limi
     late = starts.join(ends, (F.col("s_id") == F.col("e_id")) & in_time, "left_outer").where("e_id is null").select(
         F.col("s_id").alias("ride_id"), "taxi_id", "start_time")
     alerts = _run_stream(spark, root, late).where(F.col("ride_id") >= 0)
-    ended = _rides(spark, tables_dir).where(~F.col("is_start")).select("ride_id", F.lit(True).alias("has_end")).distinct()
-    return alerts.join(ended, "ride_id", "left").withColumn("has_end", F.coalesce("has_end", F.lit(False)))
+    ended = _rides(spark, tables_dir).where(~F.col("is_start")).groupBy("ride_id").agg(F.max("end_time").alias("end_time"))
+    found = alerts.join(ended, "ride_id", "left").withColumn("has_end", F.col("end_time").isNotNull())
+    # An END from before its START was not found by the stream, but such a ride isn't long.
+    return found.where(~F.col("has_end") | (F.col("end_time") > F.col("start_time"))).drop("end_time")
 
 
 def _run_ride_state(spark: SparkSession, tables_dir: str, name: str, fn, schema: str, chunks: int) -> DataFrame:
@@ -268,7 +270,7 @@ def key_by(spark: SparkSession, tables_dir: str, partitions: int | None = None)
     keyed = transforms.key_by(rows, "taxi_id", partitions)
     path = work_dir(spark, "key_by")
     keyed.write.partitionBy("part").parquet(path)
-    return spark.read.parquet(path).select("ride_id", "is_start", "taxi_id", "arrival_time", F.col("part").cast("int"))
+    return read_back(spark, path, keyed.schema).select("ride_id", "is_start", "taxi_id", "arrival_time", F.col("part").cast("int"))
 
 
 def row_guard(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -308,7 +310,7 @@ def replay_stream(spark: SparkSession, tables_dir: str, chunks: int = 4) -> Data
         "checkpointLocation", f"{root}/checkpoint")
     run_until_done(writer)
     cols = ["seq"] + [f.name for f in SCHEMAS["ride_events"].fields] + ["event_time"]
-    return spark.read.parquet(f"{root}/out").select(*cols)
+    return read_back(spark, f"{root}/out", stream.schema).select(*cols)
 
 
 def stream_view(spark: SparkSession, tables_dir: str, streaming: bool = False) -> DataFrame:

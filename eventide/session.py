@@ -14,6 +14,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -57,6 +58,20 @@ def stored(df: DataFrame, *parts: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in any file system that Spark reads."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
+def read_back(spark: SparkSession, path: str, schema: StructType | str, fmt: str = "parquet") -> DataFrame:
+    """What a job wrote below ``path``. A job without rows may have left no file, or no folder."""
+    nothing = spark.createDataFrame([], schema)
+    if not path_exists(spark, path):
+        return nothing
+    return spark.read.schema(nothing.schema).format(fmt).load(path).select(*nothing.columns)
+
+
 @contextmanager
 def own_database(spark: SparkSession) -> Iterator[str]:
     """A new database for one run's tables, dropped afterwards; tables of the user stay out of reach."""

@@ -70,16 +70,6 @@ def write_routes(
         )
 
 
-def read_folders(spark: SparkSession, path: str, fmt: str, schema=None, merge_schema: bool = False) -> DataFrame:
-    """Read back a partitioned folder tree (partition columns become columns)."""
-    r = spark.read.format(fmt)
-    if schema is not None:
-        r = r.schema(schema)
-    if merge_schema:
-        r = r.option("mergeSchema", "true")
-    return r.load(path)
-
-
 def csv_records(df: DataFrame, cols: Sequence[str], out: str = "value") -> DataFrame:
     """Each row as one headerless CSV record; a null field is stored empty."""
     return df.select(F.to_csv(F.struct(*[F.col(c) for c in cols])).alias(out))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators.scan import global_row_number
+from eventide.session import read_back
 
 ROWS_PER_FILE = 1_000_000
 
@@ -38,10 +39,11 @@ def write_replay_chunks(df: DataFrame, order: Sequence[Column], path: str, chunk
     files = max(1, math.ceil(df.count() / (chunks * ROWS_PER_FILE)))
     chunk = F.floor(F.spark_partition_id() / F.lit(files)).cast("int")
     staging = f"{path.rstrip('/')}_staging"
-    df.repartitionByRange(chunks * files, *order).withColumn("_chunk", chunk).write.partitionBy("_chunk").parquet(staging)
+    staged = df.repartitionByRange(chunks * files, *order).withColumn("_chunk", chunk)
+    staged.write.partitionBy("_chunk").parquet(staging)
     spark = df.sparkSession
     for i in range(chunks):
-        part = spark.read.parquet(staging).where(F.col("_chunk") == i).drop("_chunk")
+        part = read_back(spark, staging, staged.schema).where(F.col("_chunk") == i).drop("_chunk")
         part.repartition(files).write.mode("append").parquet(path)
         # Empty partitions leave no file, but micro-batches are cut by the number of files.
         for _ in range((i + 1) * files - len(spark.read.parquet(path).inputFiles()) if files > 1 else 0):

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+REPORT_INTERVAL_S = 1
 
 
 def start_with_state_partitions(writer: DataStreamWriter, partitions: int | None = None) -> StreamingQuery:
@@ -35,13 +36,19 @@ def run_until_done(writer: DataStreamWriter, state_partitions: int | None = None
     source-sized batches) and wait until it has processed everything.
 
     Raises if rows came too late for the watermark: Spark leaves them out
-    without an error, and the result would be incomplete.
+    without an error, and the result would be incomplete. A query only keeps
+    its latest reports, so they are read while it runs.
     """
     q = start_with_state_partitions(writer.trigger(availableNow=True), state_partitions)
-    q.awaitTermination()
+    dropped_by_batch: dict[int, int] = {}
+    ended = False
+    while not ended:
+        ended = q.awaitTermination(REPORT_INTERVAL_S)
+        for report in q.recentProgress:
+            dropped_by_batch[report.batchId] = sum(s.numRowsDroppedByWatermark for s in report.stateOperators)
     if q.exception() is not None:
         raise q.exception()
-    dropped = sum(s.numRowsDroppedByWatermark for p in q.recentProgress for s in p.stateOperators)
+    dropped = sum(dropped_by_batch.values())
     if dropped:
         raise RuntimeError(f"{dropped} rows arrived after the watermark had passed them")
     return q
