@@ -94,7 +94,7 @@ class ColumnAggregate:
     ``accumulate`` maps an input row to buffer contributions, one
     ``(name, kind, expr)`` per buffer field, where kind is sum, min or max.
     ``retract`` gives the contribution of a retracted row (defaults to the
-    negated sums, valid for sum buffers). Spark merges partial buffers across
+    negated sums); minima and maxima can't retract. Spark merges partial buffers across
     tasks; ``result`` turns the merged buffer into the value.
     """
 
@@ -105,6 +105,8 @@ class ColumnAggregate:
     def over(self, is_add: Column | None = None) -> Column:
         parts = self.accumulate()
         if is_add is not None:
+            if any(kind != "sum" for _, kind, _ in parts):
+                raise ValueError("only sums can take rows back; see operators.accumulators for other aggregates")
             back = self.retract() if self.retract else [(n, k, -e) for n, k, e in parts]
             back_map = {n: e for n, _, e in back}
             parts = [(n, k, F.when(is_add, e).otherwise(back_map[n])) for n, k, e in parts]

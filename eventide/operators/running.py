@@ -35,7 +35,7 @@ def running_reduce(
     """A left fold made of associative parts, e.g. ``{"s": ("sum", v), "t": ("max", ts)}``.
 
     The first row of a key folds to itself, as a reduce emits its first input
-    unchanged. Non-associative folds need ``fold_in_order`` instead.
+    unchanged. Other folds need ``streaming.process.fold_in_order``.
     """
     return prefix_scan(df, keys, _cols(order), specs, bucket)
 

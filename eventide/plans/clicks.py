@@ -7,18 +7,21 @@ scans over even ranges of time or an id bucket on ``visit_id``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.time import utc_day
 from eventide.operators import aggregates, changelog, stateful
 from eventide.operators.scan import RANGE, in_even_ranges
 from eventide.operators.windows import late_rows, quiet_gap_sessions
-from eventide.session import read_back, work_dir
+from eventide.session import path_exists, read_back, work_dir
 from eventide.sources import replay
 from eventide.sources.tables import SCHEMAS, read_table, stream_table
-from eventide.streaming import state, upsert
-from eventide.streaming.carried import run_with_carried_table
+from eventide.streaming import upsert
+from eventide.streaming.carried import none_late, run_with_carried_table
+from eventide.streaming.process import KeyContext, KeyedProcess, process_keyed
 from eventide.streaming.runner import run_until_done, run_with_retries
 from eventide.streaming.seen import all_first_seen, first_seen
 
@@ -42,9 +45,9 @@ def _unique_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _visits(spark, tables_dir).dropDuplicates(["visit_id"])
 
 
-def _day(time: F.Column) -> F.Column:
-    """Days since 1970."""
-    return F.floor(F.unix_micros(time) / (DAY_S * 1_000_000))
+def _id_range() -> Column:
+    """One of 4096 groups of visits; ids of about the same time share one."""
+    return F.pmod(F.floor(F.col("visit_id") / 1_000_000), F.lit(4096))
 
 
 def _visit_bucket():
@@ -77,7 +80,7 @@ def daily_active_users_stream(spark: SparkSession, tables_dir: str, chunks: int
     curve with its final row is drawn from them. Repeated clicks change nothing.
     """
     root = work_dir(spark, "daily_active_users_stream")
-    clicks = _replayed_clicks(spark, tables_dir, root, chunks, by_time=True).withWatermark("ctime", CLICK_DELAY)
+    clicks = _replayed_clicks(spark, tables_dir, root, chunks).withWatermark("ctime", CLICK_DELAY)
     users = clicks.groupBy(F.window("ctime", "1 day"), "user").agg(F.array(F.min("ctime"), F.max("ctime")).alias("times"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -120,26 +123,16 @@ FROM {view} GROUP BY user, window(ctime, '1 hour')
 """
 
 
-def _replayed_clicks(spark: SparkSession, tables_dir: str, root: str, chunks: int, by_time: bool) -> DataFrame:
-    """Page visits as a stream of chunks, in arrival order, or ``by_time`` with a
-    last click far in the future that closes all windows and timers."""
-    order = ["ctime", "visit_id"] if by_time else ["visit_id"]
-    files = replay.write_replay_chunks(_visits(spark, tables_dir), [F.col(c) for c in order], f"{root}/chunks", chunks,
+def _replayed_clicks(spark: SparkSession, tables_dir: str, root: str, chunks: int) -> DataFrame:
+    """Page visits as a stream of chunks by time, with a last click far in the future that closes all windows."""
+    files = replay.write_replay_chunks(_visits(spark, tables_dir), [F.col("ctime"), F.col("visit_id")], f"{root}/chunks", chunks,
                                        seq_col=None)
-    if by_time:
-        end = spark.createDataFrame([(-1, None, None)], "visit_id long, user string, url string").select(
-            "visit_id", "user", "url", F.lit(END_OF_INPUT).cast("timestamp").alias("ctime"))
-        replay.append_rows(end, f"{root}/chunks")
+    end = spark.createDataFrame([(-1, None, None)], "visit_id long, user string, url string").select(
+        "visit_id", "user", "url", F.lit(END_OF_INPUT).cast("timestamp").alias("ctime"))
+    replay.append_rows(end, f"{root}/chunks")
     return replay.read_replay(spark, f"{root}/chunks", SCHEMAS["page_visits"], files)
 
 
-def _unique_clicks(spark: SparkSession, tables_dir: str, root: str, chunks: int, by_time: bool) -> DataFrame:
-    """Replayed clicks, each visit once, however late a repeat comes; ``by_time``
-    with a watermark. The ids seen so far are the stream's state."""
-    unique = _replayed_clicks(spark, tables_dir, root, chunks, by_time).dropDuplicates(["visit_id"])
-    return unique.withWatermark("ctime", CLICK_DELAY) if by_time else unique
-
-
 def hourly_clicks_job(spark: SparkSession, tables_dir: str, chunks: int = 4) -> DataFrame:
     """Continuous query: clicks per user per closed hour window, as SQL over a
     streaming view, emitted in append mode once the watermark passes a window.
@@ -148,7 +141,8 @@ def hourly_clicks_job(spark: SparkSession, tables_dir: str, chunks: int = 4) ->
     the future closes the last windows and is removed from the result.
     """
     root = work_dir(spark, "hourly_clicks_job")
-    clicks = _unique_clicks(spark, tables_dir, root, chunks, by_time=True)
+    # The ids seen so far are the stream's state, so a visit counts once however late a repeat comes.
+    clicks = _replayed_clicks(spark, tables_dir, root, chunks).dropDuplicates(["visit_id"]).withWatermark("ctime", CLICK_DELAY)
     view = "clicks_stream_view"
     clicks.createOrReplaceTempView(view)
     counts = spark.sql(HOURLY_CLICKS_SPARK_SQL.format(view=view))
@@ -169,7 +163,7 @@ def clicks_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("user", "seq", "is_add", "clicks")
 
 
-def clicks_changelog_job(spark: SparkSession, tables_dir: str, chunks: int = 4) -> DataFrame:
+def clicks_changelog_job(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Streamed: running click count per user as a changelog; each click retracts
     the previous count and adds the new one (``seq`` = the user's click number).
     A table of counts is carried from one micro-batch to the next."""
@@ -180,11 +174,11 @@ def clicks_changelog_job(spark: SparkSession, tables_dir: str, chunks: int = 4)
         latest = counts.unionByName(changes.where("is_add").select("user", "clicks"))
         return changes, latest.groupBy("user").agg(F.max("clicks").alias("clicks"))
 
-    return run_with_carried_table(_unique_clicks(spark, tables_dir, root, chunks, by_time=False), root,
-                                  "user string, clicks long", step)
+    stream = stream_table(spark, tables_dir, "page_visits", files_per_batch)
+    return run_with_carried_table(stream, root, "user string, clicks long", step, ["visit_id"], _id_range())
 
 
-def changelog_upsert(spark: SparkSession, tables_dir: str, chunks: int = 4) -> DataFrame:
+def changelog_upsert(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Apply the per-user click changelog to a keyed table by upserts, one
     micro-batch at a time, and return the final table (user, clicks).
 
@@ -193,13 +187,14 @@ def changelog_upsert(spark: SparkSession, tables_dir: str, chunks: int = 4) -> D
     named by the batch id, so a replayed batch rewrites the same version.
     """
     root = work_dir(spark, "changelog_upsert")
-    clicks = _unique_clicks(spark, tables_dir, root, chunks, by_time=False)
+    clicks = stream_table(spark, tables_dir, "page_visits", files_per_batch)
     table = f"{root}/table"
     schema = "user string, clicks bigint"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         current = upsert.read_current(batch.sparkSession, table, schema, before=batch_id)
-        changes = changelog.continue_count_changelog(batch, current, ["user"], ["visit_id"], "clicks")
+        unique = first_seen(batch, batch_id, f"{root}/seen", ["visit_id"], _id_range())
+        changes = changelog.continue_count_changelog(unique, current, ["user"], ["visit_id"], "clicks")
         changes.persist()
         try:
             upsert.upsert_batch(changes, batch_id, table, ["user"], ["clicks"], ["seq"], schema)
@@ -215,14 +210,14 @@ def click_dedup_stream(spark: SparkSession, tables_dir: str, files_per_batch: in
     """Read clicks as a stream, drop repeated deliveries however late they come
     and write each visit once to a table (exactly once across restarts).
 
-    The ids written so far are looked up by the day of the click, so the
-    stream has no state that grows.
+    The ids written so far are looked up by ranges of ids, so the stream has
+    no state that grows.
     """
     root = work_dir(spark, "click_dedup_stream")
     clicks = stream_table(spark, tables_dir, "page_visits", files_per_batch)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        first_seen(batch, batch_id, root, ["visit_id"], _day(F.col("ctime")))
+        first_seen(batch, batch_id, root, ["visit_id"], _id_range())
 
     run_until_done(clicks.writeStream.foreachBatch(write).option("checkpointLocation", f"{root}/checkpoint"))
     return all_first_seen(spark, root, clicks.schema)
@@ -252,18 +247,34 @@ def quiet_key_count_batch(spark: SparkSession, tables_dir: str, timeout_s: int =
     return out.where("emit").select("user", F.col("ctime").alias("last_ctime"), F.col("count").alias("clicks"))
 
 
-def quiet_key_count_job(spark: SparkSession, tables_dir: str, chunks: int = 4, timeout_s: int = 60) -> DataFrame:
+class QuietCounts(KeyedProcess):
+    """Report a user's clicks so far, and the time of the last, whenever none follows within ``timeout_ms``."""
+
+    SCHEMA = "user string, last_ctime timestamp, clicks long"
+
+    def __init__(self, timeout_ms: int) -> None:
+        self.timeout_ms = timeout_ms
+
+    def on_row(self, row: Any, ctx: KeyContext) -> None:
+        clicks, _, due = ctx.state or (0, None, None)
+        if due is not None:
+            ctx.delete_timer(due)
+        ctx.state = (clicks + 1, row.ctime, row.ms + self.timeout_ms)
+        ctx.register_timer(row.ms + self.timeout_ms)
+
+    def on_timer(self, time_ms: int, ctx: KeyContext) -> None:
+        ctx.emit(ctx.key, ctx.state[1], ctx.state[0])
+
+
+def quiet_key_count_job(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None, timeout_s: int = 60,
+                        delay_ms: int = 6 * 3_600_000) -> DataFrame:
     """Streamed: a user's cumulative click count whenever the user then stays
-    quiet for ``timeout_s`` of event time. Per-user count and last click live
-    in state with an event-time timer per user; pending timers are flushed at
-    end of input by a far-future click."""
-    root = work_dir(spark, "quiet_key_count_job")
-    clicks = _unique_clicks(spark, tables_dir, root, chunks, by_time=True).where(
-        F.col("user").isNotNull() | (F.col("visit_id") < 0))
-    out = state.quiet_key_stream(clicks, timeout_s * 1000)
-    run_until_done(out.writeStream.format("parquet").option("path", f"{root}/out").option(
-        "checkpointLocation", f"{root}/checkpoint"))
-    return read_back(spark, f"{root}/out", out.schema).where(F.col("user").isNotNull())
+    quiet for ``timeout_s`` of event time, found by a function with a timer per
+    user. Clicks may come up to ``delay_ms`` late; repeats are dropped."""
+    clicks = stream_table(spark, tables_dir, "page_visits", files_per_batch).where("user is not null")
+    timed = clicks.select("user", "visit_id", "ctime", F.unix_millis("ctime").alias("ms"))
+    return none_late(*process_keyed(timed, work_dir(spark, "quiet_key_count_job"), "user", "ms", ["ctime", "visit_id"],
+                                    QuietCounts(timeout_s * 1000), QuietCounts.SCHEMA, delay_ms, ["visit_id", "ms"]))
 
 
 def late_rows_job(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -277,7 +288,7 @@ def late_rows_job(spark: SparkSession, tables_dir: str, files_per_batch: int | N
     root = work_dir(spark, "late_rows_job")
 
     def step(batch: DataFrame, latest: DataFrame) -> tuple[DataFrame, DataFrame]:
-        clicks = batch.dropDuplicates(["visit_id"]).select("visit_id", "user", "ctime").unionByName(latest, allowMissingColumns=True)
+        clicks = batch.select("visit_id", "user", "ctime").unionByName(latest, allowMissingColumns=True)
         ranged = in_even_ranges(clicks, [], ["visit_id"])
         tagged = late_rows(ranged, ["visit_id"], "ctime", 3600, 0.0, 1, bucket=F.col(RANGE))
         after = ranged.agg(F.max("ctime").alias("ctime")).select(F.lit(BEFORE_ALL_VISITS).alias("visit_id"), "ctime")
@@ -285,7 +296,7 @@ def late_rows_job(spark: SparkSession, tables_dir: str, files_per_batch: int | N
             "visit_id", "user", "ctime", "window_start", "watermark", "is_late"), after.where("ctime is not null")
 
     stream = stream_table(spark, tables_dir, "page_visits", files_per_batch)
-    tagged = run_with_carried_table(stream, root, "visit_id long, ctime timestamp", step)
+    tagged = run_with_carried_table(stream, root, "visit_id long, ctime timestamp", step, ["visit_id"], _id_range())
     tagged.where(~F.col("is_late")).groupBy("user", "window_start").agg(F.count(F.lit(1)).alias("clicks")).write.parquet(
         f"{root}/on_time_counts")
     return tagged.where("is_late").select("visit_id", "user", "ctime", "window_start", "watermark")

@@ -122,17 +122,17 @@ def process_rows(
 
 def process_keyed(
     stream: DataFrame, root: str, key: str, time_ms: str, order: Sequence[str], process: KeyedProcess, schema: str,
-    delay_ms: int | None = None,
+    delay_ms: int | None = None, unique_by: Sequence[str] = (),
 ) -> tuple[DataFrame, DataFrame]:
     """Run ``process`` over a stream whose rows may come in any order; returns its rows and the late input rows.
 
     ``delay_ms`` is how much later than ``time_ms`` (epoch milliseconds) a row
-    may come, None for any time. The result doesn't depend on how the stream is
+    may come, None for any time; repeats by ``unique_by`` are dropped. The result doesn't depend on how the stream is
     cut into micro-batches.
     """
     kept = StructType([stream.schema[key], StructField("_kept", BinaryType())])
     return run_in_event_order(stream, root, time_ms, delay_ms, kept,
-                              lambda rows, before, passed: process_rows(rows, before, key, time_ms, order, process, schema, passed))
+                              lambda rows, before, passed: process_rows(rows, before, key, time_ms, order, process, schema, passed), unique_by)
 
 
 class Fold(KeyedProcess):

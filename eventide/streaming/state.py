@@ -144,62 +144,3 @@ def match_rides_stream(events: DataFrame, fn, schema: str) -> DataFrame:
                          F.col("passenger_cnt").cast("int").alias("passenger_cnt"), "event_time")
     return cols.groupBy("ride_id").applyInPandasWithState(fn, schema, RIDE_STATE, "append",
                                                           GroupStateTimeout.EventTimeTimeout)
-
-
-QUIET_SCHEMA = "user string, last_ctime timestamp, clicks long"
-QUIET_STATE = ("clicks long, last_us long, last_emitted boolean, pending_us array<long>")
-
-
-def quiet_key_state(timeout_ms: int):
-    """State function emitting a user's cumulative count when the user goes quiet.
-
-    State holds the count, the last click and whether it was emitted, plus
-    clicks that wait until the watermark passes them (they may still arrive
-    out of order). Ready clicks are taken in order of time; a click
-    more than the timeout after the last one emits the last one. A timer at
-    ``last + timeout`` emits the last click once the watermark shows that no
-    click within the timeout can still come; end of input flushes it.
-    """
-    limit = timeout_ms * 1000
-
-    def fn(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            count, last, emitted, p_us = state.get
-            us = list(p_us)
-        else:
-            count, last, emitted, us = 0, None, True, []
-        if not state.hasTimedOut:
-            for chunk in chunks:
-                us.extend((chunk["ctime"].astype("datetime64[us]").astype("int64")).tolist())
-        wm = state.getCurrentWatermarkMs() * 1000
-        t = np.array(us, dtype="int64")
-        ready = t <= wm
-        out_t, out_n = [], []
-        if ready.any():
-            clicks = np.sort(t[ready])
-            if last is not None and not emitted:
-                clicks = np.concatenate([[last], clicks])
-                count -= 1
-            quiet = np.flatnonzero(np.diff(clicks) > limit)
-            out_t, out_n = clicks[quiet].tolist(), (count + 1 + quiet).tolist()
-            count, last, emitted = count + len(clicks), int(clicks[-1]), False
-        if last is not None and not emitted and wm >= last + limit:
-            out_t.append(last)
-            out_n.append(count)
-            emitted = True
-        keep = ~ready
-        state.update((count, last, emitted, t[keep].tolist()))
-        due = [x for x in ([int(t[keep].min())] if keep.any() else []) + ([] if emitted else [last + limit])]
-        if due:
-            state.setTimeoutTimestamp(min(due) // 1000 + 1)
-        if out_t:
-            yield pd.DataFrame({"user": key[0], "last_ctime": pd.to_datetime(out_t, unit="us"),
-                                "clicks": np.array(out_n, dtype="int64")})
-
-    return fn
-
-
-def quiet_key_stream(clicks: DataFrame, timeout_ms: int) -> DataFrame:
-    """Inactivity counts per user over a click stream watermarked on ``ctime``."""
-    return clicks.select("user", "ctime").groupBy("user").applyInPandasWithState(
-        quiet_key_state(timeout_ms), QUIET_SCHEMA, QUIET_STATE, "append", GroupStateTimeout.EventTimeTimeout)
