@@ -25,13 +25,15 @@ from eventide.sources.tables import read_table
 
 GRAM_BYTES = 3
 BUCKET_BITS = 14
-TRAINING_DOCS = 20_000  # labelled documents that the trigram model is fitted on, about
+TRAINING_DOCS = 5_000  # labelled documents of each language that the trigram model is fitted on, about
 LEAST_GRAMS = 30  # a text of fewer trigrams is not counted as evidence for other pages
 TEXT_WEIGHT = 1 / 3  # neighbouring trigrams share letters
 SMOOTHING = 5.0
+# Under these second levels of countries, as in co.uk, domains have three parts.
+SHARED_SUFFIX = r"\.(ac|co|com|edu|gob|gov|go|gouv|ne|net|or|org)\.[a-z]{2}$"
 
 HIDDEN = re.compile(r"<!--.*?-->|<(script|style)\b.*?</\1\s*>|<[^>]*>", re.S | re.I)
-DECLARED = re.compile(r"<html\b[^>]*?\blang\s*=\s*[\"']?([a-zA-Z]{2,3})", re.I)
+DECLARED = re.compile(r"<html\b[^>]*?(?<![\w:-])lang\s*=\s*[\"']?([a-zA-Z]{2,3})", re.I)
 
 
 @dataclass
@@ -51,12 +53,16 @@ def _buckets(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def fit_trigrams(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", training_docs: int = TRAINING_DOCS) -> TrigramModel:
-    """Fit the model on a sample of about ``training_docs`` labelled texts, chosen by hash."""
+    """Fit the model on a sample of about ``training_docs`` labelled texts per language, chosen by hash.
+
+    Every label that occurs is in the model; without any, it has no languages.
+    """
     labelled = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(
         F.col(lang_col).cast("string").alias("lang"), F.col(text_col).cast("string").alias("text")
     )
-    share = min(1.0, training_docs / max(labelled.count(), 1))
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20))
+    share = labelled.groupBy("lang").agg((training_docs / F.count(F.lit(1))).alias("share"))
+    chosen = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.col("share") * (1 << 20)
+    sample = labelled.join(stored(share, "languages"), "lang").where(chosen).select("lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -110,6 +116,10 @@ def identify_languages(
     nothing: an empty or null page is judged by its host. Other columns are ignored.
     """
     shared_root(pages.sparkSession)
+    if not model.languages:
+        unknown = [F.lit(None).cast(kind).alias(name) for name, kind in
+                   (("lang", "string"), ("confidence", "double"), ("text_lang", "string"), ("declared", "string"))]
+        return pages.select(F.col(id_col).cast("long").alias("page_id"), F.col(url_col).cast("string").alias("url"), *unknown)
     languages = range(len(model.languages))
     shared = pages.sparkSession.sparkContext.broadcast(model)
 
@@ -128,7 +138,8 @@ def identify_languages(
     scored = rows.mapInArrow(score, "page_id long, url string, declared string, best int, scores array<double>")
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//(?:[^/@]*@)?([^/:?#]*)", 1))
     scored = scored.withColumn("host", host).withColumns({
-        "domain": F.substring_index("host", ".", -2), "suffix": F.substring_index("host", ".", -1), "everywhere": F.lit(0),
+        "domain": F.when(F.col("host").rlike(SHARED_SUFFIX), F.substring_index("host", ".", -3)).otherwise(F.substring_index("host", ".", -2)),
+        "suffix": F.substring_index("host", ".", -1), "everywhere": F.lit(0),
     }).checkpoint()
     scored = _with_counts(scored, ["everywhere", "suffix", "declared", "domain", "host"], languages)
 

@@ -26,6 +26,7 @@ MAX_LOST_SHARE = 0.5
 MAX_SYMBOLS_PER_WORD = 0.25
 MAX_SHOUTED_SHARE = 0.7
 SENTENCE_WORDS = 8  # a line of so many words must stand in a passage that ends a sentence somewhere
+MENU_WORDS, MENU_LINES = 3, 8  # so many lines in a row of so few words, without a sentence's end, are a menu
 WRAPPED_SHARE = 0.75  # a line this close to its paragraph's width can run on into the next
 
 # Phrases that mark a short line as boilerplate of a web page.
@@ -95,6 +96,16 @@ def _passages(text: np.ndarray, line_words: np.ndarray, width: np.ndarray, close
     return np.concatenate([[0], np.cumsum(~runs_on)])[: len(text)]
 
 
+def _menus(text: np.ndarray, filled: np.ndarray, short: np.ndarray) -> np.ndarray:
+    """Lines of menus with one entry a line: many ``short`` lines in a row, blank ones left out."""
+    at = np.flatnonzero(filled)
+    begins = np.concatenate([[True], (text[at][1:] != text[at][:-1]) | (short[at][1:] != short[at][:-1])])[: len(at)]
+    run = np.cumsum(begins) - 1
+    found = np.zeros(len(text), dtype=bool)
+    found[at] = short[at] & (np.bincount(run)[run] >= MENU_LINES if len(at) else False)
+    return found
+
+
 def _judge(data: np.ndarray, bounds: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
     """Counts and verdicts for the texts between ``bounds``; start, end and verdict of their lines."""
     words = split_words(data, bounds)
@@ -105,7 +116,7 @@ def _judge(data: np.ndarray, bounds: np.ndarray) -> tuple[dict[str, np.ndarray],
     start = np.unique(np.concatenate([bounds[:-1][np.diff(bounds) > 0], breaks + 1]))
     start = start[start < len(data)]
     text = np.searchsorted(bounds, start, side="right") - 1
-    stop = np.append(start[1:], len(data))
+    stop = np.append(start[1:], len(data))[: len(start)]
     stop = stop - ((data[stop - 1] == 10) if len(stop) else 0)
 
     first, last = np.searchsorted(words.start, start), np.searchsorted(words.start, stop)
@@ -140,12 +151,14 @@ def _judge(data: np.ndarray, bounds: np.ndarray) -> tuple[dict[str, np.ndarray],
         | ((loud[last] - loud[first] > MAX_SHOUTED_SHARE * line_words) & (line_words >= 3))
         | ((sentences == 0) & (line_words >= SENTENCE_WORDS))
     )
+    failed |= _menus(text, filled, filled & (line_words <= MENU_WORDS) & (ended[last] == ended[first]))
     lowered = data.tobytes().lower()
     for phrase in BOILERPLATE:
         found = lowered.find(phrase)
         while found >= 0:
             line = np.searchsorted(start, found, side="right") - 1
-            failed[line] |= line_words[line] <= BOILERPLATE_WORDS
+            # The texts follow one another, and a phrase must not begin in one and end in the next.
+            failed[line] |= line_words[line] <= BOILERPLATE_WORDS and found + len(phrase) <= stop[line]
             found = lowered.find(phrase, found + 1)
 
     chars = letters[stop] - letters[start]
@@ -164,6 +177,7 @@ def clean_lines(docs: DataFrame, text_col: str = "text", out_col: str = "quality
     Keeps all rows and columns; ``text_col`` has the lines that are left, and
     ``out_col`` (replaced if it exists) the counts over the whole text and the
     verdict ``kept``. A null text stays null, counts as empty and is rejected.
+    Each row is judged by itself, so repeated rows and ids get equal verdicts.
     """
     docs = docs.drop(out_col)
     at = docs.columns.index(text_col)

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from llm_rows import SCHEMA, make_docs, odd_texts, prose
 
 import corpus_pipeline
@@ -85,6 +86,16 @@ def test_mixture_repeats_documents_near_the_targets(spark):
     assert mix_sources(spark.createDataFrame([], SCHEMA)).collect() == []
 
 
+def test_small_sources_come_near_their_targets(spark):
+    sizes = [5 + (k * k) % 90 for k in range(600)]
+    docs = make_docs(spark, ["w " * (n - 1) + f"x{k}" for k, n in enumerate(sizes)], source=lambda i: None if i % 12 == 0 else f"s{i % 12}")
+    taken = Counter()
+    for r in mix_sources(docs.withColumn("doc_id", F.when(F.col("doc_id") % 3 > 0, F.col("doc_id")))).collect():
+        taken[r.source] += len(r.text.split())
+    for r in source_targets(docs).collect():
+        assert abs(taken[r.source] - r.target) <= max(sizes)
+
+
 def page(body):
     return f"<!DOCTYPE html><html lang='en'><head><title>T</title><script>var a='</p>';</script></head><body>{body}</body></html>"
 
@@ -130,6 +141,18 @@ def test_language_model_on_held_out_documents(spark):
     assert np.mean(np.array(model.languages)[best] == np.array(held_out["lang"].to_pylist())) > 0.97
 
 
+def test_rare_languages_and_none(spark):
+    texts = [(f"the of and with this that {k}", "en") for k in range(400)] + [("ett svenska och att det", "sv"), (None, "da"), ("x", None)]
+    labelled = spark.createDataFrame(texts, "text string, lang string")
+    assert fit_trigrams(labelled, training_docs=20).languages == ["en", "sv"]
+    pages = spark.createDataFrame([(1, "http://a.example.co.uk", "<html data-lang=en lang=sv>")] * 2 + [(None, None, None)], "page_id long, url string, html string")
+    unlabelled = identify_languages(pages, fit_trigrams(labelled.where("lang is null")))
+    assert [r.lang for r in unlabelled.collect()] == [None] * 3
+    known = identify_languages(pages, fit_trigrams(labelled))
+    assert unlabelled.columns == known.columns and {(r.page_id, r.declared) for r in known.collect()} == {(1, "sv"), (None, None)}
+    assert identify_languages(pages.limit(0), fit_trigrams(labelled)).collect() == []
+
+
 def test_languages_follow_all_evidence(spark):
     texts = [("fr", "le la les une dans pour que avec " * 9), ("en", "the of and with this that from is " * 9)]
     model = fit_trigrams(spark.createDataFrame([(t, lang) for lang, t in texts] * 3, "text string, lang string"))
@@ -158,3 +181,17 @@ def test_pipeline_stages(spark, tmp_path):
     out = corpus_pipeline.run(spark, str(tmp_path))
     assert out.columns == ["doc_id", "text", "lang", "source", "n_chars", "shard"]
     assert {r.doc_id for r in out.collect()} <= {*range(n)}
+
+
+def test_pipeline_keeps_odd_rows_whole(spark, tmp_path):
+    same, other = prose(90, 120), prose(91, 120)
+    rows = [(None, same, "en", None, 1, "q"), (None, other, "en", None, 1, "q"), (7, same + " more", "en", "s", 1, "q"), (8, prose(92, 120), None, "s", 1, "q"),
+            (8, prose(92, 120), None, "s", 1, "q"), (8, prose(93, 120), "en", "s", 1, "q"), (9, None, None, None, None, None), (10, "", "", "", 0, "")]
+    docs = spark.createDataFrame(rows, SCHEMA + ", quality string")
+    cleaned = corpus_pipeline.quality_rules(spark, docs, str(tmp_path))
+    assert cleaned.columns == docs.columns and cleaned.count() == 6
+    kept = corpus_pipeline.near_dedup(spark, cleaned, str(tmp_path))
+    assert kept.columns == docs.columns and sorted(r.text[:40] for r in kept.collect()) == sorted(t[:40] for t in (same, other, prose(92, 120), prose(93, 120)))
+    docs.limit(0).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
