@@ -13,7 +13,7 @@ from llm_rows import SCHEMA, make_docs, odd_texts, prose
 
 import corpus_pipeline
 from eventide.llm import sharding
-from eventide.llm.html_extraction import extract_main_text, main_text, match_trees, parse
+from eventide.llm.html_extraction import extract_main_text, main_text, match_trees, page_blocks, parse
 from eventide.llm.language import fit_trigrams, identify_languages, text_scores
 from eventide.llm.mixing import mix_sources, source_targets
 from eventide.llm.sharding import shard_by_size, with_shard
@@ -125,7 +125,30 @@ def test_main_text_of_pages(spark):
     ("<body><main class='widget'><article>Story</article><div id='comments'><article>Me too</article></div></main>", "Story"),
 ])
 def test_names_of_wrappers_do_not_hide_the_article(html, text):
-    assert main_text(parse(html)) == text
+    assert main_text(page_blocks(parse(html))) == text
+
+
+@pytest.mark.parametrize("html, text", [
+    ("<body><form id=aspnetForm><div class=menu>Home</div><div><p>A long story</div></form>", "A long story"),
+    ("<body><form><article>Story</article></form>", "Story"),
+    ("<body><article>Story</article><form><p>Write to us</form>", "Story"),
+    ("<body><button class=top>Up<article>Story</article>", "Story"),
+    ("<body><article>Story<div class='comment-section'>Me too</div></article><div class='user-comments'>And me</div>", "Story"),
+    ("<body><div class='post has-comments'>Story</div>", "Story"),
+])
+def test_forms_buttons_and_comments(html, text):
+    assert main_text(page_blocks(parse(html))) == text
+
+
+def test_wrappers_of_layouts(spark):
+    """An empty first page, two layouts on a host, and the same box in every article."""
+    news = "<div id=top>Our site</div><div class=text><p>News {0} came.</div>"
+    story = "<main><div class=box>Read our guide</div><div class=part>Story {0} began.</div></main><div id=end>Bye</div>"
+    pages = [(0, ""), *((k, page(news.format(k))) for k in range(1, 6)), *((k, page(story.format(k))) for k in range(6, 12)), (12, None)]
+    rows = spark.createDataFrame([(k, "http://a.example/x", html) for k, html in pages], "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in extract_main_text(rows).collect()}
+    assert got == {0: "", 12: "", **{k: f"News {k} came." for k in range(1, 6)}, **{k: f"Story {k} began." for k in range(6, 12)}}
+    assert extract_main_text(rows.limit(0)).collect() == []
 
 
 def test_tree_matching_keeps_order():
