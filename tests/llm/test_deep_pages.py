@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from eventide.llm.html_extraction import main_text, match_trees, parse
+from eventide.llm.html_extraction import main_text, match_trees, page_blocks, parse
 
 
 def test_thousands_of_unclosed_sections_lose_no_text():
