@@ -40,7 +40,7 @@ def _seeds(codes: np.ndarray) -> Iterator[np.ndarray]:
         yield mix(out)
 
 
-class TestItems:
+class ItemBlock:
     """A block of test items: their words and the positions of all their seeds."""
 
     def __init__(self, ids: pa.Array, texts: pa.Array) -> None:
@@ -127,7 +127,7 @@ class TestItems:
         return text[held], item[held], (first - bounds[text])[held], total[held], sizes[held]
 
 
-def _blocks(items: DataFrame, id_col: str, text_col: str, block_bytes: int) -> Iterator[TestItems]:
+def _blocks(items: DataFrame, id_col: str, text_col: str, block_bytes: int) -> Iterator[ItemBlock]:
     """The test items in blocks of bounded size, one at a time on the driver."""
     ids, texts, size = [], [], 0
     for row in items.select(F.col(id_col).cast("long"), F.col(text_col).cast("string")).toLocalIterator():
@@ -135,13 +135,13 @@ def _blocks(items: DataFrame, id_col: str, text_col: str, block_bytes: int) -> I
         texts.append(row[1])
         size += len(row[1] or "") + 1
         if size >= block_bytes:
-            yield TestItems(pa.array(ids, pa.int64()), pa.array(texts, pa.string()))
+            yield ItemBlock(pa.array(ids, pa.int64()), pa.array(texts, pa.string()))
             ids, texts, size = [], [], 0
     if ids:
-        yield TestItems(pa.array(ids, pa.int64()), pa.array(texts, pa.string()))
+        yield ItemBlock(pa.array(ids, pa.int64()), pa.array(texts, pa.string()))
 
 
-def _scan(column: pa.Array, items: TestItems, first_only: bool = False) -> Iterator[tuple[np.ndarray, ...]]:
+def _scan(column: pa.Array, items: ItemBlock, first_only: bool = False) -> Iterator[tuple[np.ndarray, ...]]:
     data, bounds = utf8_column(column)
     for i, j in chunks(bounds):
         words = split_words(data[bounds[i] : bounds[j]], bounds[i : j + 1] - bounds[i], lower=True)
