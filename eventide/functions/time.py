@@ -32,12 +32,6 @@ def floor_ts(ts: Column | str, seconds: float) -> Column:
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(step)))
 
 
-def floor_ms(ms: Column | str, millis: int) -> Column:
-    """Floor epoch milliseconds to a multiple of ``millis``."""
-    c = _c(ms)
-    return c - F.pmod(c, F.lit(millis))
-
-
 def utc_day(ts: Column | str) -> Column:
     """The UTC calendar day of a timestamp, as a date."""
     return F.date_from_unix_date(F.floor(F.unix_micros(_c(ts)) / F.lit(86_400_000_000)).cast("int"))

@@ -86,18 +86,6 @@ def top2_changelog(
     return exploded.select(*keys, "seq", "_c.is_add", "_c.rank", f"_c.{out}")
 
 
-def fold_changelog(changes: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """Fold adds and retracts into the live rows: a (key, value) row is live when
-    it was added more often than retracted. Order-free, so it is a plain
-    aggregate."""
-    net = changes.groupBy(*keys, *values).agg(
-        F.sum(F.when(F.col("is_add"), F.lit(1)).otherwise(F.lit(-1))).alias("_net")
-    )
-    return net.where(F.col("_net") > 0).select(
-        *keys, *values, F.explode(F.sequence(F.lit(1), F.col("_net").cast("int"))).alias("_n")
-    ).drop("_n")
-
-
 def continue_count_changelog(
     new_rows: DataFrame, counts: DataFrame, keys: Sequence[str], order: Sequence[str], count_col: str = "clicks",
 ) -> DataFrame:

@@ -53,11 +53,6 @@ def tag(df: DataFrame, name: str, predicate: Column) -> DataFrame:
     return df.withColumn(name, F.coalesce(predicate, F.lit(False)))
 
 
-def split_by_tag(df: DataFrame, tag_col: str) -> dict[str, DataFrame]:
-    """Main and side outputs of one tagged DataFrame."""
-    return {"main": df.where(~F.col(tag_col)).drop(tag_col), "side": df.where(F.col(tag_col)).drop(tag_col)}
-
-
 def observe_rows(df: DataFrame, name: str = "rows_seen") -> tuple[DataFrame, Observation]:
     """Count rows as they pass, across all tasks, without changing them.
 

@@ -27,23 +27,6 @@ def with_window(df: DataFrame, time_col: str, seconds: int, start: str = "window
     return out
 
 
-def tumbling_agg(
-    df: DataFrame, keys: Sequence[str | Column], time_col: str, seconds: int, aggs: dict[str, Column]
-) -> DataFrame:
-    """Aggregate per key and tumbling window; adds ``window_start`` and ``window_end``.
-
-    Uses Spark's ``window`` grouping so the same code serves a watermarked
-    stream in append mode (each window emitted once, after it closes).
-    """
-    win = F.window(time_col, f"{seconds} seconds")
-    grouped = df.groupBy(*keys, win.alias("_w")).agg(*[e.alias(n) for n, e in aggs.items()])
-    names = [k if isinstance(k, str) else None for k in keys]
-    return grouped.select(
-        *[n for n in names if n], F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"),
-        *aggs.keys(),
-    )
-
-
 def window_min_by(
     df: DataFrame, keys: Sequence[str], time_col: str, seconds: int, value: str, order: Sequence[str], fields: Sequence[str],
     latest_on_tie: bool = True,
@@ -71,8 +54,7 @@ def window_process(
     """Hand each key's window to aggregate expressions along with its bounds.
 
     ``fn_aggs`` are aggregate expressions evaluated over the window's rows;
-    the result carries ``window_start`` and ``window_end``. For logic that
-    needs all rows at once use ``grouped_window_apply``.
+    the result carries ``window_start`` and ``window_end``.
     """
     w = with_window(df, time_col, seconds)
     out = w.groupBy(*keys, "window_start").agg(*[e.alias(n) for n, e in fn_aggs.items()])
@@ -81,19 +63,6 @@ def window_process(
     )
 
 
-def grouped_window_apply(
-    df: DataFrame, keys: Sequence[str], time_col: str, seconds: int, fn, schema: str
-) -> DataFrame:
-    """Run a pandas function over all rows of each (key, window).
-
-    ``fn(pdf)`` receives the window's rows with ``window_start`` and
-    ``window_end`` columns and returns zero or more rows. A window is one
-    group, so this is for windows of bounded size.
-    """
-    w = with_window(df, time_col, seconds, end="window_end")
-    return w.groupBy(*keys, "window_start").applyInPandas(fn, schema)
-
-
 def late_rows(
     df: DataFrame,
     arrival_order: Sequence[str],

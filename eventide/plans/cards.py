@@ -16,6 +16,7 @@ from eventide.operators.scan import RANGE, in_even_ranges
 from eventide.session import work_dir
 from eventide.sources.tables import read_table, stream_table
 from eventide.streaming.carried import Passed, none_late, run_in_event_order
+from eventide.streaming.runner import delivered
 
 DAY_MS = 86_400_000
 
@@ -24,14 +25,15 @@ def _transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "card_transactions")
 
 
-def assign_event_time(spark: SparkSession, tables_dir: str, streaming: bool = False) -> DataFrame:
-    """Event time from epoch-millisecond stamps; on a stream also a zero-delay watermark."""
-    if streaming:
-        src = stream_table(spark, tables_dir, "card_transactions")
-    else:
-        src = _transactions(spark, tables_dir)
-    out = src.select("account_id", "amount", millis_to_ts("ts").alias("event_time"))
-    return out.withWatermark("event_time", "0 seconds") if streaming else out
+def event_time_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments as a stream with event time from their epoch-millisecond stamps and a watermark without delay."""
+    payments = stream_table(spark, tables_dir, "card_transactions")
+    return payments.select("account_id", "amount", millis_to_ts("ts").alias("event_time")).withWatermark("event_time", "0 seconds")
+
+
+def assign_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What ``event_time_stream`` delivers to a table. Only steps that keep state drop late rows, so none is lost."""
+    return delivered(event_time_stream(spark, tables_dir), work_dir(spark, "assign_event_time"))
 
 
 def time_math_fns(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from eventide.session import read_back, work_dir
 from eventide.sources import replay
 from eventide.sources.tables import SCHEMAS, read_table, stream_table
 from eventide.streaming import state
-from eventide.streaming.runner import run_until_done
+from eventide.streaming.runner import delivered, run_until_done
 
 
 def _rides(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -313,25 +313,19 @@ def replay_stream(spark: SparkSession, tables_dir: str, chunks: int = 4) -> Data
     return read_back(spark, f"{root}/out", stream.schema).select(*cols)
 
 
-def stream_view(spark: SparkSession, tables_dir: str, streaming: bool = False) -> DataFrame:
-    """Register events as a view, select busy START rows in SQL, drop the view.
-
-    With ``streaming=True`` the view is over a stream of the table and the
-    result is a streaming DataFrame.
-    """
-    if streaming:
-        src = stream_table(spark, tables_dir, "ride_events")
-    else:
-        src = _rides(spark, tables_dir)
+def busy_starts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ride events registered as a view over a stream, busy START rows selected in SQL, and the result turned back into a stream."""
     view = "ride_events_view"
-    src.createOrReplaceTempView(view)
+    stream_table(spark, tables_dir, "ride_events").createOrReplaceTempView(view)
     try:
-        out = spark.sql(
-            f"SELECT ride_id, taxi_id, passenger_cnt FROM {view} WHERE is_start AND passenger_cnt > 2"
-        )
+        return spark.sql(f"SELECT ride_id, taxi_id, passenger_cnt FROM {view} WHERE is_start AND passenger_cnt > 2")
     finally:
         spark.catalog.dropTempView(view)
-    return out
+
+
+def stream_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What ``busy_starts_stream`` delivers to a table."""
+    return delivered(busy_starts_stream(spark, tables_dir), work_dir(spark, "stream_view"))
 
 
 # --- reference SQL (DuckDB; tables as views under their names) --------------

@@ -5,20 +5,49 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.operators.joins import rule_pattern_match
-from eventide.sources.tables import read_table
+from eventide.operators.joins import continue_rule_match, rule_pattern_match
+from eventide.session import work_dir
+from eventide.sources.tables import read_table, stream_table
+from eventide.streaming.carried import Passed, none_late, run_in_event_order
 
 
-def shape_rule_match_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per colour and rule, pair every item of the rule's first shape with the
-    next item of its second shape, under the rule version active at each item."""
-    items = read_table(spark, tables_dir, "shape_items").dropDuplicates(["item_id"]).where(
-        F.col("color.value").isNotNull()
-    ).select("item_id", F.col("color.value").alias("color"), F.col("shape.value").alias("shape"), "ts")
-    rules = read_table(spark, tables_dir, "shape_rules").select(
+def _rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "shape_rules").select(
         "name", F.col("first.value").alias("first"), F.col("second.value").alias("second"), "valid_from")
-    out = rule_pattern_match(items, rules, "color", "shape", "ts", "item_id")
-    return out.select("color", F.col("name").alias("rule"), "first_item", "first_ts", "second_item", "second_ts")
+
+
+def _items(items: DataFrame) -> DataFrame:
+    return items.where(F.col("color.value").isNotNull()).select(
+        "item_id", F.col("color.value").alias("color"), F.col("shape.value").alias("shape"), "ts")
+
+
+def _named(pairs: DataFrame) -> DataFrame:
+    return pairs.select("color", F.col("name").alias("rule"), "first_item", "first_ts", "second_item", "second_ts")
+
+
+def shape_rule_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Batch form of the match over the whole table."""
+    items = _items(read_table(spark, tables_dir, "shape_items").dropDuplicates(["item_id"]))
+    return _named(rule_pattern_match(items, _rules(spark, tables_dir), "color", "shape", "ts", "item_id"))
+
+
+def shape_rule_match_job(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None, delay_ms: int = 60_000) -> DataFrame:
+    """Streamed: per colour and rule, pair every item of the rule's first shape with the
+    next item of its second shape, under the rule version active at each item.
+
+    The rules are read again for every micro-batch, so new versions take effect
+    while the stream runs. Items that wait for their second shape are carried
+    on, also when their rule is replaced. Items may come up to ``delay_ms`` out of
+    order, and repeats at any time.
+    """
+    stream = _items(stream_table(spark, tables_dir, "shape_items", files_per_batch)).withColumn("ms", F.unix_millis("ts"))
+
+    def step(items: DataFrame, waiting: DataFrame, _: Passed) -> tuple[DataFrame, DataFrame]:
+        pairs, left = continue_rule_match(items.drop("ms"), _rules(items.sparkSession, tables_dir), waiting, "color", "shape", "ts", "item_id")
+        return _named(pairs), left
+
+    return none_late(*run_in_event_order(stream, work_dir(spark, "shape_rule_match_job"), "ms", delay_ms,
+                                         "color string, name string, ts timestamp, item_id long", step, ["item_id", "ms"]))
 
 
 SHAPE_RULE_MATCH_JOB_SQL = """

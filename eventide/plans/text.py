@@ -3,7 +3,7 @@ lateral table function and integer parsing with a quarantine.
 
 Words are lower-cased (full Unicode) and split on runs of characters other
 than ASCII letters, digits and underscore. Common words are hot keys, so the
-running count per word is split by ranges of ``line_id``.
+running count per word is split into even ranges.
 """
 
 from __future__ import annotations
@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 
 from eventide.functions import udfs
 from eventide.operators import aggregates, running
+from eventide.operators.scan import RANGE, in_even_ranges
 from eventide.session import work_dir
 from eventide.sources import text as text_io
 from eventide.sources.tables import read_table
 
-LINE_BUCKET = 1_000
-
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "text_lines")
@@ -27,8 +26,8 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def word_occurrences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running count per word at every occurrence, in (line_id, pos) order."""
     occ = aggregates.explode_words(_lines(spark, tables_dir), "value", keep=["line_id"])
-    bucket = F.floor(F.col("line_id") / F.lit(LINE_BUCKET))
-    counted = running.running_count(occ, ["word"], [F.col("line_id"), F.col("pos")], bucket=bucket)
+    ranged = in_even_ranges(occ, ["word"], ["line_id", "pos"])
+    counted = running.running_count(ranged, ["word"], [F.col("line_id"), F.col("pos")], bucket=F.col(RANGE))
     return counted.select("line_id", F.col("pos").cast("int"), "word", "count")
 
 

@@ -5,9 +5,11 @@ from __future__ import annotations
 import time
 from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from eventide.session import read_back
+
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 REPORT_INTERVAL_S = 1
 
@@ -54,6 +56,12 @@ def run_until_done(writer: DataStreamWriter, state_partitions: int | None = None
     return q
 
 
+def delivered(stream: DataFrame, root: str) -> DataFrame:
+    """Run a stream without further steps to the end of input; returns what its file sink has committed below ``root``."""
+    run_until_done(stream.writeStream.format("parquet").option("path", f"{root}/out").option("checkpointLocation", f"{root}/checkpoint"))
+    return read_back(stream.sparkSession, f"{root}/out", stream.schema)
+
+
 def run_with_retries(
     start: Callable[[], StreamingQuery], attempts: int = 3, delay_s: float = 5.0, sleep=time.sleep
 ) -> StreamingQuery:

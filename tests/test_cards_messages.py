@@ -54,7 +54,7 @@ def test_fraud_stream_equals_batch(spark, chunks):
 
 
 def test_assign_event_time_stream_has_watermark(spark):
-    s = cards.assign_event_time(spark, data_dir("sf0.001"), streaming=True)
+    s = cards.event_time_stream(spark, data_dir("sf0.001"))
     assert s.isStreaming
     # Append mode over a windowed aggregate is only allowed with a watermark.
     agg = s.groupBy(F.window("event_time", "1 hour")).count()

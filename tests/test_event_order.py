@@ -12,7 +12,7 @@ from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from conftest import assert_same, spark_rows
-from eventide.plans import cards, clicks, readings
+from eventide.plans import cards, clicks, readings, shapes
 from eventide.sources.tables import SCHEMAS
 from eventide.streaming import runner
 from eventide.streaming.process import KeyedProcess, fold_in_order, process_keyed
@@ -76,6 +76,20 @@ def test_clicks_in_several_batches_with_repeats(spark, tmp_path, files):
         assert_same(job(spark, str(tmp_path), 1), con.execute(sql).df())
 
 
+@pytest.mark.parametrize("files", [1, 4])
+def test_rules_on_a_stream_of_shapes(spark, tmp_path, files):
+    rng, at = random.Random(4), datetime.fromtimestamp
+    shapes_seen = ["circle", "square", "line", None]
+    rows = [(k, (rng.choice(["red", "blue", None]),), (rng.choice(shapes_seen),), at(START_MS / 1000 + 10 * k)) for k in range(500)]
+    rows = shuffled(rows, lambda r: r[3].timestamp() * 1000, 60_000) + rows[:9]
+    write_files(spark, rows, SCHEMAS["shape_items"], tmp_path / "shape_items.parquet", files)
+    # The first rule is replaced halfway, while items wait for its second shape.
+    rules = [("a", ("circle",), ("square",), at(0)), ("a", ("line",), ("circle",), at(START_MS / 1000 + 2_500)), ("b", ("line",), ("line",), at(0))]
+    spark.createDataFrame(rules, SCHEMAS["shape_rules"]).write.parquet(f"{tmp_path}/shape_rules.parquet")
+    got = spark_rows(shapes.shape_rule_match_job(spark, str(tmp_path), 1))
+    assert got and got == spark_rows(shapes.shape_rule_matches(spark, str(tmp_path)))
+
+
 def test_one_late_row_among_many_batches_is_an_error(spark, tmp_path):
     times = [(1, None, START_MS + 3_600_000 * k) for k in range(15)]
     times[3] = (1, None, START_MS - 90_000_000)

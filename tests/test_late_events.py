@@ -26,11 +26,11 @@ def ride(ride_id, start, hours=None):
 
 
 def test_rides_of_any_length_are_matched(spark, tmp_path):
-    rows = [*ride(1, DAY, 13), *ride(2, DAY, 1), *ride(3, DAY), *ride(4, DAY + dt.timedelta(days=9), 200), *ride(1, DAY, 13)]
+    rows = [*ride(1, DAY, 13), *ride(2, DAY, 1), *ride(3, DAY), *ride(4, DAY + dt.timedelta(days=9), 200), *ride(1, DAY, 13), *ride(5, DAY, -3)]
     spark.createDataFrame(rows, SCHEMAS["ride_events"]).repartition(3).write.parquet(f"{tmp_path}/ride_events.parquet")
     for files in (None, 1):
         got = rides.ride_durations(spark, str(tmp_path), files).collect()
-        assert sorted((r.ride_id, r.duration_s) for r in got) == [(1, 46_800), (2, 3_600), (4, 720_000)]
+        assert sorted((r.ride_id, r.duration_s) for r in got) == [(1, 46_800), (2, 3_600), (4, 720_000), (5, -10_800)]
     alerts = rides.long_ride_alerts(spark, str(tmp_path), chunks=3).collect()
     assert sorted((r.ride_id, r.has_end) for r in alerts) == [(1, True), (3, False), (4, True)]
 
@@ -60,7 +60,7 @@ def test_only_whole_json_objects_are_rates(spark):
     values = {
         '{"id":5,"timestamp":7}': True, ' {"id":5, "timestamp":7, "x":{"y":[1]}} ': True, "{'id':5,'timestamp':7}": False,
         '{"id":5,"timestamp":7} trailing': False, '{"id":5,"timestamp":7},{"id":6,"timestamp":7}': False,
-        '[{"id":5,"timestamp":7}]': False, '{"id":"5","timestamp":7}': False, "": False, "null": False,
+        '{"id":5,"timestamp":7}] x': False, '{"id":5,"timestamp":7},"x"': False, '[{"id":5,"timestamp":7}]': False, '{"id":"5","timestamp":7}': False, "": False, "null": False,
     }
     rows = spark.createDataFrame([(v,) for v in values], "v string").select("v", decode_rate("v").alias("r")).collect()
     assert {r.v: r.r.ok for r in rows} == values
