@@ -17,7 +17,9 @@ from eventide.session import own_database, read_back, work_dir
 from eventide.sources import replay
 from eventide.sources.tables import SCHEMAS, read_table, stream_table
 from eventide.streaming import upsert
+from eventide.streaming.carried import none_late
 from eventide.streaming.runner import run_until_done
+from eventide.streaming.sessions import join_sessions
 
 
 def _fares(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -31,10 +33,16 @@ def _unique_fares(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _join_sides(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     """Left: ride STARTs timed by start_time. Right: fares timed by arrival."""
-    left = read_table(spark, tables_dir, "ride_events").where("is_start").select(
-        "taxi_id", "ride_id", F.col("start_time").alias("ride_time"))
-    right = _fares(spark, tables_dir).select(
-        "taxi_id", F.col("ride_id").alias("fare_ride_id"), F.col("arrival_time").alias("fare_time"))
+    return _sides(read_table(spark, tables_dir, "ride_events"), _fares(spark, tables_dir))
+
+
+def _streamed_sides(spark: SparkSession, tables_dir: str, files_per_batch: int | None) -> tuple[DataFrame, DataFrame]:
+    return _sides(*(stream_table(spark, tables_dir, name, files_per_batch) for name in ("ride_events", "ride_fares")))
+
+
+def _sides(rides: DataFrame, fares: DataFrame) -> tuple[DataFrame, DataFrame]:
+    left = rides.where("is_start").select("taxi_id", "ride_id", F.col("start_time").alias("ride_time"))
+    right = fares.select("taxi_id", F.col("ride_id").alias("fare_ride_id"), F.col("arrival_time").alias("fare_time"))
     return left, right
 
 
@@ -62,6 +70,16 @@ def session_window_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("taxi_id", "session_start", *_PAIR_COLS[1:])
 
 
+def ride_fare_sessions_stream(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None,
+                              delay_ms: int = 7 * 3_600_000) -> DataFrame:
+    """Streamed: distinct ride starts paired with distinct fares in one activity session
+    (30-minute gap) of a taxi. Starts come up to 6 h late, repeats at any time."""
+    left, right = _streamed_sides(spark, tables_dir, files_per_batch)
+    out = none_late(*join_sessions(left, right, work_dir(spark, "ride_fare_sessions_stream"), "taxi_id", "ride_time", "fare_time",
+                                   1800, delay_ms, ["taxi_id", "ride_id", "fare_ride_id"]))
+    return out.select("taxi_id", "session_start", *_PAIR_COLS[1:])
+
+
 def interval_join_stream(spark: SparkSession, tables_dir: str, chunks: int = 4) -> DataFrame:
     """Streamed interval join: both sides replayed in arrival order with
     watermarks (ride starts 7 h, fares 1 h); the time-range condition lets
@@ -305,6 +323,8 @@ JOIN {_R} r ON r.taxi_id = l.taxi_id
 JOIN s rs ON rs.taxi_id = r.taxi_id AND rs.t = r.fare_time AND rs.ss = ls.ss
 """
 
+RIDE_FARE_SESSIONS_STREAM_SQL = f"SELECT DISTINCT * FROM ({SESSION_WINDOW_JOIN_SQL})"
+
 INTERVAL_JOIN_SQL = f"""
 SELECT l.taxi_id, l.ride_id, r.fare_ride_id, timezone('UTC', l.ride_time) AS ride_time,
        timezone('UTC', r.fare_time) AS fare_time

@@ -13,6 +13,7 @@ CASES = [
     (fares.tumbling_window_join, fares.TUMBLING_WINDOW_JOIN_SQL),
     (fares.sliding_window_join, fares.SLIDING_WINDOW_JOIN_SQL),
     (fares.session_window_join, fares.SESSION_WINDOW_JOIN_SQL),
+    (fares.ride_fare_sessions_stream, fares.RIDE_FARE_SESSIONS_STREAM_SQL),
     (fares.interval_join, fares.INTERVAL_JOIN_SQL),
     (fares.ride_fare_join_job, fares.RIDE_FARE_JOIN_JOB_SQL),
     (fares.ride_fare_join_batch, fares.RIDE_FARE_JOIN_JOB_SQL),
