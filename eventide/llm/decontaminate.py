@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from eventide.llm.passages import mix
 from eventide.llm.texts import chunks, split_words, utf8_column
+from eventide.session import stored
 from eventide.sources.tables import read_table
 
 MASKS = ["10010111", "11110001", "111011"]
@@ -24,20 +25,25 @@ SPAN_WORDS = 20
 LEAST_WORDS = 8
 LEAST_EQUAL = 0.8
 BLOCK_BYTES = 4 << 20  # a task holds some 30 bytes for each byte of a block
+BLOCKS_AT_ONCE = 2
 SLICE = 1 << 18  # pairs of equal seeds, or words to compare, that are held at a time
 
 OVERLAPS = "doc_id long, item_id long, start long, n_equal long, n_words long"
 
 
+def _masked(codes: np.ndarray, mask: str) -> np.ndarray:
+    """The hashes of a mask at all positions where it fits."""
+    n = max(len(codes) - len(mask) + 1, 0)
+    out = np.zeros(n, dtype=np.uint64)
+    for k, used in enumerate(mask):
+        if used == "1":
+            out = out * np.uint64(0x9E3779B97F4A7C15) + codes[k : k + n]
+    return mix(out)
+
+
 def _seeds(codes: np.ndarray) -> Iterator[np.ndarray]:
-    """Per mask, the hashes at all positions where it fits."""
-    for mask in MASKS:
-        n = max(len(codes) - len(mask) + 1, 0)
-        out = np.zeros(n, dtype=np.uint64)
-        for k, used in enumerate(mask):
-            if used == "1":
-                out = out * np.uint64(0x9E3779B97F4A7C15) + codes[k : k + n]
-        yield mix(out)
+    """The hashes of each mask."""
+    return (_masked(codes, mask) for mask in MASKS)
 
 
 class ItemBlock:
@@ -58,6 +64,29 @@ class ItemBlock:
             present = np.zeros(1 << int(64 - shift), dtype=bool)
             present[seeds[at] >> shift] = True
             self.tables.append((seeds[at][order], at[order], present, shift))
+        # Items too short for the masks, by size: hashes of all their words.
+        self.short = []
+        for size in range(1, LEAST_WORDS):
+            items = np.flatnonzero(np.diff(words.bounds) == size)
+            if len(items):
+                hashes = _masked(words.codes, "1" * size)[words.bounds[items]]
+                order = np.argsort(hashes, kind="stable")
+                self.short.append((size, hashes[order], items[order]))
+
+    def copies(self, codes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Exact copies of short items, in the form of ``overlaps``."""
+        text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+        for size, keys, items in self.short:
+            hashes = _masked(codes, "1" * size)
+            low, high = np.searchsorted(keys, hashes), np.searchsorted(keys, hashes, side="right")
+            at = np.flatnonzero((high > low) & (text[: len(hashes)] == text[size - 1 :]))
+            times = (high - low)[at]
+            for i, j in chunks(np.concatenate([[0], np.cumsum(times)]), SLICE):
+                n = times[i:j]
+                spot = np.repeat(at[i:j], n)
+                item = items[np.repeat(low[at[i:j]] - np.cumsum(n) + n, n) + np.arange(n.sum())]
+                whole = np.full(len(spot), size)
+                yield text[spot], item, spot - bounds[text[spot]], whole, whole
 
     def overlaps(self, codes: np.ndarray, bounds: np.ndarray, first_only: bool = False) -> Iterator[tuple[np.ndarray, ...]]:
         """Text, item, first word, equal words and compared words of each overlap, in parts of bounded size.
@@ -141,12 +170,14 @@ def _blocks(items: DataFrame, id_col: str, text_col: str, block_bytes: int) -> I
         yield ItemBlock(pa.array(ids, pa.int64()), pa.array(texts, pa.string()))
 
 
-def _scan(column: pa.Array, items: ItemBlock, first_only: bool = False) -> Iterator[tuple[np.ndarray, ...]]:
+def _scan(column: pa.Array, items: ItemBlock, first_only: bool = False, short_items: bool = True) -> Iterator[tuple[np.ndarray, ...]]:
     data, bounds = utf8_column(column)
     for i, j in chunks(bounds):
         words = split_words(data[bounds[i] : bounds[j]], bounds[i : j + 1] - bounds[i], lower=True)
         for text, *rest in items.overlaps(words.codes, words.bounds, first_only):
             yield text + i, *rest
+        for text, *rest in items.copies(words.codes, words.bounds) if short_items else ():
+            yield text + i, *rest
 
 
 def find_leaks(
@@ -157,8 +188,9 @@ def find_leaks(
 
     An item has leaked if 20 words of it in a row (all, if it is shorter) stand
     in the document with at most a fifth of them replaced; A-Z count as a-z.
-    Items of fewer than 8 words are too common to tell and never match, nor do
-    null or empty texts. One row per alignment of the two: ``start`` is the
+    Items of fewer than 8 words match only where all of their words stand in a
+    row. Null and empty texts never match; repeated rows and null ids are judged
+    like all others. One row per alignment of the two: ``start`` is the
     word of the document at which the item begins (negative if its beginning is
     missing), ``n_equal`` of the item's ``n_words`` are equal there.
 
@@ -186,17 +218,24 @@ def find_leaks(
 
 def drop_leaked(
     docs: DataFrame, items: DataFrame, text_col: str = "text", item_id_col: str = "item_id", item_text_col: str = "text",
-    block_bytes: int = BLOCK_BYTES,
+    block_bytes: int = BLOCK_BYTES, short_items: bool = False,
 ) -> DataFrame:
-    """The documents, with all their columns, that hold none of the test items."""
+    """The documents, with all their columns, that hold none of the test items.
+
+    Items of fewer than 8 words, which clean documents hold by chance, count
+    only with ``short_items``. Documents are written between groups of
+    ``BLOCKS_AT_ONCE`` blocks, so that no task holds more blocks than that.
+    """
     at = docs.columns.index(text_col)
-    for block in _blocks(items, item_id_col, item_text_col, block_bytes):
+    for number, block in enumerate(_blocks(items, item_id_col, item_text_col, block_bytes)):
+        if number and number % BLOCKS_AT_ONCE == 0:
+            docs = stored(docs, "without_leaks")
         shared = docs.sparkSession.sparkContext.broadcast(block)
 
         def keep(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 clean = np.ones(len(batch), dtype=bool)
-                for text, *_ in _scan(batch.column(at), shared.value, first_only=True):
+                for text, *_ in _scan(batch.column(at), shared.value, True, short_items):
                     clean[text] = False
                 yield batch.filter(pa.array(clean))
 
