@@ -11,18 +11,18 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
-from eventide.functions.time import utc_day
+from eventide.functions.time import floor_ts, utc_day
 from eventide.operators import aggregates, changelog, stateful
 from eventide.operators.scan import RANGE, in_even_ranges
 from eventide.operators.windows import late_rows, quiet_gap_sessions
-from eventide.session import path_exists, read_back, work_dir
-from eventide.sources import replay
-from eventide.sources.tables import SCHEMAS, read_table, stream_table
+from eventide.session import read_back, work_dir
+from eventide.sources.tables import read_table, stream_table
 from eventide.streaming import upsert
-from eventide.streaming.carried import none_late, run_with_carried_table
+from eventide.streaming.carried import Passed, none_late, run_in_event_order, run_with_carried_table
 from eventide.streaming.process import KeyContext, KeyedProcess, process_keyed
-from eventide.streaming.runner import run_until_done, run_with_retries
+from eventide.streaming.runner import run_past_the_end, run_until_done, run_with_retries
 from eventide.streaming.seen import all_first_seen, first_seen
 
 # Rows of visit_id order per scan bucket.
@@ -30,9 +30,9 @@ VISIT_BUCKET = 100_000
 # Stands for all clicks of earlier micro-batches.
 BEFORE_ALL_VISITS = -(1 << 62)
 DAY_S = 86_400
-# Event-time jobs replay clicks by time; those with one time can fall into two chunks.
-CLICK_DELAY = "1 second"
-# Far-future click appended after a replay so the watermark passes every window.
+# Clicks come up to 4 h late.
+CLICK_DELAY_S = 5 * 3600
+# Time of a last click that lets the watermark pass every window.
 END_OF_INPUT = "2100-01-01 00:00:00"
 
 
@@ -72,30 +72,28 @@ def daily_active_users_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stateful.cumulative_distinct(_visits(spark, tables_dir), "user", "ctime", DAY_S, 3600, 7200)
 
 
-def daily_active_users_stream(spark: SparkSession, tables_dir: str, chunks: int = 4) -> DataFrame:
+def daily_active_users_stream(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None,
+                              delay_s: int = CLICK_DELAY_S) -> DataFrame:
     """Streamed: the curve of ``daily_active_users_job``.
 
-    The state has each user's first and last click of a day. Once the watermark
-    has passed the day, its users leave the state together, and the day's
-    curve with its final row is drawn from them. Repeated clicks change nothing.
+    A table carried between micro-batches has each user's first and last click
+    of a day. Once event time has passed the day, its curve with the final row
+    is drawn from them, and its users leave the table. Repeated clicks change
+    nothing, however late they come.
     """
-    root = work_dir(spark, "daily_active_users_stream")
-    clicks = _replayed_clicks(spark, tables_dir, root, chunks).withWatermark("ctime", CLICK_DELAY)
-    users = clicks.groupBy(F.window("ctime", "1 day"), "user").agg(F.array(F.min("ctime"), F.max("ctime")).alias("times"))
+    day_end_ms = F.unix_millis("day") + DAY_S * 1000
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            times = batch.select("user", F.explode("times").alias("ctime"))
-            stateful.cumulative_distinct(times, "user", "ctime", DAY_S, 3600, 7200).write.mode("overwrite").parquet(
-                f"{root}/out/batch={batch_id}")
-        finally:
-            batch.unpersist()
+    def step(clicks: DataFrame, kept: DataFrame, passed: Passed) -> tuple[DataFrame, DataFrame]:
+        times = kept.select("user", F.explode(F.array("first", "last")).alias("ctime")).unionByName(clicks.select("user", "ctime"))
+        users = times.where("user is not null").groupBy(floor_ts("ctime", DAY_S).alias("day"), "user").agg(
+            F.min("ctime").alias("first"), F.max("ctime").alias("last")).checkpoint()
+        over = F.lit(passed.ended) | (day_end_ms <= passed.now_ms + 1)
+        ended = users.where(over).select("user", F.explode(F.array("first", "last")).alias("ctime"))
+        return stateful.cumulative_distinct(ended, "user", "ctime", DAY_S, 3600, 7200), users.where(~over)
 
-    run_until_done(users.writeStream.outputMode("append").foreachBatch(write).option("checkpointLocation", f"{root}/checkpoint"))
-    if not path_exists(spark, f"{root}/out"):
-        return daily_active_users_job(spark, tables_dir)
-    return spark.read.parquet(f"{root}/out").drop("batch")
+    clicks = stream_table(spark, tables_dir, "page_visits", files_per_batch).withColumn("ms", F.unix_millis("ctime"))
+    return none_late(*run_in_event_order(clicks, work_dir(spark, "daily_active_users_stream"), "ms", delay_s * 1000,
+                                         "day timestamp, user string, first timestamp, last timestamp", step, ["visit_id", "ms"]))
 
 
 def click_sessions_job(spark: SparkSession, tables_dir: str, gap_s: int = 1800) -> DataFrame:
@@ -123,36 +121,30 @@ FROM {view} GROUP BY user, window(ctime, '1 hour')
 """
 
 
-def _replayed_clicks(spark: SparkSession, tables_dir: str, root: str, chunks: int) -> DataFrame:
-    """Page visits as a stream of chunks by time, with a last click far in the future that closes all windows."""
-    files = replay.write_replay_chunks(_visits(spark, tables_dir), [F.col("ctime"), F.col("visit_id")], f"{root}/chunks", chunks,
-                                       seq_col=None)
-    end = spark.createDataFrame([(-1, None, None)], "visit_id long, user string, url string").select(
-        "visit_id", "user", "url", F.lit(END_OF_INPUT).cast("timestamp").alias("ctime"))
-    replay.append_rows(end, f"{root}/chunks")
-    return replay.read_replay(spark, f"{root}/chunks", SCHEMAS["page_visits"], files)
-
-
-def hourly_clicks_job(spark: SparkSession, tables_dir: str, chunks: int = 4) -> DataFrame:
+def hourly_clicks_job(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None, delay_s: int = CLICK_DELAY_S) -> DataFrame:
     """Continuous query: clicks per user per closed hour window, as SQL over a
     streaming view, emitted in append mode once the watermark passes a window.
 
-    Page visits are replayed as a stream by time; an end-of-input click far in
-    the future closes the last windows and is removed from the result.
+    A click far in the future closes the last windows and is removed from the result.
     """
     root = work_dir(spark, "hourly_clicks_job")
-    # The ids seen so far are the stream's state, so a visit counts once however late a repeat comes.
-    clicks = _replayed_clicks(spark, tables_dir, root, chunks).dropDuplicates(["visit_id"]).withWatermark("ctime", CLICK_DELAY)
     view = "clicks_stream_view"
-    clicks.createOrReplaceTempView(view)
-    counts = spark.sql(HOURLY_CLICKS_SPARK_SQL.format(view=view))
-    spark.catalog.dropTempView(view)
-    writer = counts.writeStream.format("parquet").outputMode("append").option("path", f"{root}/out").option(
-        "checkpointLocation", f"{root}/checkpoint")
-    run_until_done(writer)
-    out = read_back(spark, f"{root}/out", counts.schema)
-    return out.where(F.col("window_start") < F.lit(END_OF_INPUT).cast("timestamp")).select(
-        "user", "window_start", "window_end", "clicks")
+
+    def start(clicks: DataFrame) -> DataStreamWriter:
+        # The ids seen so far are the stream's state, so a visit counts once however late a repeat comes.
+        clicks.dropDuplicates(["visit_id"]).withWatermark("ctime", f"{delay_s} seconds").createOrReplaceTempView(view)
+        try:
+            counts = spark.sql(HOURLY_CLICKS_SPARK_SQL.format(view=view))
+        finally:
+            spark.catalog.dropTempView(view)
+        return counts.writeStream.format("parquet").outputMode("append").option("path", f"{root}/out").option(
+            "checkpointLocation", f"{root}/checkpoint")
+
+    end = spark.createDataFrame([(-1, None, None)], "visit_id long, user string, url string").withColumn(
+        "ctime", F.lit(END_OF_INPUT).cast("timestamp"))
+    run_past_the_end(stream_table(spark, tables_dir, "page_visits", files_per_batch), root, end, start)
+    out = read_back(spark, f"{root}/out", "user string, window_start timestamp, window_end timestamp, clicks long")
+    return out.where(F.col("window_start") < F.lit(END_OF_INPUT).cast("timestamp"))
 
 
 def clicks_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,9 +7,12 @@ state the same results for DuckDB over the stored tables and serve as tests.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamWriter
 
 from eventide.functions import geo
 from eventide.functions.time import floor_ts, plus_seconds, seconds_between
@@ -19,7 +22,7 @@ from eventide.session import read_back, work_dir
 from eventide.sources import replay
 from eventide.sources.tables import SCHEMAS, read_table, stream_table
 from eventide.streaming import state
-from eventide.streaming.runner import delivered, run_until_done
+from eventide.streaming.runner import delivered, run_past_the_end, run_until_done
 
 
 def _rides(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -146,35 +149,31 @@ def long_ride_alerts_batch(spark: SparkSession, tables_dir: str, limit_s: int =
     return matched.where(~F.col("has_end") | too_long).select("ride_id", "taxi_id", "start_time", "has_end")
 
 
-# Ride streams are replayed by event time; equal times can fall into two chunks.
-RIDE_DELAY = "1 second"
+# Ride events come up to 6 h late.
+RIDE_DELAY = "7 hours"
 # User state functions forget a ride this long after its start.
 RIDE_SETTLE_MS = 15 * 3600 * 1000
 END_OF_INPUT = "2100-01-01 00:00:00"
 
 
-def _ride_stream(spark: SparkSession, tables_dir: str, root: str, chunks: int) -> DataFrame:
-    """Ride events replayed by event time, each once, with a watermark and a
-    far-future end-of-input event last so that every pending timer fires."""
-    path = f"{root}/chunks"
-    order = [_event_time(), F.col("ride_id"), F.col("is_start").desc()]
-    files = replay.write_replay_chunks(_rides(spark, tables_dir), order, path, chunks, seq_col=None)
-    end = _rides(spark, tables_dir).limit(1).select(
-        F.lit(-1).cast("long").alias("ride_id"), F.lit(True).alias("is_start"),
-        F.lit(END_OF_INPUT).cast("timestamp").alias("start_time"), F.lit(END_OF_INPUT).cast("timestamp").alias("end_time"),
-        *[F.lit(None).cast(c.dataType).alias(c.name) for c in SCHEMAS["ride_events"].fields[4:8]],
-        F.lit(None).cast("smallint").alias("passenger_cnt"), F.lit(-1).cast("long").alias("taxi_id"),
-        F.lit(-1).cast("long").alias("driver_id"), F.lit(END_OF_INPUT).cast("timestamp").alias("arrival_time"))
-    replay.append_rows(end, path)
-    stream = replay.read_replay(spark, path, SCHEMAS["ride_events"], files).dropDuplicates(["ride_id", "is_start"])
-    return replay.with_event_time(stream, _event_time(), "event_time", RIDE_DELAY)
-
-
-def _run_stream(spark: SparkSession, root: str, df: DataFrame) -> DataFrame:
-    writer = df.writeStream.format("parquet").outputMode("append").option("path", f"{root}/out").option(
-        "checkpointLocation", f"{root}/checkpoint")
-    run_until_done(writer)
-    return read_back(spark, f"{root}/out", df.schema)
+def _run_on_rides(spark: SparkSession, tables_dir: str, name: str, job: Callable[[DataFrame], DataFrame], schema: str,
+                  files_per_batch: int | None, delay: str) -> DataFrame:
+    """Output of a streamed job over the ride events, each once, with event time and a watermark.
+    An event far in the future comes last, so that every pending timer fires."""
+    root = work_dir(spark, name)
+
+    def start(events: DataFrame) -> DataStreamWriter:
+        timed = replay.with_event_time(events.dropDuplicates(["ride_id", "is_start"]), _event_time(), "event_time", delay)
+        return job(timed).writeStream.format("parquet").outputMode("append").option("path", f"{root}/out").option(
+            "checkpointLocation", f"{root}/checkpoint")
+
+    end = spark.createDataFrame([(-1, True)], "ride_id long, is_start boolean").withColumns(
+        {time: F.lit(END_OF_INPUT).cast("timestamp") for time in ("start_time", "end_time", "arrival_time")}
+        | {key: F.lit(-1).cast("long") for key in ("taxi_id", "driver_id")})
+    none = spark.createDataFrame([], SCHEMAS["ride_events"])
+    run_past_the_end(stream_table(spark, tables_dir, "ride_events", files_per_batch), root,
+                     none.unionByName(end, allowMissingColumns=True), start)
+    return read_back(spark, f"{root}/out", schema).where(F.col("ride_id") >= 0)
 
 
 def ride_durations(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -200,47 +199,48 @@ def ride_durations(spark: SparkSession, tables_dir: str, files_per_batch: int |
     return read_back(spark, f"{root}/out", pairs.schema).dropDuplicates(["ride_id"])
 
 
-def long_ride_alerts(spark: SparkSession, tables_dir: str, chunks: int = 4, limit_s: int = 7200) -> DataFrame:
+def long_ride_alerts(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None, limit_s: int = 7200,
+                     delay: str = RIDE_DELAY) -> DataFrame:
     """Streamed: alert on rides that did not end within ``limit_s`` of their start.
 
     STARTs are outer-joined with the ENDs of the next ``limit_s``; a START
     without one is emitted once the watermark has passed that time. Whether
     such a ride ended later is then looked up among all END events.
     """
-    root = work_dir(spark, "long_ride_alerts")
-    events = _ride_stream(spark, tables_dir, root, chunks)
-    starts = events.where("is_start").select(
-        F.col("ride_id").alias("s_id"), "taxi_id", "start_time", F.col("event_time").alias("s_time"))
-    ends = events.where(~F.col("is_start")).select(F.col("ride_id").alias("e_id"), F.col("event_time").alias("e_time"))
-    in_time = F.col("e_time").between(F.col("s_time"), F.col("s_time") + F.expr(f"INTERVAL {limit_s} SECONDS"))
-    late = starts.join(ends, (F.col("s_id") == F.col("e_id")) & in_time, "left_outer").where("e_id is null").select(
-        F.col("s_id").alias("ride_id"), "taxi_id", "start_time")
-    alerts = _run_stream(spark, root, late).where(F.col("ride_id") >= 0)
+    def without_end(events: DataFrame) -> DataFrame:
+        starts = events.where("is_start").select(
+            F.col("ride_id").alias("s_id"), "taxi_id", "start_time", F.col("event_time").alias("s_time"))
+        ends = events.where(~F.col("is_start")).select(F.col("ride_id").alias("e_id"), F.col("event_time").alias("e_time"))
+        in_time = F.col("e_time").between(F.col("s_time"), F.col("s_time") + F.expr(f"INTERVAL {limit_s} SECONDS"))
+        return starts.join(ends, (F.col("s_id") == F.col("e_id")) & in_time, "left_outer").where("e_id is null").select(
+            F.col("s_id").alias("ride_id"), "taxi_id", "start_time")
+
+    alerts = _run_on_rides(spark, tables_dir, "long_ride_alerts", without_end, "ride_id long, taxi_id long, start_time timestamp",
+                           files_per_batch, delay)
     ended = _rides(spark, tables_dir).where(~F.col("is_start")).groupBy("ride_id").agg(F.max("end_time").alias("end_time"))
     found = alerts.join(ended, "ride_id", "left").withColumn("has_end", F.col("end_time").isNotNull())
     # An END from before its START was not found by the stream, but such a ride isn't long.
     return found.where(~F.col("has_end") | (F.col("end_time") > F.col("start_time"))).drop("end_time")
 
 
-def _run_ride_state(spark: SparkSession, tables_dir: str, name: str, fn, schema: str, chunks: int) -> DataFrame:
-    root = work_dir(spark, name)
-    matched = state.match_rides_stream(_ride_stream(spark, tables_dir, root, chunks), fn, schema)
-    return _run_stream(spark, root, matched).where(F.col("ride_id") >= 0)
+def _run_ride_state(spark: SparkSession, tables_dir: str, name: str, fn, schema: str, files_per_batch: int | None) -> DataFrame:
+    return _run_on_rides(spark, tables_dir, name, lambda events: state.match_rides_stream(events, fn, schema), schema,
+                         files_per_batch, RIDE_DELAY)
 
 
-def ride_durations_keyed_state(spark: SparkSession, tables_dir: str, chunks: int = 4) -> DataFrame:
+def ride_durations_keyed_state(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """``ride_durations`` with user code: a keyed state function holds the
     unmatched event of each ride."""
     out = _run_ride_state(spark, tables_dir, "ride_durations_state", state.ride_durations_state(RIDE_SETTLE_MS),
-                          state.RIDE_DURATION_SCHEMA, chunks)
+                          state.RIDE_DURATION_SCHEMA, files_per_batch)
     return out.select("ride_id", "taxi_id", "start_time", "end_time", "passenger_cnt", "duration_s")
 
 
-def long_ride_alerts_keyed_state(spark: SparkSession, tables_dir: str, chunks: int = 4, limit_s: int = 7200) -> DataFrame:
+def long_ride_alerts_keyed_state(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None, limit_s: int = 7200) -> DataFrame:
     """``long_ride_alerts`` with user code: a keyed state function with an
     event-time timer armed two hours after each START."""
     fn = state.long_ride_state(limit_s * 1000, RIDE_SETTLE_MS)
-    out = _run_ride_state(spark, tables_dir, "long_ride_alerts_state", fn, state.LONG_RIDE_SCHEMA, chunks)
+    out = _run_ride_state(spark, tables_dir, "long_ride_alerts_state", fn, state.LONG_RIDE_SCHEMA, files_per_batch)
     return out.select("ride_id", "taxi_id", "start_time", "has_end")
 
 

@@ -56,6 +56,21 @@ def run_until_done(writer: DataStreamWriter, state_partitions: int | None = None
     return q
 
 
+def run_past_the_end(stream: DataFrame, root: str, end: DataFrame, start: Callable[[DataFrame], DataStreamWriter]) -> None:
+    """Run a query over all of a stream, and then over the rows of ``end``, whose time lies
+    far in the future, so that the watermark passes every window and timer of the stream.
+
+    ``start`` gives the query's writer, with a fixed checkpoint, for the stream
+    with these rows. They come by a folder that is empty until the rest has been processed.
+    """
+    folder = f"{root}/end"
+    end.limit(0).write.parquet(folder)
+    whole = stream.unionByName(stream.sparkSession.readStream.schema(stream.schema).parquet(folder))
+    run_until_done(start(whole))
+    end.write.mode("append").parquet(folder)
+    run_until_done(start(whole))
+
+
 def delivered(stream: DataFrame, root: str) -> DataFrame:
     """Run a stream without further steps to the end of input; returns what its file sink has committed below ``root``."""
     run_until_done(stream.writeStream.format("parquet").option("path", f"{root}/out").option("checkpointLocation", f"{root}/checkpoint"))

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 import time
 
 import pytest
 
+from conftest import spark_rows
 from eventide.functions.json import decode_rate
 from eventide.operators.joins import lookup_service
 from eventide.plans import clicks, orders, readings, rides
@@ -31,7 +33,7 @@ def test_rides_of_any_length_are_matched(spark, tmp_path):
     for files in (None, 1):
         got = rides.ride_durations(spark, str(tmp_path), files).collect()
         assert sorted((r.ride_id, r.duration_s) for r in got) == [(1, 46_800), (2, 3_600), (4, 720_000), (5, -10_800)]
-    alerts = rides.long_ride_alerts(spark, str(tmp_path), chunks=3).collect()
+    alerts = rides.long_ride_alerts(spark, str(tmp_path), 1, delay="30 days").collect()
     assert sorted((r.ride_id, r.has_end) for r in alerts) == [(1, True), (3, False), (4, True)]
 
 
@@ -43,7 +45,22 @@ def test_late_clicks_stay_and_late_repeats_go(spark, tmp_path, chunks):
     spark.createDataFrame(rows, SCHEMAS["page_visits"]).write.parquet(f"{tmp_path}/page_visits.parquet")
     assert clicks.click_dedup_stream(spark, str(tmp_path), chunks).count() == 400
     assert {r.user: r.clicks for r in clicks.changelog_upsert(spark, str(tmp_path), chunks).collect()} == {f"u{k}": 80 for k in range(5)}
-    assert sum(r.clicks for r in clicks.hourly_clicks_job(spark, str(tmp_path), chunks).collect()) == 400
+    assert sum(r.clicks for r in clicks.hourly_clicks_job(spark, str(tmp_path), chunks, 30 * 86_400).collect()) == 400
+
+
+def test_windows_and_days_of_clicks_in_any_order(spark, tmp_path):
+    """Clicks up to 4 h late in eight files, the last of which repeats some of the first."""
+    rng = random.Random(6)
+    rows = [(i, rng.choice(["ann", "bob", "cem", None]), "/", DAY + dt.timedelta(minutes=11 * i)) for i in range(700)]
+    rows.sort(key=lambda r: r[3] + dt.timedelta(minutes=rng.randrange(240)))
+    for k in range(8):
+        part = rows[k * 100 : (k + 1) * 100] or rows[:50]
+        spark.createDataFrame(part, SCHEMAS["page_visits"]).coalesce(1).write.mode("append").parquet(f"{tmp_path}/page_visits.parquet")
+    d = str(tmp_path)
+    assert spark_rows(clicks.hourly_clicks_job(spark, d, 1)) == spark_rows(clicks.hourly_clicks(spark, d))
+    assert spark_rows(clicks.daily_active_users_stream(spark, d, 1)) == spark_rows(clicks.daily_active_users_job(spark, d))
+    with pytest.raises(RuntimeError, match="after event time had passed"):
+        clicks.daily_active_users_stream(spark, d, 1, 0)
 
 
 @pytest.mark.parametrize("chunks", [1, 5])
