@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,6 +23,7 @@ from eventide.session import read_back, work_dir
 from eventide.sources import replay
 from eventide.sources.tables import SCHEMAS, read_table, stream_table
 from eventide.streaming import state
+from eventide.streaming.carried import Passed, none_late, run_in_event_order
 from eventide.streaming.runner import delivered, run_past_the_end, run_until_done
 
 
@@ -203,20 +205,24 @@ def long_ride_alerts(spark: SparkSession, tables_dir: str, files_per_batch: int
                      delay: str = RIDE_DELAY) -> DataFrame:
     """Streamed: alert on rides that did not end within ``limit_s`` of their start.
 
-    STARTs are outer-joined with the ENDs of the next ``limit_s``; a START
-    without one is emitted once the watermark has passed that time. Whether
-    such a ride ended later is then looked up among all END events.
+    A started ride is kept until it ends or event time has passed its limit,
+    which gives the alert. Kept rides are a table, not state in memory.
+    Whether such a ride ended later is then looked up among all END events.
     """
-    def without_end(events: DataFrame) -> DataFrame:
-        starts = events.where("is_start").select(
-            F.col("ride_id").alias("s_id"), "taxi_id", "start_time", F.col("event_time").alias("s_time"))
-        ends = events.where(~F.col("is_start")).select(F.col("ride_id").alias("e_id"), F.col("event_time").alias("e_time"))
-        in_time = F.col("e_time").between(F.col("s_time"), F.col("s_time") + F.expr(f"INTERVAL {limit_s} SECONDS"))
-        return starts.join(ends, (F.col("s_id") == F.col("e_id")) & in_time, "left_outer").where("e_id is null").select(
-            F.col("s_id").alias("ride_id"), "taxi_id", "start_time")
-
-    alerts = _run_on_rides(spark, tables_dir, "long_ride_alerts", without_end, "ride_id long, taxi_id long, start_time timestamp",
-                           files_per_batch, delay)
+    events = stream_table(spark, tables_dir, "ride_events", files_per_batch).select(
+        "ride_id", "is_start", "taxi_id", "start_time", "end_time", F.unix_millis(_event_time()).alias("event_ms"))
+
+    def step(rows: DataFrame, under_way: DataFrame, passed: Passed) -> tuple[DataFrame, DataFrame]:
+        starts = rows.where("is_start").select(*under_way.columns).unionByName(under_way)
+        ends = rows.where(~F.col("is_start")).select(F.col("ride_id").alias("e_id"), F.col("end_time").alias("e_time"))
+        in_time = F.col("e_time").between(F.col("start_time"), plus_seconds("start_time", limit_s))
+        without_end = starts.join(ends, (F.col("ride_id") == F.col("e_id")) & in_time, "left_anti")
+        due = F.unix_millis(plus_seconds("start_time", limit_s)) <= passed.now_ms
+        return without_end.where(due), without_end.where(~due)
+
+    alerts = none_late(*run_in_event_order(
+        events, work_dir(spark, "long_ride_alerts"), "event_ms", int(pd.Timedelta(delay).total_seconds() * 1000),
+        "ride_id long, taxi_id long, start_time timestamp", step, ["ride_id", "is_start", "event_ms"]))
     ended = _rides(spark, tables_dir).where(~F.col("is_start")).groupBy("ride_id").agg(F.max("end_time").alias("end_time"))
     found = alerts.join(ended, "ride_id", "left").withColumn("has_end", F.col("end_time").isNotNull())
     # An END from before its START was not found by the stream, but such a ride isn't long.

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same, data_dir, duck
 from eventide.plans import rides
+from eventide.session import shared_root
 
 CASES = [
     (rides.geo_in_box, rides.GEO_IN_BOX_SQL),
@@ -61,3 +65,10 @@ def test_row_guard_fails_on_bad_row(spark, tmp_path):
 def test_stream_view_is_a_stream(spark):
     assert rides.busy_starts_stream(spark, data_dir("sf0.001")).isStreaming
     assert "ride_events_view" not in [t.name for t in spark.catalog.listTables()]
+
+
+def test_rides_under_way_are_kept_in_a_table(spark):
+    rides.long_ride_alerts(spark, data_dir("sf0.001"))
+    runs = Path(urlparse(shared_root(spark)).path, "eventide", "long_ride_alerts")
+    newest = max(runs.iterdir(), key=lambda run: run.stat().st_mtime)
+    assert (newest / "carried").is_dir() and not (newest / "checkpoint" / "state").exists()
